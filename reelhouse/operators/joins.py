@@ -1,0 +1,24 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may hold and still be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when its row count is within ``max_rows``.
+
+    Beyond the bound the hint is left off and Spark shuffles both sides
+    (with adaptive skew splitting), so a growing dimension never overloads
+    executor memory.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
