@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import clean, multivalue
+from reelhouse.operators import clean, multivalue, profile, quality, runlog
 from reelhouse.plans import analytics
 from reelhouse.plans.gold import GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
-from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, ROW_KEY
+from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
+from reelhouse.session import materialize
 from reelhouse.sources.tables import FeedTables
 
+# Silver text columns that may be categorical.
+CATEGORY_CANDIDATES = [c for c in TEXT_COLUMNS if c not in NON_CATEGORICAL]
+
 
 # ---- cleaning of raw rows -----------------------------------------------
 def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,3 +225,130 @@ def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
     fact, _ = _star(spark, folder)
     return analytics.movies_by_year(fact)
+
+
+# ---- data quality ---------------------------------------------------------
+def _suite_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.normalize_nulls(FeedTables(spark, folder).catalog_rows)
+
+
+def _rules(spark: SparkSession, folder: str, ids: set[int]) -> DataFrame:
+    suite = [r for r in quality.DEFAULT_SUITE if r.rule_id in ids]
+    return quality.evaluate(_suite_frame(spark, folder), suite)
+
+
+def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All 19 default rules on the whole raw table, one row per rule."""
+    return quality.evaluate(_suite_frame(spark, folder))
+
+
+def expect_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder, {2, 5, 14})
+
+
+def expect_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder, {3})
+
+
+def expect_between(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder, {6, 9, 10, 13})
+
+
+def expect_type(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder, {7, 8, 11, 12, 17, 18, 19})
+
+
+def expect_regex(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder, {15})
+
+
+def expect_in_set(spark: SparkSession, folder: str) -> DataFrame:
+    return _rules(spark, folder, {16})
+
+
+def expect_column_exists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot file and suite column, whether the file's header names it."""
+    files = FeedTables(spark, folder).snapshot_files
+    names = F.array(*[F.lit(c) for c in quality.suite_columns()])
+    return files.select("batch_id", "header", F.explode(names).alias("column_name")).select(
+        "batch_id", "column_name", F.array_contains("header", F.col("column_name")).alias("present")
+    )
+
+
+def unexpected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row breaking a value rule of the suite, with the offending value."""
+    return quality.unexpected_rows(_suite_frame(spark, folder), ROW_KEY)
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file pass/fail of the suite; failed files are warned about, never dropped."""
+    t = FeedTables(spark, folder)
+    _, report = quality.quality_gate(clean.normalize_nulls(t.catalog_rows), t.snapshot_files)
+    quality.warn_failures(report)
+    return report
+
+
+# ---- profile of the silver snapshot ---------------------------------------
+def _all_silver(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    return silver_rows(t.catalog_rows, t.snapshot_files)
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.null_profile(_latest_silver(spark, folder), CATALOG_COLUMNS)
+
+
+def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.numeric_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
+
+
+def profile_median(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.median_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
+
+
+def profile_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.skew_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
+
+
+def profile_categorical_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.categorical_columns(materialize(_latest_silver(spark, folder)), CATEGORY_CANDIDATES)
+
+
+def profile_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    silver = materialize(_latest_silver(spark, folder))
+    chosen = [r[0] for r in profile.categorical_columns(silver, CATEGORY_CANDIDATES).select("column_name").collect()]
+    return profile.top_values(silver, chosen)
+
+
+def profile_top_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _latest_silver(spark, folder).where(F.col("revenue").isNotNull())
+    order = [F.col("revenue").desc(), F.col("batch_id").asc(), F.col("line_no").asc()]
+    return profile.top_rows(silver, order, ["title", "revenue"])
+
+
+def profile_top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    silver = _latest_silver(spark, folder).where(F.col("vote_average").isNotNull())
+    order = [F.col("vote_average").desc(), F.col("batch_id").asc(), F.col("line_no").asc()]
+    return profile.top_rows(silver, order, ["title", "vote_average"])
+
+
+def profile_language_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.frequency_rank(_latest_silver(spark, folder), "original_language", 10)
+
+
+def profile_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_quantiles(_all_silver(spark, folder), NUMERIC_COLUMNS)
+
+
+def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_distinct(_all_silver(spark, folder), TEXT_COLUMNS)
+
+
+# ---- run log ----------------------------------------------------------------
+def layer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.layer_latency(FeedTables(spark, folder).load_runs)
+
+
+def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    return runlog.pending_batches(t.snapshot_files, t.load_runs)
