@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import clean, multivalue, profile, quality, runlog
-from reelhouse.plans import analytics
+from reelhouse.operators import audit, clean, multivalue, profile, quality, runlog
+from reelhouse.plans import analytics, pipeline, raw
 from reelhouse.plans.gold import GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
 from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
-from reelhouse.session import materialize
+from reelhouse.session import materialize, scratch_path
+from reelhouse.sources import raw_store, silver_store
 from reelhouse.sources.tables import FeedTables
 
 # Silver text columns that may be categorical.
@@ -352,3 +353,120 @@ def layer_latency(spark: SparkSession, folder: str) -> DataFrame:
 def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     return runlog.pending_batches(t.snapshot_files, t.load_runs)
+
+
+# ---- storage and worker pipelines -------------------------------------------
+def _warehouse(spark: SparkSession) -> pipeline.Warehouse:
+    return pipeline.Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def _prior(t: FeedTables) -> pipeline.PriorTables:
+    return pipeline.PriorTables(movies=t.warehouse_movies, languages=t.warehouse_languages, genres=t.warehouse_genres)
+
+
+def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot file validated and stored as text under its day and batch; read back."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    raw.raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    return raw_store.read_raw(spark, wh.raw)
+
+
+def raw_snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw storage after storing every file once and the newest day's files again."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    stored = raw.raw_rows(t.catalog_rows, t.snapshot_files)
+    raw_store.write_raw(stored, wh.raw)
+    newest = raw_store.latest_day(spark, wh.raw)
+    raw_store.write_raw(stored.where(F.col("ingest_date") == F.lit(newest)), wh.raw)
+    return raw_store.read_raw(spark, wh.raw)
+
+
+def latest_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the newest capture day of raw storage, read with partition pruning."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    raw_store.write_raw(raw.raw_rows(t.catalog_rows, t.snapshot_files), wh.raw)
+    return raw_store.read_latest_day(spark, wh.raw)
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver snapshot of the newest capture day, written with its profile; read back."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    raw.raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    return pipeline.silver_refresh(wh)
+
+
+def parquet_partition_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver storage after writing every day once and the newest day again."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    every_day = silver_rows(t.catalog_rows, t.snapshot_files)
+    silver_store.write_silver(every_day, wh.silver)
+    newest = latest_silver(t.catalog_rows, t.snapshot_files)
+    silver_store.write_silver(newest, wh.silver)
+    return silver_store.read_silver(spark, wh.silver)
+
+
+def gold_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie table after loading the newest silver day onto the prior warehouse."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    raw.raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    silver = pipeline.silver_refresh(wh, with_profile=False)
+    return pipeline.gold_load(wh, silver, _prior(t), default_run_ts(t.snapshot_files), tag="latest")
+
+
+def catalog_refresh(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
+    """One worker run for the newest file (by default), after its day's earlier files."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    days = pipeline.file_days(t.snapshot_files)
+    batch_id = batch_id or days[-1][0]
+    day = dict(days)[batch_id]
+    earlier = [b for b, d in days if d == day and b < batch_id]
+    if earlier:
+        raw.raw_ingest(t.catalog_rows.where(F.col("batch_id").isin(earlier)), t.snapshot_files, wh.raw, wh.quality)
+    return pipeline.catalog_refresh(
+        wh, t.catalog_rows, t.snapshot_files, batch_id, _prior(t), default_run_ts(t.snapshot_files)
+    )
+
+
+def catalog_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie table after replaying every file in capture order from the prior warehouse."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    return pipeline.catalog_history_load(
+        wh, t.catalog_rows, t.snapshot_files, _prior(t), default_run_ts(t.snapshot_files)
+    )
+
+
+def resume_gold_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie table after loading only the files without a successful gold run."""
+    t = FeedTables(spark, folder)
+    wh = _warehouse(spark)
+    pending = [r[0] for r in runlog.pending_batches(t.snapshot_files, t.load_runs).select("batch_id").collect()]
+    raw.raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    return pipeline.replay(wh, t.snapshot_files, pending, _prior(t), default_run_ts(t.snapshot_files))
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, name and foreign-key checks over the dimensions, bridges and history movie table."""
+    g = gold_build(spark, folder)
+    movies = catalog_history_load(spark, folder)
+    dims = {
+        "dim_language": (g.dim_language, "id", "language_code"),
+        "dim_status": (g.dim_status, "id", "status"),
+        "dim_genre": (g.dim_genre, "genre_id", "genre_name"),
+        "dim_production_company": (g.dim_production_company, "company_id", "company_name"),
+        "dim_production_country": (g.dim_production_country, "country_id", "country_name"),
+    }
+    bridges = {
+        "bridge_movie_genre": (g.bridge_movie_genre, "genre_id", "dim_genre"),
+        "bridge_movie_language": (g.bridge_movie_language, "language_id", "dim_language"),
+        "bridge_movie_production_company": (g.bridge_movie_production_company, "production_company_id", "dim_production_company"),
+        "bridge_movie_production_country": (g.bridge_movie_production_country, "production_country_id", "dim_production_country"),
+    }
+    return audit.integrity_audit(dims, movies, bridges)

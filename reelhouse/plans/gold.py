@@ -97,7 +97,8 @@ class GoldBuild:
     def dim_language(self) -> DataFrame:
         prior = None
         if self.prior_languages is not None:
-            prior = self.prior_languages.select(F.col("language_id").alias("id"), "language_code")
+            key, name = self.prior_languages.columns[:2]
+            prior = self.prior_languages.select(F.col(key).alias("id"), F.col(name).alias("language_code"))
         codes = self.silver.select(F.col("original_language").alias("language_code"))
         return materialize(extend_dimension(prior, codes, "language_code", "id"))
 
