@@ -14,6 +14,8 @@ end; positions come from the order of rows within that task.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,13 +26,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reelhouse.schema import CATALOG_COLUMNS
 from reelhouse.session import materialize
 
+# An unquoted empty field is NULL and a quoted one ("") is the empty string.
+# Spark nulls any field equal to ``nullValue``, so the reader is given a
+# marker no feed value holds; the CSV parser substitutes it for unquoted
+# empty fields only.
+NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
 # Reader and writer options that keep every value byte for byte.
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -102,3 +110,26 @@ def write_snapshot(rows: DataFrame, header: Sequence[str], folder: str) -> None:
     """Write one snapshot's rows as one headered CSV file in ``header`` order."""
     ordered = rows.repartition(1).sortWithinPartitions("line_no").select(*header)
     ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+
+
+_DAY_IN_PATH = re.compile(r"/(\d{4})/(\d{2})/(\d{2})/")
+
+
+def path_day(path: str) -> dt.date | None:
+    """Capture day of a file stored under ``.../YYYY/MM/DD/...``."""
+    m = _DAY_IN_PATH.search(path)
+    return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))) if m else None
+
+
+def scan_latest_day(spark: SparkSession, files: Sequence[SnapshotFile]) -> DataFrame:
+    """All records of the files stored under the greatest capture-day folder.
+
+    Days are compared as dates.  Fails clearly when no file sits under a day
+    folder.
+    """
+    dated = [(path_day(f.path), f) for f in files]
+    days = [d for d, _ in dated if d is not None]
+    if not days:
+        raise FileNotFoundError("no snapshot file is stored under a capture-day folder")
+    newest = max(days)
+    return scan_snapshots(spark, [f for d, f in dated if d == newest])
