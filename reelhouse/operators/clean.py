@@ -121,3 +121,33 @@ def fill_defaults(df: DataFrame) -> DataFrame:
 def drop_null_keys(df: DataFrame, key: str = "movie_id") -> DataFrame:
     """Rows whose key is not NULL, unchanged."""
     return df.where(F.col(key).isNotNull())
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# Reference SQL (DuckDB, tables as views): null tokens of every catalogue column.
+NORMALIZE_NULLS_SQL = "SELECT batch_id, line_no, " + ", ".join(
+    f"CASE WHEN {c} IN ({_sql_list(NULL_TOKENS)}) THEN NULL ELSE {c} END AS {c}" for c in CATALOG_COLUMNS
+) + " FROM catalog_rows"
+
+# Reference SQL: first raw row of each raw id text (NULL ids form one group) in file order.
+FIRST_ROW_PER_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id, line_no) AS rn FROM catalog_rows
+) WHERE rn = 1
+"""
+
+# Reference SQL: the adult flag as a nullable boolean after null tokens.
+ADULT_FLAG_SQL = f"""
+WITH n AS (
+  SELECT batch_id, line_no,
+         lower(regexp_replace(CASE WHEN adult IN ({_sql_list(NULL_TOKENS)}) THEN NULL ELSE adult END,
+                              '^\\s+|\\s+$', '', 'g')) AS a
+  FROM catalog_rows
+)
+SELECT batch_id, line_no,
+       CASE WHEN a IN ('true', '1') THEN true WHEN a IN ('false', '0') THEN false END AS adult
+FROM n
+"""

@@ -339,3 +339,67 @@ def warn_failures(report: DataFrame) -> list[str]:
     for batch in failed:
         log.warning("snapshot file %s failed the quality suite; its rows are loaded anyway", batch)
     return failed
+
+
+def _tokens_sql() -> str:
+    from reelhouse.functions import NULL_TOKENS
+
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
+def _rule_sql(rule_id: int, kind: str, column: str, mostly: float, bad: str) -> str:
+    """One result row of a value rule over the null-normalized rows ``n``."""
+    return f"""
+SELECT {rule_id}::BIGINT AS rule_id, '{kind}' AS rule, '{column}' AS column_name,
+       count(*)::BIGINT AS element_count,
+       count(*) FILTER (WHERE {column} IS NULL)::BIGINT AS missing_count,
+       count(*) FILTER (WHERE {bad})::BIGINT AS unexpected_count,
+       CASE WHEN {"count(*)" if kind == "not_null" else f"count({column})"} > 0
+            THEN 100.0 * count(*) FILTER (WHERE {bad}) / {"count(*)" if kind == "not_null" else f"count({column})"} END
+            AS unexpected_percent,
+       {"count(*) FILTER (WHERE " + bad + ") = 0" if kind == "not_null" else
+        f"count({column}) = 0 OR (count({column}) - count(*) FILTER (WHERE {bad})) / count({column}) >= {mostly}"}
+            AS success
+FROM n"""
+
+
+_NORMALIZED = "WITH n AS (SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ({{tokens}}) THEN NULL ELSE {c} END AS {c}"
+    for c in ("id", "title", "original_language", "status")
+) + " FROM catalog_rows)"
+
+# Reference SQL (DuckDB): NULL counts of the required columns (rules 2, 5, 14).
+NOT_NULL_RULES_SQL = _NORMALIZED.format(tokens=_tokens_sql()) + " UNION ALL ".join(
+    _rule_sql(i, "not_null", c, 1.0, f"{c} IS NULL") for i, c in ((2, "id"), (5, "title"), (14, "original_language"))
+)
+
+# Reference SQL: two lower-case letters for original_language (rule 15).
+LANGUAGE_CODE_RULE_SQL = _NORMALIZED.format(tokens=_tokens_sql()) + _rule_sql(
+    15, "regex", "original_language", 0.98,
+    "original_language IS NOT NULL AND NOT regexp_full_match(original_language, '[a-z]{2}')",
+)
+
+# Reference SQL: allowed release statuses (rule 16).
+STATUS_SET_RULE_SQL = _NORMALIZED.format(tokens=_tokens_sql()) + _rule_sql(
+    16, "in_set", "status", 0.9,
+    "status IS NOT NULL AND status NOT IN (" + ", ".join(f"'{v}'" for v in RELEASE_STATUSES) + ")",
+)
+
+# Reference SQL: every occurrence of a repeated id counts (rule 3).
+REPEATED_ID_RULE_SQL = _NORMALIZED.format(tokens=_tokens_sql()) + """,
+c AS (SELECT id, count(*) AS k FROM n WHERE id IS NOT NULL GROUP BY id)
+SELECT 3::BIGINT AS rule_id, 'unique' AS rule, 'id' AS column_name,
+       (SELECT count(*) FROM n)::BIGINT AS element_count,
+       (SELECT count(*) FROM n WHERE id IS NULL)::BIGINT AS missing_count,
+       coalesce((SELECT sum(k) FROM c WHERE k > 1), 0)::BIGINT AS unexpected_count,
+       CASE WHEN (SELECT count(id) FROM n) > 0
+            THEN 100.0 * coalesce((SELECT sum(k) FROM c WHERE k > 1), 0) / (SELECT count(id) FROM n) END
+            AS unexpected_percent,
+       (SELECT count(id) FROM n) = 0
+         OR ((SELECT count(id) FROM n) - coalesce((SELECT sum(k) FROM c WHERE k > 1), 0)) / (SELECT count(id) FROM n) >= 1
+            AS success
+"""
+
+# Reference SQL: per file and suite column, whether the header names it.
+COLUMN_PRESENCE_SQL = "SELECT f.batch_id, c.column_name, list_contains(f.header, c.column_name) AS present " \
+    "FROM snapshot_files f, (VALUES " + ", ".join(f"('{c}')" for c in suite_columns()) + ") AS c(column_name)"

@@ -52,3 +52,37 @@ def pending_batches(files: DataFrame, runs: DataFrame) -> DataFrame:
         "last_started_at",
         F.coalesce(F.col("stopped"), F.lit(False)).alias("stopped"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating the two summaries above.
+LAYER_LATENCY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM load_runs),
+d AS (
+  SELECT *, CASE WHEN outcome = 'succeeded' AND finished_at IS NOT NULL AND finished_at >= started_at
+                 THEN epoch(finished_at) - epoch(started_at) END AS dur
+  FROM r
+)
+SELECT layer,
+       count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE outcome = 'succeeded')::BIGINT AS succeeded,
+       count(*) FILTER (WHERE outcome = 'failed')::BIGINT AS failed,
+       count(*) FILTER (WHERE outcome IS NULL)::BIGINT AS unfinished,
+       count(*) FILTER (WHERE outcome = 'succeeded' AND finished_at < started_at)::BIGINT AS skewed,
+       median(dur)::DOUBLE AS median_seconds,
+       max(dur)::DOUBLE AS max_seconds
+FROM d GROUP BY layer
+"""
+
+PENDING_BATCHES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM load_runs),
+done AS (SELECT DISTINCT batch_id FROM r WHERE layer = 'gold' AND outcome = 'succeeded'),
+h AS (
+  SELECT batch_id, count(DISTINCT run_id) AS attempts, max(started_at) AS last_started_at,
+         bool_or(finished_at IS NULL) AS stopped
+  FROM r GROUP BY batch_id
+)
+SELECT f.batch_id, coalesce(h.attempts, 0)::BIGINT AS attempts, h.last_started_at,
+       coalesce(h.stopped, false) AS stopped
+FROM snapshot_files f LEFT JOIN h USING (batch_id)
+WHERE f.batch_id NOT IN (SELECT batch_id FROM done)
+"""
