@@ -33,45 +33,51 @@ def is_integer_text(c: Column) -> Column:
     return strip(c).rlike(INTEGER_PATTERN)
 
 
-def parse_double(c: Column) -> Column:
-    """Number text to double; NULL for anything outside the grammar."""
-    s = strip(c)
+def parse_double(c: Column, stripped: bool = False) -> Column:
+    """Number text to double; NULL for anything outside the grammar.
+
+    ``stripped`` says the text has already had its edge white space removed.
+    """
+    s = c if stripped else strip(c)
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
-def parse_decimal(c: Column, precision: int = 20, scale: int = 2) -> Column:
+def parse_decimal(c: Column, precision: int = 20, scale: int = 2, stripped: bool = False) -> Column:
     """Number text to ``decimal(precision, scale)``, rounded half away from zero.
 
     Values whose integer part does not fit the precision become NULL.
     """
-    s = strip(c)
+    s = c if stripped else strip(c)
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(DecimalType(precision, scale)))
 
 
-def parse_bigint(c: Column) -> Column:
+def parse_bigint(c: Column, stripped: bool = False) -> Column:
     """Number text to bigint; NULL when it has a non-zero fraction or is out of range.
 
     ``'12.0'`` and ``'1e3'`` are whole numbers and parse; ``'12.5'`` does not.
+    Plain digit runs take a direct cast; only other number forms go through
+    the decimal and double checks.
     """
-    s = strip(c)
+    s = c if stripped else strip(c)
     exact = s.try_cast(DecimalType(38, 18))
     approx = s.try_cast("double")
     whole = (
-        s.rlike(NUMBER_PATTERN)
-        & (exact == F.floor(exact))
+        (exact == F.floor(exact))
         & (approx == F.floor(approx))
         & (F.abs(exact) <= F.lit(_BIGINT_MAX))
     )
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).when(whole, exact.try_cast("bigint"))
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).when(
+        s.rlike(NUMBER_PATTERN) & whole, exact.try_cast("bigint")
+    )
 
 
-def parse_date(c: Column, pattern: str = "yyyy-MM-dd") -> Column:
+def parse_date(c: Column, pattern: str = "yyyy-MM-dd", stripped: bool = False) -> Column:
     """``yyyy-MM-dd`` text naming a real calendar date to a date; else NULL."""
-    s = strip(c)
+    s = c if stripped else strip(c)
     return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, pattern))
 
 
-def parse_boolean(c: Column) -> Column:
+def parse_boolean(c: Column, stripped: bool = False) -> Column:
     """'true'/'1' to true and 'false'/'0' to false, ignoring case and edge spaces."""
-    s = F.lower(strip(c))
+    s = F.lower(c if stripped else strip(c))
     return F.when(s.isin("true", "1"), F.lit(True)).when(s.isin("false", "0"), F.lit(False))

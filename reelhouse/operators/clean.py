@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import (
     NULL_TOKENS,
+    strip,
     null_if_token,
     parse_bigint,
     parse_boolean,
@@ -51,24 +52,26 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+_NUMERIC_PARSERS = {
+    "id": parse_bigint,
+    "vote_count": parse_bigint,
+    "runtime": parse_bigint,
+    "vote_average": parse_double,
+    "popularity": parse_double,
+    "revenue": lambda c, stripped: parse_decimal(c, MONEY.precision, MONEY.scale, stripped=stripped),
+    "budget": lambda c, stripped: parse_decimal(c, MONEY.precision, MONEY.scale, stripped=stripped),
+}
+
+
 def coerce_numeric(df: DataFrame) -> DataFrame:
     """Parse id, vote_count, runtime (bigint), vote_average, popularity (double),
     revenue and budget (decimal(20,2)); unparseable text becomes NULL."""
-    parsers = {
-        "id": parse_bigint,
-        "vote_count": parse_bigint,
-        "runtime": parse_bigint,
-        "vote_average": parse_double,
-        "popularity": parse_double,
-        "revenue": lambda c: parse_decimal(c, MONEY.precision, MONEY.scale),
-        "budget": lambda c: parse_decimal(c, MONEY.precision, MONEY.scale),
-    }
-    return _apply(df, parsers)
+    return _apply(df, _NUMERIC_PARSERS)
 
 
 def coerce_date(df: DataFrame, column: str = "release_date") -> DataFrame:
     """Parse ``yyyy-MM-dd`` text into a date; anything else becomes NULL."""
-    return _apply(df, {column: parse_date})
+    return _apply(df, {column: lambda c, stripped: parse_date(c, stripped=stripped)})
 
 
 def coerce_boolean(df: DataFrame, column: str = "adult") -> DataFrame:
@@ -77,12 +80,26 @@ def coerce_boolean(df: DataFrame, column: str = "adult") -> DataFrame:
 
 
 def coerce_catalog(df: DataFrame) -> DataFrame:
-    """All silver coercions in one projection."""
-    return coerce_boolean(coerce_date(coerce_numeric(df)))
+    """All silver coercions, with each column stripped once."""
+    parsers = dict(_NUMERIC_PARSERS)
+    parsers["release_date"] = lambda c, stripped: parse_date(c, stripped=stripped)
+    parsers["adult"] = parse_boolean
+    return _apply(df, parsers)
 
 
 def _apply(df: DataFrame, parsers: dict) -> DataFrame:
-    return df.select(*[parsers[c](F.col(c)).alias(c) if c in parsers else F.col(c) for c in df.columns])
+    """Strip each target column once in its own projection, then parse it.
+
+    Spark keeps the two projections apart because the stripped value is used
+    several times by each parser, so the regular expression runs once per
+    value.
+    """
+    targets = [c for c in df.columns if c in parsers]
+    tmp = {c: f"__stripped_{c}" for c in targets}
+    stripped = df.select(*df.columns, *[strip(F.col(c)).alias(tmp[c]) for c in targets])
+    return stripped.select(
+        *[parsers[c](F.col(tmp[c]), stripped=True).alias(c) if c in parsers else F.col(c) for c in df.columns]
+    )
 
 
 def profit_expr(revenue: Column | str = "revenue", budget: Column | str = "budget") -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup_side
+from reelhouse.operators.joins import fits, lookup_side
 from reelhouse.schema import MOVIE_ATTRIBUTES, MOVIE_COLUMNS
 from reelhouse.session import ensure_checkpoint_dir
 
@@ -53,16 +53,24 @@ def max_key(prior: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
+# New members numbered by one ordered window when there are at most this many.
+SMALL_NEW_MEMBERS = 100_000
+
+
 def extend_dimension(
     prior: DataFrame | None,
     candidates: DataFrame,
     name: str,
     key: str,
+    small_new: int = SMALL_NEW_MEMBERS,
 ) -> DataFrame:
     """Prior members with their keys plus every new non-NULL candidate name.
 
     Names compare exactly (case, spaces and Unicode form count).  ``prior``
-    may be None for a dimension built from scratch.
+    may be None for a dimension built from scratch.  When the new members
+    are few (checked), they are numbered by a window over that bounded set
+    and the result stays lazy; otherwise the cluster-wide numbering of
+    ``assign_keys`` is used.
     """
     spark = candidates.sparkSession
     if prior is None:
@@ -70,7 +78,13 @@ def extend_dimension(
     prior = prior.select(F.col(key).cast("bigint").alias(key), F.col(name).cast("string").alias(name))
     names = candidates.select(F.col(name)).where(F.col(name).isNotNull()).distinct()
     new = names.join(prior.select(name), name, "left_anti")
-    keyed = assign_keys(new, name, key, max_key(prior, key) + 1)
+    if fits(new, small_new):
+        top = prior.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"))
+        # At most small_new rows: a single ordered window over a bounded set.
+        ranked = new.withColumn("_rn", F.row_number().over(Window.orderBy(name)))
+        keyed = ranked.crossJoin(top).select((F.col("_max") + F.col("_rn")).cast("bigint").alias(key), name)
+    else:
+        keyed = assign_keys(new, name, key, max_key(prior, key) + 1)
     return prior.unionByName(keyed)
 
 

@@ -41,9 +41,18 @@ def default_run_ts(files: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(micros if micros is not None else 0))
 
 
+# Silver columns a movie row is built from.  Rows are pruned to these before
+# deduplication: the whole row travels inside the aggregate, where column
+# pruning cannot reach.
+MOVIE_SOURCE_COLUMNS = [
+    "ingest_date", *ROW_KEY, "id", "title", "release_date", "revenue", "budget", "vote_average", "vote_count",
+    "popularity", "original_language", "status",
+]
+
+
 def movie_rows(silver: DataFrame) -> DataFrame:
     """One row per movie id of one day's silver rows: the first by batch and line."""
-    keyed = silver.where(F.col("id").isNotNull())
+    keyed = silver.select(*MOVIE_SOURCE_COLUMNS).where(F.col("id").isNotNull())
     return dedup_keep_first(keyed, ["id"], ROW_KEY)
 
 
@@ -55,7 +64,11 @@ def dim_movies_rows(silver_day: DataFrame) -> DataFrame:
 
 def current_movie_rows(silver_all: DataFrame) -> DataFrame:
     """Per movie id, its first silver row within the latest capture day holding it."""
-    keyed = silver_all.where(F.col("id").isNotNull()).withColumn("_neg_day", -F.unix_date("ingest_date"))
+    keyed = (
+        silver_all.select(*MOVIE_SOURCE_COLUMNS)
+        .where(F.col("id").isNotNull())
+        .withColumn("_neg_day", -F.unix_date("ingest_date"))
+    )
     return dedup_keep_first(keyed, ["id"], ["_neg_day", *ROW_KEY]).drop("_neg_day")
 
 
@@ -100,12 +113,12 @@ class GoldBuild:
             key, name = self.prior_languages.columns[:2]
             prior = self.prior_languages.select(F.col(key).alias("id"), F.col(name).alias("language_code"))
         codes = self.silver.select(F.col("original_language").alias("language_code"))
-        return materialize(extend_dimension(prior, codes, "language_code", "id"))
+        return extend_dimension(prior, codes, "language_code", "id")
 
     @cached_property
     def dim_status(self) -> DataFrame:
         statuses = self.silver.select("status")
-        return materialize(extend_dimension(None, statuses, "status", "id"))
+        return extend_dimension(None, statuses, "status", "id")
 
     def list_dimension(self, field: str) -> DataFrame:
         return self._list_dims[field]
@@ -118,7 +131,7 @@ class GoldBuild:
             prior = self.prior[field]
             if prior is not None:
                 prior = prior.select(F.col(prior.columns[0]).alias(key), F.col(prior.columns[1]).alias(name))
-            out[field] = materialize(extend_dimension(prior, names, name, key))
+            out[field] = extend_dimension(prior, names, name, key)
         return out
 
     @property

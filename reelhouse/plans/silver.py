@@ -77,10 +77,10 @@ def restrict_to_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     A day holds a handful of files, so their ids become an ``IN`` filter that
     the Parquet scan applies; a longer list is joined instead.
     """
-    ids = [r[0] for r in batches.select("batch_id").limit(_MAX_INLINE_BATCHES + 1).collect()]
-    if len(ids) <= _MAX_INLINE_BATCHES:
-        days = {r[0]: r[1] for r in batches.select("batch_id", "ingest_date").collect()}
-        picked = rows.where(F.col("batch_id").isin(ids))
+    listed = batches.select("batch_id", "ingest_date").limit(_MAX_INLINE_BATCHES + 1).collect()
+    if len(listed) <= _MAX_INLINE_BATCHES:
+        days = {r[0]: r[1] for r in listed}
+        picked = rows.where(F.col("batch_id").isin(list(days)))
         day_of = F.create_map(*[x for b, d in days.items() for x in (F.lit(b), F.lit(d))]) if days else None
         if day_of is None:
             return picked.withColumn("ingest_date", F.lit(None).cast("date"))

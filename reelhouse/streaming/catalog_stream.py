@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defaults
+from reelhouse.plans.gold import MOVIE_SOURCE_COLUMNS
 from reelhouse.plans.pipeline import PriorTables, Warehouse, gold_tables
 from reelhouse.plans.silver import clean_and_type, ensure_catalog_columns, with_ingest_date
 from reelhouse.schema import CATALOG_COLUMNS, MOVIE_ATTRIBUTES, MOVIE_COLUMNS, MOVIE_TABLE_COLUMNS, ROW_KEY
@@ -32,7 +33,8 @@ STATE = "movie_days"
 
 def movie_day_rows(silver: DataFrame) -> DataFrame:
     """First row of each (movie, capture day) with the loader's defaults, and its position."""
-    firsts = dedup_keep_first(silver.where(F.col("id").isNotNull()), ["ingest_date", "id"], ROW_KEY)
+    keyed = silver.select(*MOVIE_SOURCE_COLUMNS).where(F.col("id").isNotNull())
+    firsts = dedup_keep_first(keyed, ["ingest_date", "id"], ROW_KEY)
     staged = derive_profit(firsts).withColumnRenamed("id", "movie_id")
     return fill_defaults(staged.select("ingest_date", *ROW_KEY, *MOVIE_COLUMNS))
 
