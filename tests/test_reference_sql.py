@@ -1,11 +1,16 @@
+import datetime as dt
+from decimal import Decimal
+
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
 from reelhouse import jobs
 from reelhouse.operators import clean, quality, runlog
+from reelhouse.plans import warehouse_sql as W
 
-TABLES = ["catalog_rows", "snapshot_files", "load_runs"]
+TABLES = ["catalog_rows", "snapshot_files", "load_runs", "warehouse_languages"]
 
 CASES = [
     ("layer_latency", runlog.LAYER_LATENCY_SQL, ["layer"]),
@@ -18,17 +23,71 @@ CASES = [
     ("expect_in_set", quality.STATUS_SET_RULE_SQL, ["rule_id"]),
     ("expect_unique", quality.REPEATED_ID_RULE_SQL, ["rule_id"]),
     ("expect_column_exists", quality.COLUMN_PRESENCE_SQL, ["batch_id", "column_name"]),
+    ("coerce_numeric", W.COERCE_NUMERIC_SQL, ["batch_id", "line_no"]),
+    ("coerce_date", W.COERCE_DATE_SQL, ["batch_id", "line_no"]),
+    ("derive_profit", W.DERIVE_PROFIT_SQL, ["batch_id", "line_no"]),
+    ("project_staging", W.PROJECT_STAGING_SQL, ["batch_id", "line_no"]),
+    ("fill_defaults", W.FILL_DEFAULTS_SQL, ["batch_id", "line_no"]),
+    ("drop_null_keys", W.DROP_NULL_KEYS_SQL, ["batch_id", "line_no"]),
+    ("dim_movies", W.DIM_MOVIES_SQL, ["movie_id"]),
+    ("dim_language", W.DIM_LANGUAGE_SQL, ["id"]),
+    ("dim_status", W.DIM_STATUS_SQL, ["id"]),
+    ("fact_movies", W.FACT_MOVIES_SQL, ["movie_id"]),
+    ("total_movies", W.TOTAL_MOVIES_SQL, ["value"]),
+    ("total_revenue", W.TOTAL_REVENUE_SQL, ["value"]),
+    ("average_rating", W.AVERAGE_RATING_SQL, ["value"]),
+    ("total_languages", W.TOTAL_LANGUAGES_SQL, ["value"]),
+    ("dashboard_kpis", W.DASHBOARD_KPIS_SQL, ["total_movies"]),
+    ("top_profit", W.TOP_PROFIT_SQL, ["rank"]),
+    ("top_profit_unfiltered", W.TOP_PROFIT_UNFILTERED_SQL, ["rank"]),
+    ("revenue_by_language", W.REVENUE_BY_LANGUAGE_SQL, ["language_code"]),
+    ("revenue_by_language_all", W.REVENUE_BY_LANGUAGE_ALL_SQL, ["language_code"]),
+    ("rating_by_language", W.RATING_BY_LANGUAGE_SQL, ["language_code"]),
+    ("top_popularity", W.TOP_POPULARITY_SQL, ["rank"]),
+    ("status_distribution", W.STATUS_DISTRIBUTION_SQL, ["status"]),
+    ("movies_by_year", W.MOVIES_BY_YEAR_SQL, ["release_year"]),
+    ("profile_language_distribution", W.PROFILE_LANGUAGE_DISTRIBUTION_SQL, ["rank"]),
+    ("silver_refresh", W.LATEST_SILVER_SQL, ["batch_id", "line_no"]),
+    ("parquet_partition_sink", W.SILVER_ROWS_SQL, ["batch_id", "line_no"]),
 ]
 
 
-def _norm(df: pd.DataFrame, keys) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        if str(out[c].dtype).startswith("datetime64"):
-            out[c] = pd.to_datetime(out[c], utc=True).dt.tz_localize(None)
-        elif out[c].dtype == object:
-            out[c] = out[c].astype(object).where(out[c].notna(), None)
-    return out.sort_values(keys).reset_index(drop=True)
+def _canon(v):
+    """A plain Python value for comparing results from Spark and DuckDB."""
+    if v is None:
+        return None
+    if isinstance(v, (np.generic,)):
+        v = v.item()
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, pd.Timestamp):
+        v = v.tz_convert("UTC").tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, Decimal):
+        return float(v)
+    return v
+
+
+def _rows(df: pd.DataFrame, keys) -> list:
+    rows = [tuple(_canon(x) for x in r) for r in df.itertuples(index=False, name=None)]
+    idx = [list(df.columns).index(k) for k in keys]
+    return sorted(rows, key=lambda r: tuple((r[i] is None, r[i] if r[i] is not None else 0) for i in idx))
+
+
+def _same_value(x, y) -> bool:
+    if x is None or y is None:
+        return x is None and y is None
+    if isinstance(x, float) or isinstance(y, float):
+        return abs(float(x) - float(y)) <= 1e-9 * max(1.0, abs(float(y)))
+    return x == y
 
 
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
@@ -41,12 +100,7 @@ def test_job_matches_reference_sql(spark, data_dir, sub, name, sql, keys):
     want = con.execute(sql).fetchdf()
     got = getattr(jobs, name)(spark, folder).toPandas()
     assert list(got.columns) == list(want.columns)
-    g, w = _norm(got, keys), _norm(want, keys)
+    g, w = _rows(got, keys), _rows(want, keys)
     assert len(g) == len(w)
-    for c in g.columns:
-        a, b = g[c].tolist(), w[c].tolist()
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert (pd.isna(x) and pd.isna(y)) or abs(x - y) < 1e-9, (c, x, y)
-            else:
-                assert (x is None and (y is None or (isinstance(y, float) and pd.isna(y)))) or x == y or (pd.isna(x) and pd.isna(y)), (c, x, y)
+    for a, b in zip(g, w):
+        assert all(_same_value(x, y) for x, y in zip(a, b)), (a, b)
