@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import is_integer_text, parse_date, parse_double
+from reelhouse.operators.joins import lookup_side
 
 log = logging.getLogger(__name__)
 
@@ -261,7 +262,9 @@ def unexpected_rows(
         repeated = (
             df.where(c.isNotNull()).groupBy(r.column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         )
-        hits = df.select(*keys, r.column).join(repeated.select(r.column), r.column, "inner")
+        # A frequent id is split across tasks by adaptive skew handling when
+        # the repeated set is too large to broadcast.
+        hits = df.select(*keys, r.column).join(lookup_side(repeated.select(r.column)), r.column, "inner")
         out = out.unionByName(
             hits.select(
                 *keys,
@@ -284,8 +287,6 @@ def per_file_results(
     Headers are joined to the per-file counts (one row per file), not to
     the rows.
     """
-    from reelhouse.operators.joins import lookup_side
-
     headers = lookup_side(files.select("batch_id", F.col("header").alias("_header")))
     return evaluate(
         rows,

@@ -25,10 +25,14 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 def positions(df: DataFrame, group: str, value: str) -> DataFrame:
     """``df`` with ``_pos``: the 0-based rank of ``value`` within ``group``.
 
-    Equal values get consecutive positions in an unspecified but fixed order.
+    Equal values get consecutive positions in an unspecified but fixed order;
+    the order is fixed by materializing the sorted rows once.
     """
+    # The tie-breaker lets the range partitioner split a value shared by many
+    # rows (such as a zero placeholder) across tasks.
+    tied = df.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id(), F.spark_partition_id()))
     ordered = materialize(
-        df.orderBy(group, value).withColumn("_mid", F.monotonically_increasing_id())
+        tied.orderBy(group, value, "_tie").drop("_tie").withColumn("_mid", F.monotonically_increasing_id())
     )
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)

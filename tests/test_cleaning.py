@@ -19,7 +19,7 @@ def test_dedup_keeps_first_and_groups_nulls(spark):
 def test_dedup_matches_brute_force(spark, small):
     got = jobs.dedup_keep_first(spark, small).select("batch_id", "line_no").toPandas()
     raw = FeedTables(spark, small).catalog_rows.select("batch_id", "line_no", "id").toPandas()
-    raw["k"] = raw["id"].fillna("\0null")
+    raw["k"] = raw["id"].fillna("<null id>")
     want = raw.sort_values(["batch_id", "line_no"]).drop_duplicates("k")[["batch_id", "line_no"]]
     assert set(map(tuple, got.values)) == set(map(tuple, want.values))
 
@@ -52,6 +52,6 @@ def test_silver_matches_pandas(spark, small):
     files = t.snapshot_files.select("batch_id", "captured_at").toPandas()
     files["day"] = pd.to_datetime(files["captured_at"], utc=True).dt.date
     m = raw.merge(files[["batch_id", "day"]], on="batch_id")
-    m["k"] = m["id"].fillna("\0null")
+    m["k"] = m["id"].fillna("<null id>")
     want = m.sort_values(["batch_id", "line_no"]).drop_duplicates(["day", "k"])
     assert set(zip(silver.batch_id, silver.line_no)) == set(zip(want.batch_id, want.line_no))
