@@ -33,26 +33,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints and job state, taken from ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system folder named by the
-    session.  Only a local-mode session without the setting gets a private
-    temporary folder, which is then registered as its checkpoint folder.
+    session (or registered with ``SparkContext.setCheckpointDir``).  Only a
+    local-mode session without either gets a private temporary folder, which
+    is then registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints and job state"
         )
     root = tempfile.mkdtemp(prefix="reelhouse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(f"{root}/checkpoints")
+    _LOCAL_ROOTS[sc.applicationId] = root
     return root
 
 
