@@ -285,6 +285,8 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file pass/fail of the suite; failed files are warned about, never dropped."""
     t = FeedTables(spark, folder)
     _, report = quality.quality_gate(clean.normalize_nulls(t.catalog_rows), t.snapshot_files)
+    # One row per file: written once, then warned about and returned.
+    report = materialize(report)
     quality.warn_failures(report)
     return report
 

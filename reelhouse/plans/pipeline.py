@@ -24,6 +24,7 @@ from reelhouse.plans.gold import LIST_DIMENSIONS, GoldBuild, dim_movies_rows
 from reelhouse.plans.raw import raw_ingest
 from reelhouse.plans.silver import capture_days, clean_and_type
 from reelhouse.schema import CATALOG_COLUMNS, MOVIE_TABLE_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
+from reelhouse.session import materialize
 from reelhouse.sources.gold_store import GoldStore
 from reelhouse.sources.raw_store import latest_day, read_day
 from reelhouse.sources.silver_store import read_silver, write_day_tables, write_silver
@@ -93,10 +94,12 @@ def profile_tables(silver: DataFrame) -> dict[str, DataFrame]:
     candidates = [c for c in TEXT_COLUMNS if c not in NON_CATEGORICAL]
     chosen_df = profile.categorical_columns(silver, candidates)
     chosen = [r[0] for r in chosen_df.select("column_name").collect()]
+    numeric = materialize(profile.numeric_profile(silver, NUMERIC_COLUMNS))
     return {
         "profile_nulls": profile.null_profile(silver, CATALOG_COLUMNS),
-        "profile_numeric": profile.numeric_profile(silver, NUMERIC_COLUMNS),
-        "profile_median": profile.median_profile(silver, NUMERIC_COLUMNS),
+        "profile_numeric": numeric,
+        # The median is the 0.5 quantile of the numeric summary.
+        "profile_median": numeric.select("column_name", F.col("q50").alias("median")),
         "profile_skew": profile.skew_profile(silver, NUMERIC_COLUMNS),
         "profile_categorical_columns": chosen_df,
         "profile_top_categories": profile.top_values(silver, chosen),

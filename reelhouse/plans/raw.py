@@ -34,7 +34,15 @@ def raw_ingest(rows: DataFrame, files: DataFrame, raw_root: str, results_root: s
             .partitionBy("batch_id")
             .parquet(results_root)
         )
+        # The written results (one row per file and rule) feed the warnings.
+        ingested = stored.select("batch_id").distinct()
+        results = read_results(stored.sparkSession, results_root).join(ingested, "batch_id", "left_semi")
     report = results.groupBy("batch_id").agg(F.bool_and("success").alias("success"))
     quality.warn_failures(report)
     write_raw(stored, raw_root)
     return stored
+
+
+def read_results(spark, results_root: str) -> DataFrame:
+    """Stored per-file rule results."""
+    return spark.read.parquet(results_root)
