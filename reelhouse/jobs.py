@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import audit, clean, multivalue, profile, quality, runlog
+from reelhouse.operators import audit, clean, dimensional, multivalue, profile, quality, runlog
 from reelhouse.plans import analytics, pipeline, raw
 from reelhouse.plans.gold import GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
@@ -472,3 +472,17 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
         "bridge_movie_production_country": (g.bridge_movie_production_country, "production_country_id", "dim_production_country"),
     }
     return audit.integrity_audit(dims, movies, bridges)
+
+
+# ---- load review ------------------------------------------------------------
+def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the newest capture day would do to the movie table.
+
+    Counts movies inserted, updated (any of the eight attributes differs),
+    unchanged and kept (not in the day) when the day's movies are upserted
+    onto the prior warehouse - a review step before running the gold load.
+    """
+    t = FeedTables(spark, folder)
+    batch = dim_movies_rows(_latest_silver(spark, folder))
+    changes = dimensional.upsert_changes(t.warehouse_movies, batch)
+    return changes.groupBy("change").agg(F.count(F.lit(1)).alias("movies")).orderBy("change")

@@ -136,3 +136,25 @@ def upsert_movies(prior: DataFrame, batch: DataFrame, run_ts: Column) -> DataFra
         F.when(in_batch & changed, run_ts.cast("timestamp")).otherwise(F.col("p_updated_at")).alias("updated_at")
     )
     return j.select(*out)
+
+
+def upsert_changes(prior: DataFrame, batch: DataFrame) -> DataFrame:
+    """How an upsert of ``batch`` onto ``prior`` would change each movie.
+
+    One row per movie id of either side with ``change`` = inserted, updated,
+    unchanged (in the batch, attributes equal NULL-safely) or kept (not in
+    the batch).  Both sides hold one row per id.
+    """
+    p = prior.select(*[F.col(c).alias(f"p_{c}") for c in MOVIE_COLUMNS])
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in MOVIE_COLUMNS])
+    j = p.join(b, F.col("p_movie_id") == F.col("b_movie_id"), "full_outer")
+    differs = F.lit(False)
+    for c in MOVIE_ATTRIBUTES:
+        differs = differs | _differs(F.col(f"p_{c}"), F.col(f"b_{c}"))
+    change = (
+        F.when(F.col("b_movie_id").isNull(), F.lit("kept"))
+        .when(F.col("p_movie_id").isNull(), F.lit("inserted"))
+        .when(differs, F.lit("updated"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return j.select(F.coalesce(F.col("b_movie_id"), F.col("p_movie_id")).alias("movie_id"), change.alias("change"))

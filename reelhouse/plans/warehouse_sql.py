@@ -230,3 +230,15 @@ COERCE_DATE_SQL = f"SELECT batch_id, line_no, release_date FROM ({_ALL_ROWS})"
 DERIVE_PROFIT_SQL = f"""
 SELECT batch_id, line_no, revenue, budget, CAST(revenue - budget AS DECIMAL(21,2)) AS profit FROM ({_ALL_ROWS})
 """
+
+_ATTRS = ["title", "release_date", "revenue", "budget", "profit", "vote_average", "vote_count", "popularity"]
+LOAD_CHANGE_SUMMARY_SQL = DIM_MOVIES_SQL.replace(_BASE, _BASE + ", day_movies AS (", 1) + f"""
+), changes AS (
+  SELECT CASE WHEN b.movie_id IS NULL THEN 'kept'
+              WHEN p.movie_id IS NULL THEN 'inserted'
+              WHEN {" OR ".join(f"p.{c} IS DISTINCT FROM b.{c}" for c in _ATTRS)} THEN 'updated'
+              ELSE 'unchanged' END AS change
+  FROM warehouse_movies p FULL OUTER JOIN day_movies b ON p.movie_id = b.movie_id
+)
+SELECT change, count(*)::BIGINT AS movies FROM changes GROUP BY change ORDER BY change
+"""

@@ -76,3 +76,13 @@ def test_dashboard_queries_on_fact(spark, small):
     years = {r.release_year: r.total for r in analytics.movies_by_year(g.fact_movies).collect()}
     dated = fact[fact.release_date.notna()]
     assert sum(years.values()) == len(dated)
+
+
+def test_upsert_changes_classify(spark):
+    from reelhouse.operators.dimensional import upsert_changes
+
+    cols = "movie_id long, title string, release_date date, revenue decimal(20,2), budget decimal(20,2), profit decimal(21,2), vote_average double, vote_count long, popularity double"
+    prior = spark.createDataFrame([(1, "a", None, None, None, None, 1.0, 1, 1.0), (2, "b", None, None, None, None, 1.0, 1, 1.0), (3, "c", None, None, None, None, 1.0, 1, 1.0)], cols)
+    batch = spark.createDataFrame([(1, "a", None, None, None, None, 1.0, 1, 1.0), (2, "B", None, None, None, None, 1.0, 1, 1.0), (4, "d", None, None, None, None, 1.0, 1, 1.0)], cols)
+    got = {r.movie_id: r.change for r in upsert_changes(prior, batch).collect()}
+    assert got == {1: "unchanged", 2: "updated", 3: "kept", 4: "inserted"}

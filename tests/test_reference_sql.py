@@ -10,7 +10,7 @@ from reelhouse import jobs
 from reelhouse.operators import clean, quality, runlog
 from reelhouse.plans import warehouse_sql as W
 
-TABLES = ["catalog_rows", "snapshot_files", "load_runs", "warehouse_languages"]
+TABLES = ["catalog_rows", "snapshot_files", "load_runs", "warehouse_languages", "warehouse_movies"]
 
 CASES = [
     ("layer_latency", runlog.LAYER_LATENCY_SQL, ["layer"]),
@@ -49,6 +49,7 @@ CASES = [
     ("profile_language_distribution", W.PROFILE_LANGUAGE_DISTRIBUTION_SQL, ["rank"]),
     ("silver_refresh", W.LATEST_SILVER_SQL, ["batch_id", "line_no"]),
     ("parquet_partition_sink", W.SILVER_ROWS_SQL, ["batch_id", "line_no"]),
+    ("load_change_summary", W.LOAD_CHANGE_SUMMARY_SQL, ["change"]),
 ]
 
 
