@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import parse_name_list, parse_name_lists
 
-# Cells in the feed's mixed list formats, with the members they must give.
+# Made-up cells in the feed's mixed list formats, with the members they must give.
 CASES = [
     (None, []),
     ("   ", []),
