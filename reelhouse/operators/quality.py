@@ -167,7 +167,12 @@ def evaluate(
     for r in suite:
         if r.kind == "unique" and r.column in df.columns:
             repeated = _repeated_counts(df, r, groups)
-            counts = counts.join(repeated, groups, "left") if groups else counts.crossJoin(repeated)
+            if groups:
+                counts = counts.join(repeated, groups, "left")
+            else:
+                # Both sides are single rows.
+                one = F.lit(1).alias("_one")
+                counts = counts.select("*", one).join(F.broadcast(repeated.select("*", one)), "_one").drop("_one")
     if group_info is not None:
         counts = counts.join(group_info, groups, "left")
     rows = []
