@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import audit, clean, dimensional, multivalue, profile, quality, runlog
 from reelhouse.plans import analytics, pipeline, raw
-from reelhouse.plans.gold import GoldBuild, default_run_ts, dim_movies_rows
+from reelhouse.plans.gold import GOLD_SOURCE_COLUMNS, GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
 from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
 from reelhouse.session import materialize, scratch_path
@@ -108,7 +108,7 @@ def dim_movies(spark: SparkSession, folder: str) -> DataFrame:
 def gold_build(spark: SparkSession, folder: str, run_ts=None) -> GoldBuild:
     """Gold tables over the silver rows of every capture day, on the prior dimensions."""
     t = FeedTables(spark, folder)
-    silver = silver_rows(t.catalog_rows, t.snapshot_files)
+    silver = silver_rows(t.catalog_rows, t.snapshot_files, columns=GOLD_SOURCE_COLUMNS)
     return GoldBuild(
         silver,
         prior_languages=t.warehouse_languages,

@@ -50,6 +50,10 @@ MOVIE_SOURCE_COLUMNS = [
 ]
 
 
+# Silver columns any gold table is built from.
+GOLD_SOURCE_COLUMNS = [*MOVIE_SOURCE_COLUMNS, *LIST_COLUMNS]
+
+
 def movie_rows(silver: DataFrame) -> DataFrame:
     """One row per movie id of one day's silver rows: the first by batch and line."""
     keyed = silver.select(*MOVIE_SOURCE_COLUMNS).where(F.col("id").isNotNull())
@@ -90,7 +94,9 @@ class GoldBuild:
         run_ts: Column | None = None,
         materialized: bool = False,
     ):
-        self.silver = silver if materialized else materialize(silver)
+        if not materialized:
+            silver = materialize(silver.select(*[c for c in GOLD_SOURCE_COLUMNS if c in silver.columns]))
+        self.silver = silver
         self.prior_languages = prior_languages
         self.prior = {
             "genres": prior_genres,

@@ -14,6 +14,7 @@ cost does not grow with the number of days.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,10 +89,10 @@ def restrict_to_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return rows.join(batches.select("batch_id", "ingest_date"), "batch_id", "inner")
 
 
-def clean_and_type(rows: DataFrame) -> DataFrame:
-    """Null tokens, then coercions, in the silver column order."""
+def clean_and_type(rows: DataFrame, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
+    """Null tokens, then coercions, in the silver column order (limited to ``columns``)."""
     typed = coerce_catalog(normalize_nulls(rows))
-    return typed.select("ingest_date", *ROW_KEY, *[F.col(c).cast(silver_type(c)).alias(c) for c in CATALOG_COLUMNS])
+    return typed.select("ingest_date", *ROW_KEY, *[F.col(c).cast(silver_type(c)).alias(c) for c in columns])
 
 
 def ensure_catalog_columns(rows: DataFrame) -> DataFrame:
@@ -108,12 +109,16 @@ def silver_rows(
     *,
     day: dt.date | None = None,
     upto_batch: str | None = None,
+    columns: Sequence[str] = CATALOG_COLUMNS,
 ) -> DataFrame:
     """Silver rows of one capture day, or of every day when ``day`` is None.
 
     ``upto_batch`` limits the day to files whose batch id is not greater,
-    as a worker run sees the day when it processes that file.
+    as a worker run sees the day when it processes that file.  ``columns``
+    limits the catalogue columns kept (``id`` is always kept); pruning before
+    the deduplication keeps unused long text out of the shuffle.
     """
+    columns = [c for c in CATALOG_COLUMNS if c in set(columns) | {"id"}]
     rows = ensure_catalog_columns(rows)
     if day is not None:
         dated = restrict_to_batches(rows, day_batches(files, day, upto_batch))
@@ -121,9 +126,9 @@ def silver_rows(
         dated = with_ingest_date(rows, files)
         if upto_batch is not None:
             dated = dated.where(F.col("batch_id") <= F.lit(upto_batch))
-    raw = dated.select("ingest_date", *ROW_KEY, *CATALOG_COLUMNS)
+    raw = dated.select("ingest_date", *ROW_KEY, *columns)
     firsts = dedup_keep_first(raw, ["ingest_date", "id"], ROW_KEY)
-    return clean_and_type(firsts)
+    return clean_and_type(firsts, columns)
 
 
 def latest_silver(rows: DataFrame, files: DataFrame) -> DataFrame:
