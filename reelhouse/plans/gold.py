@@ -104,12 +104,19 @@ class GoldBuild:
             "production_countries": prior_countries,
         }
         self.run_ts = run_ts if run_ts is not None else F.current_timestamp()
+        self._members: dict[str, DataFrame] = {}
+        self._dims: dict[str, DataFrame] = {}
 
-    @cached_property
-    def list_members(self) -> DataFrame:
-        """(id, field, position, member) for every list member of every silver row."""
-        parsed = normalize_multivalue(self.silver.select("id", *LIST_COLUMNS))
-        return materialize(explode_multivalue(parsed, ["id"]))
+    def list_members(self, field: str) -> DataFrame:
+        """(id, field, position, member) for every member of one list column.
+
+        Each column is parsed once per build and materialized, since its
+        dimension and its bridge both read it.
+        """
+        if field not in self._members:
+            parsed = normalize_multivalue(self.silver.select("id", field), [field])
+            self._members[field] = materialize(explode_multivalue(parsed, ["id"], [field]))
+        return self._members[field]
 
     # ---- dimensions -------------------------------------------------------
     @cached_property
@@ -127,18 +134,15 @@ class GoldBuild:
         return extend_dimension(None, statuses, "status", "id")
 
     def list_dimension(self, field: str) -> DataFrame:
-        return self._list_dims[field]
-
-    @cached_property
-    def _list_dims(self) -> dict[str, DataFrame]:
-        out = {}
-        for field, (_, key, name, _) in LIST_DIMENSIONS.items():
-            names = self.list_members.where(F.col("field") == field).select(F.col("member").alias(name))
+        """The dimension of one list column, extended with its new members."""
+        if field not in self._dims:
+            _, key, name, _ = LIST_DIMENSIONS[field]
+            names = self.list_members(field).select(F.col("member").alias(name))
             prior = self.prior[field]
             if prior is not None:
                 prior = prior.select(F.col(prior.columns[0]).alias(key), F.col(prior.columns[1]).alias(name))
-            out[field] = extend_dimension(prior, names, name, key)
-        return out
+            self._dims[field] = extend_dimension(prior, names, name, key)
+        return self._dims[field]
 
     @property
     def dim_genre(self) -> DataFrame:
@@ -155,7 +159,7 @@ class GoldBuild:
     # ---- bridges ----------------------------------------------------------
     def list_bridge(self, field: str) -> DataFrame:
         _, key, name, bridge_key = LIST_DIMENSIONS[field]
-        links = self.list_members.where(F.col("field") == field).select(
+        links = self.list_members(field).select(
             F.col("id").alias("movie_id"), F.col("member").alias(name)
         )
         return bridge_pairs(links, self.list_dimension(field), "movie_id", name, key, bridge_key)

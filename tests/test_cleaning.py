@@ -55,3 +55,13 @@ def test_silver_matches_pandas(spark, small):
     m["k"] = m["id"].fillna("<null id>")
     want = m.sort_values(["batch_id", "line_no"]).drop_duplicates(["day", "k"])
     assert set(zip(silver.batch_id, silver.line_no)) == set(zip(want.batch_id, want.line_no))
+
+
+def test_raw_store_round_trip_and_resend(spark, data_dir):
+    from reelhouse.plans.raw import raw_rows
+
+    folder = f"{data_dir}/odd"
+    t = FeedTables(spark, folder)
+    stored = jobs.raw_snapshot_sink(spark, folder)
+    expected = raw_rows(t.catalog_rows, t.snapshot_files)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
