@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect, input tables registered as views) stating
-what the silver rows, the star model and the dashboard queries return.
+what the silver rows, the star model, the dashboard queries, the silver
+profile and the raw rule suite return.
 
 These are independent statements of the same rules the Spark jobs
 implement - per-day first row per raw id, null tokens, strict number and
@@ -242,3 +243,178 @@ LOAD_CHANGE_SUMMARY_SQL = DIM_MOVIES_SQL.replace(_BASE, _BASE + ", day_movies AS
 )
 SELECT change, count(*)::BIGINT AS movies FROM changes GROUP BY change ORDER BY change
 """
+
+# ---- profile of the newest silver day -------------------------------------
+_NUMERIC = ["id", "vote_average", "vote_count", "revenue", "runtime", "budget", "popularity"]
+_CANDIDATES = ["status", "original_language", "genres", "production_companies", "production_countries",
+               "spoken_languages", "keywords"]
+
+
+def _union(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_NULLS_SQL = _BASE + ", nulls AS (" + _union(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS n FROM latest"
+    for c in CATALOG_COLUMNS
+) + """)
+SELECT column_name, null_count::BIGINT AS null_count,
+       CASE WHEN n > 0 THEN CAST(round_even(CAST(100.0 * null_count / n AS DECIMAL(38,10)), 2) AS DOUBLE) END
+         AS null_percent,
+       row_number() OVER (ORDER BY null_count DESC, column_name)::INT AS rank
+FROM nulls
+"""
+
+PROFILE_NUMERIC_SQL = _BASE + _union(
+    f"""SELECT '{c}' AS column_name, count(x)::BIGINT AS count, avg(x) AS mean,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM (SELECT CAST({c} AS DOUBLE) AS x FROM latest)"""
+    for c in _NUMERIC
+)
+
+PROFILE_MEDIAN_SQL = _BASE + _union(
+    f"SELECT '{c}' AS column_name, quantile_cont(x, 0.5) AS median FROM (SELECT CAST({c} AS DOUBLE) AS x FROM latest)"
+    for c in _NUMERIC
+)
+
+PROFILE_SKEW_SQL = _BASE + _union(
+    f"""SELECT '{c}' AS column_name,
+       CASE WHEN count(x) < 3 THEN NULL WHEN min(x) = max(x) THEN 0.0 ELSE skewness(x) END AS skew
+FROM (SELECT CAST({c} AS DOUBLE) AS x FROM latest)"""
+    for c in _NUMERIC
+)
+
+PROFILE_TOP_REVENUE_SQL = _BASE + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY revenue DESC, batch_id, line_no)::INT AS rank, title, revenue
+  FROM latest WHERE revenue IS NOT NULL
+) WHERE rank <= 10
+"""
+
+PROFILE_TOP_RATED_SQL = _BASE + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY vote_average DESC, batch_id, line_no)::INT AS rank, title, vote_average
+  FROM latest WHERE vote_average IS NOT NULL
+) WHERE rank <= 10
+"""
+
+_CATS = ", cats AS (" + _union(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_count, count(*) AS n, "
+    f"avg(length({c})) AS mean_length FROM latest"
+    for c in _CANDIDATES
+) + """),
+chosen AS (
+  SELECT column_name, distinct_count::BIGINT AS distinct_count,
+         CAST(distinct_count AS DOUBLE) / n AS distinct_ratio, mean_length
+  FROM cats
+  WHERE distinct_count > 0 AND CAST(distinct_count AS DOUBLE) / n <= 0.05 AND mean_length <= 50
+)
+"""
+
+PROFILE_CATEGORICAL_COLUMNS_SQL = _BASE + _CATS + "SELECT * FROM chosen"
+
+PROFILE_TOP_CATEGORIES_SQL = _BASE + _CATS + ", vals AS (" + _union(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM latest WHERE {c} IS NOT NULL" for c in _CANDIDATES
+) + """),
+counts AS (
+  SELECT column_name, value, count(*)::BIGINT AS count FROM vals
+  WHERE column_name IN (SELECT column_name FROM chosen) GROUP BY column_name, value
+)
+SELECT column_name, rank, value, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value)::INT AS rank FROM counts
+) WHERE rank <= 5
+"""
+
+BRIDGE_MOVIE_LANGUAGE_SQL = _BASE + """
+SELECT DISTINCT s.id AS movie_id, l.id::BIGINT AS language_id
+FROM silver s JOIN lang l ON s.original_language = l.language_code
+WHERE s.id IS NOT NULL
+"""
+
+# ---- rule suite on the raw rows -------------------------------------------
+_NULLED = "WITH n AS (SELECT batch_id, line_no, " + ", ".join(
+    f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in CATALOG_COLUMNS
+) + " FROM catalog_rows)\n"
+
+_STATUSES = "'Rumored', 'Planned', 'In Production', 'Post Production', 'Released', 'Canceled'"
+
+# (rule_id, rule, column, mostly, unexpected predicate) of every value rule.
+_RULES = [
+    (2, "not_null", "id", 1.0, "id IS NULL"),
+    (5, "not_null", "title", 1.0, "title IS NULL"),
+    (6, "between", "release_date", 0.99,
+     f"release_date IS NOT NULL AND coalesce(NOT ({_date(_strip('release_date'))} BETWEEN DATE '1800-01-01' AND DATE '2050-12-31'), true)"),
+    (7, "type", "vote_average", 1.0, f"vote_average IS NOT NULL AND {_double(_strip('vote_average'))} IS NULL"),
+    (8, "type", "popularity", 1.0, f"popularity IS NOT NULL AND {_double(_strip('popularity'))} IS NULL"),
+    (9, "between", "vote_average", 0.99,
+     f"vote_average IS NOT NULL AND coalesce(NOT ({_double(_strip('vote_average'))} BETWEEN 0 AND 10), true)"),
+    (10, "between", "vote_count", 1.0,
+     f"vote_count IS NOT NULL AND coalesce(NOT ({_double(_strip('vote_count'))} >= 0), true)"),
+    (11, "type", "revenue", 1.0, f"revenue IS NOT NULL AND NOT regexp_full_match({_strip('revenue')}, '[+-]?[0-9]+')"),
+    (12, "type", "vote_count", 1.0, f"vote_count IS NOT NULL AND NOT regexp_full_match({_strip('vote_count')}, '[+-]?[0-9]+')"),
+    (13, "between", "budget", 1.0, f"budget IS NOT NULL AND coalesce(NOT ({_double(_strip('budget'))} >= 0), true)"),
+    (14, "not_null", "original_language", 1.0, "original_language IS NULL"),
+    (15, "regex", "original_language", 0.98,
+     "original_language IS NOT NULL AND NOT regexp_full_match(original_language, '[a-z]{2}')"),
+    (16, "in_set", "status", 0.9, f"status IS NOT NULL AND status NOT IN ({_STATUSES})"),
+    (17, "type", "genres", 1.0, "false"),
+    (18, "type", "production_companies", 1.0, "false"),
+    (19, "type", "production_countries", 1.0, "false"),
+]
+
+
+def _rule_row(rule_id: int, kind: str, column: str, mostly: float, bad: str) -> str:
+    base = "count(*)" if kind == "not_null" else f"count({column})"
+    bad_n = f"count(*) FILTER (WHERE {bad})"
+    success = f"{bad_n} = 0" if kind == "not_null" else f"{base} = 0 OR ({base} - {bad_n}) / {base} >= {mostly}"
+    return (
+        f"SELECT {rule_id}::BIGINT AS rule_id, '{kind}' AS rule, '{column}' AS column_name, "
+        f"count(*)::BIGINT AS element_count, count(*) FILTER (WHERE {column} IS NULL)::BIGINT AS missing_count, "
+        f"{bad_n}::BIGINT AS unexpected_count, "
+        f"CASE WHEN {base} > 0 THEN 100.0 * {bad_n} / {base} END AS unexpected_percent, "
+        f"{success} AS success FROM n"
+    )
+
+
+_EXISTS = {
+    1: "SELECT 1::BIGINT AS rule_id, 'exists' AS rule, 'id' AS column_name, NULL::BIGINT AS element_count, "
+       "NULL::BIGINT AS missing_count, NULL::BIGINT AS unexpected_count, NULL::DOUBLE AS unexpected_percent, "
+       "true AS success",
+    4: "SELECT 4::BIGINT, 'exists', 'title', NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE, true",
+}
+_UNIQUE = """SELECT 3::BIGINT, 'unique', 'id', (SELECT count(*) FROM n)::BIGINT,
+       (SELECT count(*) FROM n WHERE id IS NULL)::BIGINT,
+       coalesce((SELECT sum(k) FROM (SELECT count(*) AS k FROM n WHERE id IS NOT NULL GROUP BY id) WHERE k > 1), 0)::BIGINT,
+       CASE WHEN (SELECT count(id) FROM n) > 0 THEN 100.0 * coalesce((SELECT sum(k) FROM (SELECT count(*) AS k FROM n WHERE id IS NOT NULL GROUP BY id) WHERE k > 1), 0) / (SELECT count(id) FROM n) END,
+       (SELECT count(id) FROM n) = 0 OR ((SELECT count(id) FROM n) - coalesce((SELECT sum(k) FROM (SELECT count(*) AS k FROM n WHERE id IS NOT NULL GROUP BY id) WHERE k > 1), 0)) / (SELECT count(id) FROM n) >= 1"""
+
+
+def _suite(ids) -> str:
+    parts = []
+    for rid in sorted(ids):
+        if rid in _EXISTS:
+            parts.append(_EXISTS[rid])
+        elif rid == 3:
+            parts.append(_UNIQUE)
+        else:
+            parts.extend(_rule_row(*r) for r in _RULES if r[0] == rid)
+    return _NULLED + _union(parts)
+
+
+VALIDATION_SUITE_SQL = _suite(range(1, 20))
+RANGE_RULES_SQL = _suite({6, 9, 10, 13})
+TYPE_RULES_SQL = _suite({7, 8, 11, 12, 17, 18, 19})
+
+UNEXPECTED_ROWS_SQL = _NULLED + _union(
+    [
+        f"SELECT batch_id, line_no, {rid}::BIGINT AS rule_id, '{col}' AS column_name, "
+        f"{'NULL::VARCHAR' if kind == 'not_null' else col} AS value FROM n WHERE {bad}"
+        for rid, kind, col, _, bad in _RULES
+        if bad != "false"
+    ]
+    + [
+        "SELECT batch_id, line_no, 3::BIGINT, 'id', id FROM n "
+        "WHERE id IN (SELECT id FROM n WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"
+    ]
+)

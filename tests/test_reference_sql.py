@@ -50,6 +50,19 @@ CASES = [
     ("silver_refresh", W.LATEST_SILVER_SQL, ["batch_id", "line_no"]),
     ("parquet_partition_sink", W.SILVER_ROWS_SQL, ["batch_id", "line_no"]),
     ("load_change_summary", W.LOAD_CHANGE_SUMMARY_SQL, ["change"]),
+    ("profile_nulls", W.PROFILE_NULLS_SQL, ["column_name"]),
+    ("profile_numeric", W.PROFILE_NUMERIC_SQL, ["column_name"]),
+    ("profile_median", W.PROFILE_MEDIAN_SQL, ["column_name"]),
+    ("profile_skew", W.PROFILE_SKEW_SQL, ["column_name"]),
+    ("profile_top_revenue", W.PROFILE_TOP_REVENUE_SQL, ["rank"]),
+    ("profile_top_rated", W.PROFILE_TOP_RATED_SQL, ["rank"]),
+    ("profile_categorical_columns", W.PROFILE_CATEGORICAL_COLUMNS_SQL, ["column_name"]),
+    ("profile_top_categories", W.PROFILE_TOP_CATEGORIES_SQL, ["column_name", "rank"]),
+    ("bridge_movie_language", W.BRIDGE_MOVIE_LANGUAGE_SQL, ["movie_id", "language_id"]),
+    ("validation_suite", W.VALIDATION_SUITE_SQL, ["rule_id"]),
+    ("expect_between", W.RANGE_RULES_SQL, ["rule_id"]),
+    ("expect_type", W.TYPE_RULES_SQL, ["rule_id"]),
+    ("unexpected_rows", W.UNEXPECTED_ROWS_SQL, ["batch_id", "line_no", "rule_id"]),
 ]
 
 
