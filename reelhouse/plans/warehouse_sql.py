@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect, input tables registered as views) stating
 what the silver rows, the star model, the dashboard queries, the silver
-profile and the raw rule suite return.
+profile, the raw rule suite, the list-column parsing and the list
+dimensions and bridges return.
 
 These are independent statements of the same rules the Spark jobs
 implement - per-day first row per raw id, null tokens, strict number and
@@ -418,3 +419,106 @@ UNEXPECTED_ROWS_SQL = _NULLED + _union(
         "WHERE id IN (SELECT id FROM n WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"
     ]
 )
+
+# ---- list columns ------------------------------------------------------------
+_LISTS = ["genres", "production_companies", "production_countries"]
+
+
+def _list_sql(c: str) -> str:
+    """Members of list column ``c`` by the feed's rules, from columns s_<c> (stripped) and v_<c> (JSON)."""
+    s, v = f"s_{c}", f"v_{c}"
+    strip_x = _strip("x")
+    names = (
+        f"list_filter(list_transform(json_extract({v}, '$[*]'), lambda e: "
+        f"CASE WHEN json_type(e) = 'VARCHAR' THEN {_strip('json_extract_string(e, ' + chr(39) + '$' + chr(39) + ')')} "
+        f"WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR' "
+        f"THEN {_strip('json_extract_string(e, ' + chr(39) + '$.name' + chr(39) + ')')} END), "
+        f"lambda x: x IS NOT NULL AND x <> '')"
+    )
+    name = _strip(f"json_extract_string({v}, '$.name')")
+    split = f"list_filter(list_transform(string_split({c}, ','), lambda x: {strip_x}), lambda x: x <> '')"
+    return (
+        f"CASE WHEN {c} IS NULL OR {s} = '' THEN []::VARCHAR[] "
+        f"WHEN json_type({v}) = 'ARRAY' AND json_array_length({v}) = 0 THEN []::VARCHAR[] "
+        f"WHEN json_type({v}) = 'ARRAY' AND len({names}) > 0 THEN {names} "
+        f"WHEN json_type({v}) = 'OBJECT' AND json_type({v}, '$.name') = 'VARCHAR' "
+        f"THEN CASE WHEN {name} = '' THEN []::VARCHAR[] ELSE [{name}] END "
+        f"ELSE {split} END"
+    )
+
+
+def _json_of(s: str) -> str:
+    swapped = f"replace({s}, '''', '\"')"
+    jsonish = f"(starts_with({s}, '[') OR starts_with({s}, '{{'))"
+    return (
+        f"CASE WHEN {jsonish} AND json_valid({s}) THEN CAST({s} AS JSON) "
+        f"WHEN {jsonish} AND json_valid({swapped}) THEN CAST({swapped} AS JSON) END"
+    )
+
+
+def _parsed(source: str, carry: str) -> str:
+    """SELECT of ``carry`` and the three list columns parsed, over null-tokened ``source``."""
+    stripped = ", ".join(f"{_strip(c)} AS s_{c}" for c in _LISTS)
+    jsons = ", ".join(f"{_json_of('s_' + c)} AS v_{c}" for c in _LISTS)
+    lists = ", ".join(f"{_list_sql(c)} AS {c}" for c in _LISTS)
+    nulled = ", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in _LISTS)
+    return (
+        f"SELECT {carry}, {lists} FROM (SELECT *, {jsons} FROM (SELECT *, {stripped} FROM "
+        f"(SELECT {carry}, {nulled} FROM {source})))"
+    )
+
+
+NORMALIZE_MULTIVALUE_SQL = _parsed("catalog_rows", "batch_id, line_no")
+
+EXPLODE_MULTIVALUE_SQL = f"""
+WITH keyed AS (
+  SELECT *, {_bigint("s_id")} AS movie_id
+  FROM (SELECT *, {_strip(f"CASE WHEN id IN ({_TOKENS}) THEN NULL ELSE id END")} AS s_id FROM catalog_rows)
+),
+p AS ({_parsed("keyed", "batch_id, line_no, movie_id")})
+""" + _union(
+    f"""SELECT batch_id, line_no, '{c}' AS field, CAST(generate_subscripts({c}, 1) AS INT) AS position, movie_id,
+       unnest({c}) AS member FROM p"""
+    for c in _LISTS
+)
+
+_MEMBERS = _BASE + f", parsed AS ({_parsed('silver', 'id')})"
+
+
+def _dimension(field: str, key: str, name: str, prior: str | None) -> str:
+    prior_rows = f"SELECT {prior}" if prior else f"SELECT NULL::BIGINT AS {key}, NULL::VARCHAR AS {name} WHERE false"
+    return _MEMBERS + f""",
+members AS (SELECT DISTINCT unnest({field}) AS {name} FROM parsed),
+prior AS ({prior_rows}),
+dim AS (
+  SELECT {key}::BIGINT AS {key}, {name} FROM prior
+  UNION ALL
+  SELECT ((SELECT coalesce(max({key}), 0) FROM prior) + row_number() OVER (ORDER BY {name}))::BIGINT, {name}
+  FROM members WHERE {name} NOT IN (SELECT {name} FROM prior)
+)
+"""
+
+
+_GENRE = _dimension("genres", "genre_id", "genre_name", "genre_id, genre_name FROM warehouse_genres")
+_COMPANY = _dimension("production_companies", "company_id", "company_name", None)
+_COUNTRY = _dimension("production_countries", "country_id", "country_name", None)
+
+DIM_GENRE_SQL = _GENRE + "SELECT * FROM dim"
+DIM_PRODUCTION_COMPANY_SQL = _COMPANY + "SELECT * FROM dim"
+DIM_PRODUCTION_COUNTRY_SQL = _COUNTRY + "SELECT * FROM dim"
+
+
+def _bridge(dim_sql: str, field: str, key: str, name: str, bridge_key: str) -> str:
+    return dim_sql + f"""
+SELECT DISTINCT p.id AS movie_id, d.{key} AS {bridge_key}
+FROM (SELECT id, unnest({field}) AS m FROM parsed WHERE id IS NOT NULL) p JOIN dim d ON p.m = d.{name}
+"""
+
+
+BRIDGE_MOVIE_GENRE_SQL = _bridge(_GENRE, "genres", "genre_id", "genre_name", "genre_id")
+BRIDGE_MOVIE_PRODUCTION_COMPANY_SQL = _bridge(
+    _COMPANY, "production_companies", "company_id", "company_name", "production_company_id"
+)
+BRIDGE_MOVIE_PRODUCTION_COUNTRY_SQL = _bridge(
+    _COUNTRY, "production_countries", "country_id", "country_name", "production_country_id"
+)

@@ -10,7 +10,7 @@ from reelhouse import jobs
 from reelhouse.operators import clean, quality, runlog
 from reelhouse.plans import warehouse_sql as W
 
-TABLES = ["catalog_rows", "snapshot_files", "load_runs", "warehouse_languages", "warehouse_movies"]
+TABLES = ["catalog_rows", "snapshot_files", "load_runs", "warehouse_languages", "warehouse_movies", "warehouse_genres"]
 
 CASES = [
     ("layer_latency", runlog.LAYER_LATENCY_SQL, ["layer"]),
@@ -63,6 +63,14 @@ CASES = [
     ("expect_between", W.RANGE_RULES_SQL, ["rule_id"]),
     ("expect_type", W.TYPE_RULES_SQL, ["rule_id"]),
     ("unexpected_rows", W.UNEXPECTED_ROWS_SQL, ["batch_id", "line_no", "rule_id"]),
+    ("normalize_multivalue", W.NORMALIZE_MULTIVALUE_SQL, ["batch_id", "line_no"]),
+    ("explode_multivalue", W.EXPLODE_MULTIVALUE_SQL, ["batch_id", "line_no", "field", "position"]),
+    ("dim_genre", W.DIM_GENRE_SQL, ["genre_id"]),
+    ("dim_production_company", W.DIM_PRODUCTION_COMPANY_SQL, ["company_id"]),
+    ("dim_production_country", W.DIM_PRODUCTION_COUNTRY_SQL, ["country_id"]),
+    ("bridge_movie_genre", W.BRIDGE_MOVIE_GENRE_SQL, ["movie_id", "genre_id"]),
+    ("bridge_movie_production_company", W.BRIDGE_MOVIE_PRODUCTION_COMPANY_SQL, ["movie_id", "production_company_id"]),
+    ("bridge_movie_production_country", W.BRIDGE_MOVIE_PRODUCTION_COUNTRY_SQL, ["movie_id", "production_country_id"]),
 ]
 
 
@@ -70,6 +78,8 @@ def _canon(v):
     """A plain Python value for comparing results from Spark and DuckDB."""
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_canon(x) for x in v)
     if isinstance(v, (np.generic,)):
         v = v.item()
     try:
