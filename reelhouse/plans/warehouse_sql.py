@@ -522,3 +522,139 @@ BRIDGE_MOVIE_PRODUCTION_COMPANY_SQL = _bridge(
 BRIDGE_MOVIE_PRODUCTION_COUNTRY_SQL = _bridge(
     _COUNTRY, "production_countries", "country_id", "country_name", "production_country_id"
 )
+
+# ---- raw storage and file scans ------------------------------------------------
+_RAW_COLUMNS = "ingest_date, r.batch_id, line_no, " + ", ".join(CATALOG_COLUMNS)
+_FILE_DAYS = "WITH files AS (SELECT batch_id, CAST(timezone('UTC', captured_at) AS DATE) AS ingest_date FROM snapshot_files)\n"
+
+RAW_ROWS_SQL = _FILE_DAYS + f"SELECT {_RAW_COLUMNS} FROM catalog_rows r JOIN files f ON r.batch_id = f.batch_id"
+LATEST_RAW_ROWS_SQL = RAW_ROWS_SQL + " WHERE ingest_date = (SELECT max(ingest_date) FROM files)"
+
+# ---- rule suite per snapshot file ----------------------------------------------
+_REQUIRED = {1, 2, 3, 4, 5}
+
+
+def _file_rule(rid: int, kind: str, column: str, mostly: float, bad: str) -> str:
+    present = f"coalesce(list_contains(f.header, '{column}'), true)"
+    if kind == "exists":
+        counts = "NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE"
+        success = present
+        source = "(SELECT batch_id FROM n GROUP BY batch_id) g"
+    else:
+        if kind == "unique":
+            bad_n = "coalesce(u.k, 0)"
+            source = (
+                "(SELECT batch_id, count(*) AS rows_n, count(id) AS nn, count(*) FILTER (WHERE id IS NULL) AS miss "
+                "FROM n GROUP BY batch_id) g LEFT JOIN (SELECT batch_id, sum(k) AS k FROM (SELECT batch_id, id, count(*) AS k "
+                "FROM n WHERE id IS NOT NULL GROUP BY batch_id, id) WHERE k > 1 GROUP BY batch_id) u USING (batch_id)"
+            )
+        else:
+            bad_n = "g.bad_n"
+            source = (
+                f"(SELECT batch_id, count(*) AS rows_n, count({column}) AS nn, "
+                f"count(*) FILTER (WHERE {column} IS NULL) AS miss, count(*) FILTER (WHERE {bad}) AS bad_n "
+                f"FROM n GROUP BY batch_id) g"
+            )
+        base = "g.rows_n" if kind == "not_null" else "g.nn"
+        pct = f"CASE WHEN {base} > 0 THEN 100.0 * {bad_n} / {base} END"
+        ok = f"{bad_n} = 0" if kind == "not_null" else f"{base} = 0 OR ({base} - {bad_n}) / {base} >= {mostly}"
+        counts = (
+            f"CASE WHEN {present} THEN g.rows_n END, CASE WHEN {present} THEN g.miss END, "
+            f"CASE WHEN {present} THEN {bad_n} END, CASE WHEN {present} THEN {pct} END"
+        )
+        success = f"CASE WHEN {present} THEN {ok} ELSE false END"
+    keep = "" if rid in _REQUIRED else f"WHERE {present}"
+    element, missing, unexpected, percent = [x.strip() for x in counts.split(", CASE")][0:1] + [
+        "CASE" + x for x in counts.split(", CASE")[1:]
+    ] if kind != "exists" else ["NULL::BIGINT", "NULL::BIGINT", "NULL::BIGINT", "NULL::DOUBLE"]
+    return (
+        f"SELECT g.batch_id AS batch_id, {rid}::BIGINT AS rule_id, '{kind}' AS rule, '{column}' AS column_name, "
+        f"{element} AS element_count, {missing} AS missing_count, {unexpected} AS unexpected_count, "
+        f"{percent} AS unexpected_percent, {success} AS success "
+        f"FROM {source} LEFT JOIN snapshot_files f ON g.batch_id = f.batch_id {keep}"
+    )
+
+
+_FILE_RULES = [(1, "exists", "id", 1.0, ""), (3, "unique", "id", 1.0, ""), (4, "exists", "title", 1.0, "")] + _RULES
+PER_FILE_RESULTS_SQL = _NULLED + ", r AS (" + _union(
+    _file_rule(*rule) for rule in sorted(_FILE_RULES, key=lambda r: r[0])
+) + """)
+SELECT * FROM r"""
+
+QUALITY_GATE_SQL = _NULLED + ", r AS (" + _union(
+    _file_rule(*rule) for rule in sorted(_FILE_RULES, key=lambda r: r[0])
+) + """),
+results AS (SELECT batch_id, rule_id, success FROM r),
+sizes AS (SELECT batch_id, count(*)::BIGINT AS row_count FROM n GROUP BY batch_id)
+SELECT s.batch_id, s.row_count, coalesce(bool_and(r.success), false) AS success,
+       coalesce(list_sort(list(r.rule_id) FILTER (WHERE NOT r.success)), []::BIGINT[]) AS failed_rules
+FROM sizes s LEFT JOIN results r ON s.batch_id = r.batch_id
+GROUP BY s.batch_id, s.row_count
+"""
+
+# ---- movie table after loads -----------------------------------------------------
+_ATTR_DIFF = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _ATTRS)
+
+
+def _with_defaults(source: str) -> str:
+    """Movie rows with the loader's defaults from typed silver-like rows of ``source``."""
+    return f"""SELECT ingest_date, id AS movie_id, coalesce(title, 'Unknown Title') AS title, release_date,
+       coalesce(revenue, 0) AS revenue, coalesce(budget, 0) AS budget,
+       coalesce(CAST(revenue - budget AS DECIMAL(21,2)), 0) AS profit,
+       coalesce(vote_average, 0) AS vote_average, coalesce(vote_count, 0) AS vote_count,
+       coalesce(popularity, 0) AS popularity
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ingest_date, id ORDER BY batch_id, line_no) AS rn
+  FROM {source} WHERE id IS NOT NULL
+) WHERE rn = 1"""
+
+
+def _load_result(day_rows: str) -> str:
+    """Movie table after loading the per-(day, movie) rows of CTE ``day_rows`` in day order onto the prior table."""
+    return f""",
+seq AS (
+  SELECT d.*, lag(struct_pack({", ".join(f"{c} := d.{c}" for c in _ATTRS)})) OVER (PARTITION BY movie_id ORDER BY ingest_date) AS prev,
+         row_number() OVER (PARTITION BY movie_id ORDER BY ingest_date) AS k,
+         row_number() OVER (PARTITION BY movie_id ORDER BY ingest_date DESC) AS last
+  FROM {day_rows} d
+),
+steps AS (
+  SELECT s.movie_id, s.last,
+         CASE WHEN s.k = 1 THEN (p.movie_id IS NULL OR {" OR ".join(f"p.{c} IS DISTINCT FROM s.{c}" for c in _ATTRS)})
+              ELSE {" OR ".join(f"s.prev.{c} IS DISTINCT FROM s.{c}" for c in _ATTRS)} END AS changed,
+         {", ".join(f"s.{c}" for c in _ATTRS)}
+  FROM seq s LEFT JOIN warehouse_movies p ON s.movie_id = p.movie_id
+),
+touched AS (
+  SELECT movie_id, bool_or(changed) AS changed FROM steps GROUP BY movie_id
+)
+SELECT l.movie_id, {", ".join(f"l.{c}" for c in _ATTRS)},
+       CASE WHEN t.changed THEN (SELECT max(arrived_at) FROM snapshot_files) ELSE p.updated_at END AS updated_at
+FROM steps l JOIN touched t ON l.movie_id = t.movie_id LEFT JOIN warehouse_movies p ON l.movie_id = p.movie_id
+WHERE l.last = 1
+UNION ALL
+SELECT movie_id, {", ".join(_ATTRS)}, updated_at FROM warehouse_movies
+WHERE movie_id NOT IN (SELECT movie_id FROM touched)
+"""
+
+
+GOLD_LOAD_SQL = _BASE + f", day_rows AS ({_with_defaults('latest')})" + _load_result("day_rows")
+HISTORY_LOAD_SQL = _BASE + f", day_rows AS ({_with_defaults('silver')})" + _load_result("day_rows")
+
+# Resume: only days holding a file without a successful gold run, each seen up to its last such file.
+_PENDING = """, pending AS (
+  SELECT f.batch_id, d.ingest_date FROM snapshot_files f JOIN files d ON f.batch_id = d.batch_id
+  WHERE f.batch_id NOT IN (SELECT DISTINCT batch_id FROM load_runs WHERE layer = 'gold' AND outcome = 'succeeded')
+),
+limits AS (SELECT ingest_date, max(batch_id) AS upto FROM pending GROUP BY ingest_date),
+resumed AS (
+  SELECT s.* FROM (
+    SELECT f.ingest_date, r.* EXCLUDE (rn) FROM (
+      SELECT r.*, row_number() OVER (PARTITION BY d.ingest_date, r.id ORDER BY r.batch_id, r.line_no) AS rn
+      FROM catalog_rows r JOIN files d ON r.batch_id = d.batch_id JOIN limits l ON d.ingest_date = l.ingest_date
+      WHERE r.batch_id <= l.upto
+    ) r JOIN files f ON r.batch_id = f.batch_id WHERE rn = 1
+  ) s
+),
+resumed_typed AS (""" + _typed_select("resumed", "ingest_date, batch_id, line_no") + ")"
+RESUME_LOAD_SQL = _BASE + _PENDING + f", day_rows AS ({_with_defaults('resumed_typed')})" + _load_result("day_rows")

@@ -71,6 +71,18 @@ CASES = [
     ("bridge_movie_genre", W.BRIDGE_MOVIE_GENRE_SQL, ["movie_id", "genre_id"]),
     ("bridge_movie_production_company", W.BRIDGE_MOVIE_PRODUCTION_COMPANY_SQL, ["movie_id", "production_company_id"]),
     ("bridge_movie_production_country", W.BRIDGE_MOVIE_PRODUCTION_COUNTRY_SQL, ["movie_id", "production_country_id"]),
+    ("raw_snapshot_sink", W.RAW_ROWS_SQL, ["batch_id", "line_no"]),
+    ("latest_partition_scan", W.LATEST_RAW_ROWS_SQL, ["batch_id", "line_no"]),
+    ("quality_gate", W.QUALITY_GATE_SQL, ["batch_id"]),
+]
+
+# Multi-step loads: each runs many small jobs, so they are compared on one table folder.
+SLOW_CASES = [
+    ("raw_ingest", W.RAW_ROWS_SQL, ["batch_id", "line_no"]),
+    ("gold_load", W.GOLD_LOAD_SQL, ["movie_id"]),
+    ("catalog_refresh", W.GOLD_LOAD_SQL, ["movie_id"]),
+    ("catalog_history_load", W.HISTORY_LOAD_SQL, ["movie_id"]),
+    ("resume_gold_load", W.RESUME_LOAD_SQL, ["movie_id"]),
 ]
 
 
@@ -117,7 +129,15 @@ def _same_value(x, y) -> bool:
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, sub, name, sql, keys):
-    folder = f"{data_dir}/{sub}"
+    _compare(spark, f"{data_dir}/{sub}", name, sql, keys)
+
+
+@pytest.mark.parametrize("name,sql,keys", SLOW_CASES, ids=[c[0] for c in SLOW_CASES])
+def test_load_matches_reference_sql(spark, data_dir, name, sql, keys):
+    _compare(spark, f"{data_dir}/sf0.001", name, sql, keys)
+
+
+def _compare(spark, folder, name, sql, keys):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
