@@ -79,11 +79,11 @@ def extend_dimension(
     names = candidates.select(F.col(name)).where(F.col(name).isNotNull()).distinct()
     new = names.join(prior.select(name), name, "left_anti")
     if fits(new, small_new):
-        # One row: the current maximum key, joined to every new member.
-        top = prior.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"), F.lit(1).alias("_one"))
+        # The current maximum key as a scalar subquery.
+        top = prior.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
         # At most small_new rows: a single ordered window over a bounded set.
-        ranked = new.withColumn("_rn", F.row_number().over(Window.orderBy(name))).withColumn("_one", F.lit(1))
-        keyed = ranked.join(F.broadcast(top), "_one").select((F.col("_max") + F.col("_rn")).cast("bigint").alias(key), name)
+        ranked = new.withColumn("_rn", F.row_number().over(Window.orderBy(name)))
+        keyed = ranked.select((top + F.col("_rn")).cast("bigint").alias(key), name)
     else:
         keyed = assign_keys(new, name, key, max_key(prior, key) + 1)
     return prior.unionByName(keyed)

@@ -62,9 +62,8 @@ def dashboard_kpis(fact: DataFrame, dim_language: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("revenue") > 0, F.col("revenue"))).cast(MONEY_TOTAL).alias("total_revenue"),
         _mean_rating(F.when(F.col("vote_average") > 0, F.col("vote_average"))).alias("average_rating"),
     )
-    languages = total_languages(dim_language).select(F.col("value").alias("total_languages"), F.lit(1).alias("_one"))
-    # Both sides are single rows.
-    return tiles.select("*", F.lit(1).alias("_one")).join(F.broadcast(languages), "_one").drop("_one")
+    languages = dim_language.agg(F.count(F.lit(1))).scalar()
+    return tiles.select("*", languages.alias("total_languages"))
 
 
 def top_profit(fact: DataFrame, n: int = TOP_PROFIT) -> DataFrame:

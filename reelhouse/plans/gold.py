@@ -36,9 +36,12 @@ LIST_DIMENSIONS = {
 
 
 def default_run_ts(files: DataFrame) -> Column:
-    """Load time used when none is given: the arrival of the newest file."""
-    micros = files.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-    return F.timestamp_micros(F.lit(micros if micros is not None else 0))
+    """Load time used when none is given: the arrival of the newest file.
+
+    A scalar subquery, evaluated inside the plans that use it.
+    """
+    newest = F.coalesce(F.max("arrived_at"), F.timestamp_micros(F.lit(0)))
+    return files.agg(newest).scalar()
 
 
 # Silver columns a movie row is built from.  Rows are pruned to these before
