@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from reelhouse.operators import profile, quality
 from reelhouse.operators.ranking import exact_quantiles
