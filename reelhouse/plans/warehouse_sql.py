@@ -658,3 +658,80 @@ resumed AS (
 ),
 resumed_typed AS (""" + _typed_select("resumed", "ingest_date, batch_id, line_no") + ")"
 RESUME_LOAD_SQL = _BASE + _PENDING + f", day_rows AS ({_with_defaults('resumed_typed')})" + _load_result("day_rows")
+
+# ---- integrity audit over every dimension, bridge and the history movie table ----
+
+
+def _dim_ctes(tag: str, field: str, key: str, name: str, prior: str | None) -> str:
+    prior_rows = f"SELECT {prior}" if prior else f"SELECT NULL::BIGINT AS {key}, NULL::VARCHAR AS {name} WHERE false"
+    return f""",
+members_{tag} AS (SELECT DISTINCT unnest({field}) AS {name} FROM parsed),
+prior_{tag} AS ({prior_rows}),
+dim_{tag} AS (
+  SELECT {key}::BIGINT AS {key}, {name} FROM prior_{tag}
+  UNION ALL
+  SELECT ((SELECT coalesce(max({key}), 0) FROM prior_{tag}) + row_number() OVER (ORDER BY {name}))::BIGINT, {name}
+  FROM members_{tag} WHERE {name} NOT IN (SELECT {name} FROM prior_{tag})
+),
+bridge_{tag} AS (
+  SELECT DISTINCT p.id AS movie_id, d.{key} AS member_key
+  FROM (SELECT id, unnest({field}) AS m FROM parsed WHERE id IS NOT NULL) p JOIN dim_{tag} d ON p.m = d.{name}
+)"""
+
+
+def _checks(table: str, rel: str, key: str, name: str | None) -> list[str]:
+    out = [
+        f"SELECT '{table}', 'null_key', (SELECT count(*) FROM {rel} WHERE {key} IS NULL)::BIGINT",
+        f"SELECT '{table}', 'duplicate_key', (SELECT coalesce(sum(k), 0) FROM (SELECT count(*) AS k FROM {rel} "
+        f"WHERE {key} IS NOT NULL GROUP BY {key}) WHERE k > 1)::BIGINT",
+    ]
+    if name:
+        out.append(
+            f"SELECT '{table}', 'duplicate_name', (SELECT coalesce(sum(k), 0) FROM (SELECT count(*) AS k FROM {rel} "
+            f"WHERE {name} IS NOT NULL GROUP BY {name}) WHERE k > 1)::BIGINT"
+        )
+    return out
+
+
+def _orphans(table: str, rel: str, dim: str, dim_key: str) -> list[str]:
+    return [
+        f"SELECT '{table}', 'orphan_movie', (SELECT count(*) FROM {rel} WHERE movie_id IS NOT NULL "
+        f"AND movie_id NOT IN (SELECT movie_id FROM movies))::BIGINT",
+        f"SELECT '{table}', 'orphan_member', (SELECT count(*) FROM {rel} WHERE member_key IS NOT NULL "
+        f"AND member_key NOT IN (SELECT {dim_key} FROM {dim} WHERE {dim_key} IS NOT NULL))::BIGINT",
+    ]
+
+
+_HISTORY_BODY = _load_result("day_rows")
+_HISTORY_CTES, _HISTORY_SELECT = _HISTORY_BODY.split("\nSELECT l.movie_id", 1)
+
+INTEGRITY_AUDIT_SQL = (
+    _BASE
+    + f", day_rows AS ({_with_defaults('silver')})"
+    + _HISTORY_CTES
+    + ",\nmovies AS (SELECT l.movie_id" + _HISTORY_SELECT + ")"
+    + f", parsed AS ({_parsed('silver', 'id')})"
+    + _dim_ctes("genre", "genres", "genre_id", "genre_name", "genre_id, genre_name FROM warehouse_genres")
+    + _dim_ctes("company", "production_companies", "company_id", "company_name", None)
+    + _dim_ctes("country", "production_countries", "country_id", "country_name", None)
+    + """,
+bridge_language AS (
+  SELECT DISTINCT s.id AS movie_id, l.id::BIGINT AS member_key
+  FROM silver s JOIN lang l ON s.original_language = l.language_code WHERE s.id IS NOT NULL
+),
+report(table_name, check_name, violations) AS (
+"""
+    + _union(
+        _checks("dim_movies", "movies", "movie_id", None)
+        + _checks("dim_language", "lang", "id", "language_code")
+        + _checks("dim_status", "status", "id", "status")
+        + _checks("dim_genre", "dim_genre", "genre_id", "genre_name")
+        + _checks("dim_production_company", "dim_company", "company_id", "company_name")
+        + _checks("dim_production_country", "dim_country", "country_id", "country_name")
+        + _orphans("bridge_movie_genre", "bridge_genre", "dim_genre", "genre_id")
+        + _orphans("bridge_movie_language", "bridge_language", "lang", "id")
+        + _orphans("bridge_movie_production_company", "bridge_company", "dim_company", "company_id")
+        + _orphans("bridge_movie_production_country", "bridge_country", "dim_country", "country_id")
+    )
+    + ")\nSELECT * FROM report"
+)

@@ -83,6 +83,7 @@ SLOW_CASES = [
     ("catalog_refresh", W.GOLD_LOAD_SQL, ["movie_id"]),
     ("catalog_history_load", W.HISTORY_LOAD_SQL, ["movie_id"]),
     ("resume_gold_load", W.RESUME_LOAD_SQL, ["movie_id"]),
+    ("integrity_audit", W.INTEGRITY_AUDIT_SQL, ["table_name", "check_name"]),
 ]
 
 
