@@ -112,3 +112,36 @@ def test_replay_skips_finished_steps(spark, small):
     assert out.exceptAll(again).count() == 0
     log = pipeline.RunLog(spark, wh.run_log).read()
     assert log.where("layer = 'gold' AND outcome = 'succeeded'").count() == len(batches)
+
+
+def test_raw_ingest_rerun_replaces_batches(spark, small):
+    from reelhouse.sources.raw_store import read_raw
+
+    t = FeedTables(spark, small)
+    wh = Warehouse(spark, scratch_path(spark, "test-raw-rerun"))
+    raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    once = read_raw(spark, wh.raw).collect()
+    raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    twice = read_raw(spark, wh.raw).collect()
+    assert len(once) == t.catalog_rows.count()
+    assert sorted(once, key=lambda r: (r.batch_id, r.line_no)) == sorted(twice, key=lambda r: (r.batch_id, r.line_no))
+    results = spark.read.parquet(wh.quality)
+    assert results.select("batch_id").distinct().count() == t.snapshot_files.count()
+
+
+def test_file_missing_a_column_reports_absence(spark):
+    from reelhouse.operators import quality
+
+    # Made-up files: "b" has no status or title column in its header.
+    rows = spark.createDataFrame(
+        [("a", 1, "1", "x", "Released"), ("b", 1, "2", None, None)],
+        "batch_id string, line_no long, id string, title string, status string",
+    )
+    files = spark.createDataFrame(
+        [("a", ["id", "title", "status"]), ("b", ["id"])], "batch_id string, header array<string>"
+    )
+    got = {(r.batch_id, r.rule_id): r for r in quality.per_file_results(rows, files).collect()}
+    assert got[("a", 16)].success and got[("a", 4)].success
+    assert ("b", 16) not in got
+    assert not got[("b", 4)].success and not got[("b", 5)].success and got[("b", 5)].element_count is None
+    assert got[("b", 1)].success and got[("b", 2)].success
