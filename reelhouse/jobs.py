@@ -118,38 +118,47 @@ def gold_build(spark: SparkSession, folder: str, run_ts=None) -> GoldBuild:
 
 
 def dim_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language dimension: prior codes with their keys plus every new code, numbered in binary order."""
     return gold_build(spark, folder).dim_language
 
 
 def dim_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status dimension: distinct statuses as they are, keyed 1, 2, ... in binary order."""
     return gold_build(spark, folder).dim_status
 
 
 def dim_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre dimension: prior genres plus every new parsed genre name."""
     return gold_build(spark, folder).dim_genre
 
 
 def dim_production_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Production company dimension from every parsed company name."""
     return gold_build(spark, folder).dim_production_company
 
 
 def dim_production_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Production country dimension from every parsed country name."""
     return gold_build(spark, folder).dim_production_country
 
 
 def bridge_movie_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (movie, genre key) pairs of every keyed silver row."""
     return gold_build(spark, folder).bridge_movie_genre
 
 
 def bridge_movie_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (movie, language key) pairs of every keyed silver row."""
     return gold_build(spark, folder).bridge_movie_language
 
 
 def bridge_movie_production_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (movie, company key) pairs of every keyed silver row."""
     return gold_build(spark, folder).bridge_movie_production_company
 
 
 def bridge_movie_production_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (movie, country key) pairs of every keyed silver row."""
     return gold_build(spark, folder).bridge_movie_production_country
 
 
@@ -165,65 +174,78 @@ def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, GoldBuild]:
 
 
 def total_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tile: number of facts."""
     fact, _ = _star(spark, folder)
     return analytics.total_movies(fact)
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tile: exact sum of positive revenue."""
     fact, _ = _star(spark, folder)
     return analytics.total_revenue(fact)
 
 
 def average_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tile: mean positive rating, to two places."""
     fact, _ = _star(spark, folder)
     return analytics.average_rating(fact)
 
 
 def total_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tile: rows of the language dimension, used or not."""
     return analytics.total_languages(gold_build(spark, folder).dim_language)
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dashboard tiles in one row."""
     fact, g = _star(spark, folder)
     return analytics.dashboard_kpis(fact, g.dim_language)
 
 
 def top_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most profitable movies."""
     fact, _ = _star(spark, folder)
     return analytics.top_profit(fact)
 
 
 def top_profit_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten movies by profit with missing profit first."""
     fact, _ = _star(spark, folder)
     return analytics.top_profit_unfiltered(fact)
 
 
 def revenue_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive revenue per language, top fifteen."""
     fact, g = _star(spark, folder)
     return analytics.revenue_by_language(fact, g.dim_language)
 
 
 def revenue_by_language_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per language, no filter or limit, missing totals first."""
     fact, g = _star(spark, folder)
     return analytics.revenue_by_language_all(fact, g.dim_language)
 
 
 def rating_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per language with at least fifty rated movies."""
     fact, g = _star(spark, folder)
     return analytics.rating_by_language(fact, g.dim_language)
 
 
 def top_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most popular movies with rounded rating, votes, year and revenue in millions."""
     fact, _ = _star(spark, folder)
     return analytics.top_popularity(fact)
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per release status."""
     fact, g = _star(spark, folder)
     return analytics.status_distribution(fact, g.dim_status)
 
 
 def movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated movies per release year."""
     fact, _ = _star(spark, folder)
     return analytics.movies_by_year(fact)
 
@@ -244,26 +266,32 @@ def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expect_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules 2, 5 and 14: NULL counts of the required columns."""
     return _rules(spark, folder, {2, 5, 14})
 
 
 def expect_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 3: every occurrence of a repeated raw id."""
     return _rules(spark, folder, {3})
 
 
 def expect_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules 6, 9, 10 and 13: inclusive ranges of dates, ratings, vote counts and budgets."""
     return _rules(spark, folder, {6, 9, 10, 13})
 
 
 def expect_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules 7, 8, 11, 12 and 17-19: raw text parses as the declared type."""
     return _rules(spark, folder, {7, 8, 11, 12, 17, 18, 19})
 
 
 def expect_regex(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 15: language codes are two lower-case letters."""
     return _rules(spark, folder, {15})
 
 
 def expect_in_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 16: release statuses belong to the allowed set."""
     return _rules(spark, folder, {16})
 
 
@@ -298,61 +326,74 @@ def _all_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count, share and rank of every catalogue column of the newest silver day."""
     return profile.null_profile(_latest_silver(spark, folder), CATALOG_COLUMNS)
 
 
 def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
     return profile.numeric_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
 
 
 def profile_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median of each numeric column."""
     return profile.median_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
 
 
 def profile_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias-corrected sample skewness of each numeric column."""
     return profile.skew_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
 
 
 def profile_categorical_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Text columns with few distinct and short values."""
     return profile.categorical_columns(materialize(_latest_silver(spark, folder)), CATEGORY_CANDIDATES)
 
 
 def profile_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most frequent values of each categorical column."""
     silver = materialize(_latest_silver(spark, folder))
     chosen = [r[0] for r in profile.categorical_columns(silver, CATEGORY_CANDIDATES).select("column_name").collect()]
     return profile.top_values(silver, chosen)
 
 
 def profile_top_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten silver rows with the highest revenue."""
     silver = _latest_silver(spark, folder).where(F.col("revenue").isNotNull())
     order = [F.col("revenue").desc(), F.col("batch_id").asc(), F.col("line_no").asc()]
     return profile.top_rows(silver, order, ["title", "revenue"])
 
 
 def profile_top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten silver rows with the highest rating."""
     silver = _latest_silver(spark, folder).where(F.col("vote_average").isNotNull())
     order = [F.col("vote_average").desc(), F.col("batch_id").asc(), F.col("line_no").asc()]
     return profile.top_rows(silver, order, ["title", "vote_average"])
 
 
 def profile_language_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent original languages."""
     return profile.frequency_rank(_latest_silver(spark, folder), "original_language", 10)
 
 
 def profile_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact counts and approximate quartiles of each numeric column over every day."""
     return profile.approx_quantiles(_all_silver(spark, folder), NUMERIC_COLUMNS)
 
 
 def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact row count and approximate distinct values of each text column over every day."""
     return profile.approx_distinct(_all_silver(spark, folder), TEXT_COLUMNS)
 
 
 # ---- run log ----------------------------------------------------------------
 def layer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, outcomes and duration median/max per layer of the run log."""
     return runlog.layer_latency(FeedTables(spark, folder).load_runs)
 
 
 def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot files without a successful gold run, with their attempt history."""
     t = FeedTables(spark, folder)
     return runlog.pending_batches(t.snapshot_files, t.load_runs)
 
