@@ -1,11 +1,11 @@
 """Remove byte strings that already occur earlier in the corpus.
 
-The ranks of a suffix array tell equal strings apart by doubling: the rank of
-a long string is the pair of the ranks of its parts.  Here Spark sorts such
-(rank, next rank) pairs twice.  The first round looks only at anchors, places
+As in building a suffix array by doubling, Spark sorts places by the rank of a
+short string and of what follows it, and ranks again at a greater length only
+where that does not decide.  The first round looks at anchors alone, places
 that the bytes around them choose, so that equal strings have equal anchors.
-Places whose rank is unique leave; those with an undecided neighbourhood enter
-the second round with every start byte.
+Places with a unique rank leave; where neighbours differ, the second round
+ranks every start byte at full length.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Bytes that the first rank of an anchor covers.
 ANCHOR = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-PLACES = "key long, rest long, doc long, start int, stop int, known boolean"
+PLACES = "key long, rest long, doc long, start int, size int, known boolean"
 
 
 def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,27 +51,31 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return anchor[first], first, np.append(first[1:], n)
 
 
-def settled(columns: list[np.ndarray]) -> pa.RecordBatch:
-    """A batch of places (key, rest, doc, start, stop) that marks those with an equal, earlier place in the batch.
+def settled(key: np.ndarray, rest: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    """A batch of places, in order of document and start, that marks those with an equal, earlier place in the batch.
 
-    Marked places need no comparison any more, so a string that everybody
-    repeats leaves a batch once.  They get a key of their own to spread them.
+    Marked places are known to repeat and need no comparison any more, so a
+    string that everybody repeats leaves a batch once.  Neighbours among them
+    become one place, and they get a key of their own to spread them.
     """
-    key, rest, doc, start, stop = columns
     order = np.lexsort((start, doc, rest, key))
-    key, rest, doc, start, stop = (c[order] for c in columns)
-    head = np.concatenate([[True], (key[1:] != key[:-1]) | (rest[1:] != rest[:-1])])[: len(key)]
-    lead = np.flatnonzero(head)[np.cumsum(head) - 1] if len(key) else np.empty(0, int)
+    head = np.ones(len(key), bool)
+    head[1:] = (key[order][1:] != key[order][:-1]) | (rest[order][1:] != rest[order][:-1])
+    lead = np.empty(len(key), int)
+    lead[order] = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
     known = (doc != doc[lead]) | (start != start[lead])
-    spread = (doc.astype(np.uint64) * _MIX + start.astype(np.uint64)).view(np.int64) if len(key) else key
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(known, spread, key)), *map(pa.array, (rest, doc, start.astype(np.int32), stop.astype(np.int32), known))],
-        ["key", "rest", "doc", "start", "stop", "known"],
-    )
+    alone = np.ones(len(key), bool)
+    alone[1:] = ~(known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (start[:-1] + size[:-1] == start[1:]))
+    if len(key):
+        size = np.add.reduceat(size, np.flatnonzero(alone))
+    key, rest, doc, start, known = (c[alone] for c in (key, rest, doc, start, known))
+    spread = (doc.astype(np.uint64) * _MIX + start.astype(np.uint64)).view(np.int64)
+    columns = np.where(known, spread, key), np.where(known, 0, rest), doc, start.astype(np.int32), size.astype(np.int32), known
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "rest", "doc", "start", "size", "known"])
 
 
 def _joined(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return settled([np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts, strict=True) if parts else [()] * 5)])
+    return settled(*[np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts, strict=True) if parts else [()] * 5)])
 
 
 def _bytes(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
@@ -113,20 +117,18 @@ def remove_earlier_substrings(docs: DataFrame, length: int = 100, key: str = "do
                 view = memoryview(raw)
                 keys = [digest(view[a : a + ANCHOR]) for a in anchor.tolist()]
                 rest = [digest(view[a : b + length - 1], 1) for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
-                parts.append((np.array(keys, np.uint64).view(np.int64), np.array(rest, np.uint64).view(np.int64), np.full(len(keys), doc), start, stop))
+                parts.append((np.array(keys, np.uint64).view(np.int64), np.array(rest, np.uint64).view(np.int64), np.full(len(keys), doc), start, stop - start))
             yield _joined(parts)
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
-        half = length // 2
         for batch in batches:
             parts = []
             for (doc, raw), runs in zip(_bytes(batch), batch["runs"].to_pylist(), strict=True):
-                at = np.concatenate([np.arange(r["start"], r["stop"]) for r in runs])
+                at = np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in sorted(runs, key=lambda r: r["start"])])
                 view = memoryview(raw)
-                keys = [digest(view[a : a + half]) for a in at.tolist()]
-                rest = [digest(view[a + half : a + length], 1) for a in at.tolist()]
-                parts.append((np.array(keys, np.uint64).view(np.int64), np.array(rest, np.uint64).view(np.int64), np.full(len(at), doc), at, at + 1))
+                keys = np.array([digest(view[a : a + length]) for a in at.tolist()], np.uint64).view(np.int64)
+                parts.append((keys, np.zeros(len(at), np.int64), np.full(len(at), doc), at, np.ones(len(at), np.int64)))
             yield _joined(parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +138,7 @@ def remove_earlier_substrings(docs: DataFrame, length: int = 100, key: str = "do
                 steps = np.zeros(len(raw) + 1, np.int32)
                 for run in runs or []:
                     steps[run["start"]] += 1
-                    steps[run["stop"] + length - 1] -= 1
+                    steps[run["start"] + run["size"] + length - 1] -= 1
                 gone = np.cumsum(steps[:-1]) > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
                 spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
@@ -153,7 +155,7 @@ def remove_earlier_substrings(docs: DataFrame, length: int = 100, key: str = "do
             )
 
     def runs(places: DataFrame) -> DataFrame:
-        return places.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+        return places.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
     known = texts.where("doc is not null and text is not null")
     first = reranked(known.mapInArrow(anchors, PLACES)).where("repeats or open")
