@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import byte_bpe, decontaminate, secret_scan, simhash, toxicity
 from reelhouse.llm.jobs import MAX_BITS, SHINGLE_WORDS, secret_owner, vocabulary
-from reelhouse.llm.shared import fold, stored
-from reelhouse.sources.tables import read_table
+from reelhouse.llm.shared import fold, open_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
-    labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    labels = open_table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
     model = toxicity.fit_toxicity(docs, labels)
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
@@ -33,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    indexes = decontaminate.benchmark_indexes(read_table(spark, folder, "benchmark"))
+    indexes = decontaminate.benchmark_indexes(open_table(spark, folder, "benchmark"))
     return docs.where(F.size(decontaminate.leaks_in(F.col("text"), indexes)) == 0)
 
 
@@ -62,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of the cleaned corpus."""
-    docs = read_table(spark, folder, "documents")
+    docs = open_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name)
     return docs

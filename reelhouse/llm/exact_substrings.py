@@ -5,7 +5,7 @@ short string and of what follows it, and ranks again at a greater length only
 where that does not decide.  The first round looks at anchors alone, places
 that the bytes around them choose, so that equal strings have equal anchors.
 Places with a unique rank leave; where neighbours differ, the second round
-ranks every start byte at full length.
+ranks small blocks of start bytes and the third single start bytes.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 #: Bytes that the first rank of an anchor covers.
 ANCHOR = 32
+#: Start bytes that later rounds rank together.
+BLOCKS = (8, 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-PLACES = "key long, rest long, doc long, start int, size int, known boolean"
+PLACES = "key long, rest long, doc long, start int, size int, lead int, known boolean"
 
 
 def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +53,9 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return anchor[first], first, np.append(first[1:], n)
 
 
-def settled(key: np.ndarray, rest: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+def settled(
+    key: np.ndarray, rest: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray, lead: np.ndarray
+) -> pa.RecordBatch:
     """A batch of places, in order of document and start, that marks those with an equal, earlier place in the batch.
 
     Marked places are known to repeat and need no comparison any more, so a
@@ -61,26 +65,52 @@ def settled(key: np.ndarray, rest: np.ndarray, doc: np.ndarray, start: np.ndarra
     order = np.lexsort((start, doc, rest, key))
     head = np.ones(len(key), bool)
     head[1:] = (key[order][1:] != key[order][:-1]) | (rest[order][1:] != rest[order][:-1])
-    lead = np.empty(len(key), int)
-    lead[order] = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
-    known = (doc != doc[lead]) | (start != start[lead])
+    first = np.empty(len(key), int)
+    first[order] = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
+    known = (doc != doc[first]) | (start != start[first])
     alone = np.ones(len(key), bool)
     alone[1:] = ~(known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (start[:-1] + size[:-1] == start[1:]))
     if len(key):
         size = np.add.reduceat(size, np.flatnonzero(alone))
-    key, rest, doc, start, known = (c[alone] for c in (key, rest, doc, start, known))
+    key, rest, doc, start, lead, known = (c[alone] for c in (key, rest, doc, start, lead, known))
     spread = (doc.astype(np.uint64) * _MIX + start.astype(np.uint64)).view(np.int64)
-    columns = np.where(known, spread, key), np.where(known, 0, rest), doc, start.astype(np.int32), size.astype(np.int32), known
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "rest", "doc", "start", "size", "known"])
+    small = [c.astype(np.int32) for c in (start, size, lead)]
+    columns = np.where(known, spread, key), np.where(known, 0, rest), doc, *small, known
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "rest", "doc", "start", "size", "lead", "known"])
+
+
+def blocks(raw: bytes, run: dict, length: int, width: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Blocks of up to ``width`` start bytes of an anchor's run, as (key, rest, start, size, lead).
+
+    Blocks lie on a grid that starts at the anchor, so equal strings fall in
+    equal blocks.  The key hashes the bytes that all strings of a whole block
+    have in common; where keys differ, no string is equal.  The rest hashes
+    all bytes of the strings that are there.
+    """
+    digest, anchor = xxhash.xxh64_intdigest, run["start"] + run["lead"]
+    start, stop = run["start"], run["start"] + run["size"]
+    while start < stop:
+        last = anchor - (anchor - start) // width * width
+        end = min(stop, last + 1)
+        key = digest(raw[last : last - width + 1 + length])
+        yield key, digest(raw[start : end - 1 + length], anchor - start) if width > 1 else 0, start, end - start, anchor - start
+        start = end
 
 
 def _joined(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return settled(*[np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts, strict=True) if parts else [()] * 5)])
+    return settled(*[np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts, strict=True) if parts else [()] * 6)])
 
 
 def _bytes(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     for doc, text in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
-        yield doc, (text.as_py() or "").encode()
+        yield doc, text.as_py().encode()
+
+
+def _runs(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, bytes, list[dict]]]:
+    """Each document with its runs in order; runs beyond its end belong to another text with the same id."""
+    for (doc, raw), runs in zip(_bytes(batch), batch["runs"].to_pylist(), strict=True):
+        inside = [r for r in runs or [] if r["start"] + r["size"] + length - 1 <= len(raw)]
+        yield doc, raw, sorted(inside, key=lambda r: r["start"])
 
 
 def reranked(places: DataFrame) -> DataFrame:
@@ -104,7 +134,7 @@ def remove_earlier_substrings(docs: DataFrame, length: int = 100, key: str = "do
     Repeated rows of one id count as one document and are cut alike; rows
     without an id are never cut.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
@@ -117,26 +147,30 @@ def remove_earlier_substrings(docs: DataFrame, length: int = 100, key: str = "do
                 view = memoryview(raw)
                 keys = [digest(view[a : a + ANCHOR]) for a in anchor.tolist()]
                 rest = [digest(view[a : b + length - 1], 1) for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
-                parts.append((np.array(keys, np.uint64).view(np.int64), np.array(rest, np.uint64).view(np.int64), np.full(len(keys), doc), start, stop - start))
+                parts.append((np.array(keys, np.uint64).view(np.int64), np.array(rest, np.uint64).view(np.int64), np.full(len(keys), doc), start, stop - start, anchor - start))
             yield _joined(parts)
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
-        for batch in batches:
-            parts = []
-            for (doc, raw), runs in zip(_bytes(batch), batch["runs"].to_pylist(), strict=True):
-                at = np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in sorted(runs, key=lambda r: r["start"])])
-                view = memoryview(raw)
-                keys = np.array([digest(view[a : a + length]) for a in at.tolist()], np.uint64).view(np.int64)
-                parts.append((keys, np.zeros(len(at), np.int64), np.full(len(at), doc), at, np.ones(len(at), np.int64)))
-            yield _joined(parts)
+    def split(width: int):
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = []
+                for doc, raw, runs in _runs(batch, length):
+                    found = [b for run in runs for b in blocks(raw, run, length, width)]
+                    if not found:
+                        continue
+                    key, rest, start, size, lead = zip(*found, strict=True)
+                    ranks = [np.array(c, np.uint64).view(np.int64) for c in (key, rest)]
+                    parts.append((*ranks, np.full(len(key), doc), *map(np.array, (start, size, lead))))
+                yield _joined(parts)
+
+        return places
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept, sizes = [], [], []
-            for (_, raw), runs in zip(_bytes(batch), batch["runs"].to_pylist(), strict=True):
+            for _, raw, runs in _runs(batch, length):
                 steps = np.zeros(len(raw) + 1, np.int32)
-                for run in runs or []:
+                for run in runs:
                     steps[run["start"]] += 1
                     steps[run["start"] + run["size"] + length - 1] -= 1
                 gone = np.cumsum(steps[:-1]) > 0
@@ -155,12 +189,18 @@ def remove_earlier_substrings(docs: DataFrame, length: int = 100, key: str = "do
             )
 
     def runs(places: DataFrame) -> DataFrame:
-        return places.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
-
-    known = texts.where("doc is not null and text is not null")
-    first = reranked(known.mapInArrow(anchors, PLACES)).where("repeats or open")
-    second = texts.join(runs(first.where("open")), "doc").select("doc", "text", "runs").mapInArrow(starts, PLACES)
-    repeats = first.where("repeats").unionByName(reranked(second).where("repeats"))
-    return texts.join(runs(repeats), "doc", "left").select("doc", "text", "runs").mapInArrow(
+        return places.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "lead")).alias("runs"))
+
+    # Every join below reads the same shuffled texts.
+    known = texts.where("doc is not null")
+    places = reranked(known.mapInArrow(anchors, PLACES))
+    repeats = places.where("repeats")
+    for width in BLOCKS:
+        undecided = known.join(runs(places.where("open")), "doc").select("doc", "text", "runs")
+        places = reranked(undecided.mapInArrow(split(width), PLACES))
+        repeats = repeats.unionByName(places.where("repeats"))
+    marked = known.join(runs(repeats), "doc", "left").select("doc", "text", "runs")
+    without_id = texts.where("doc is null").withColumn("runs", F.lit(None).cast(marked.schema["runs"].dataType))
+    return marked.unionByName(without_id).mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import byte_bpe, decontaminate, exact_substrings, fuzzy_passages, language_id, nearest, secret_scan, simhash, toxicity, url_filter
-from reelhouse.llm.shared import fold
-from reelhouse.sources.tables import read_table
+from reelhouse.llm.shared import fold, open_table
 
 #: Hosts and paths with a fixed verdict, as (verdict, host, path).
 URL_LIST = (
@@ -33,12 +32,12 @@ def vocabulary(folder: str | None = None) -> list[bytes]:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
-    return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_LIST)
+    return url_filter.filter_urls(open_table(spark, folder, "pages"), URL_LIST)
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Credential-shaped strings of every document, with how many of them look live."""
-    docs = read_table(spark, folder, "documents")
+    docs = open_table(spark, folder, "documents")
     found = secret_scan.scan_secrets(docs, "text", F.col("source"), secret_owner(F.col("source")), ["doc_id"])
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
     return found.select(
@@ -59,8 +58,8 @@ def secret_owner(source):
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out fifth."""
-    docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels")
+    docs = open_table(spark, folder, "documents")
+    labels = open_table(spark, folder, "labels")
     model = toxicity.fit_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
     scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -68,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes they decode to."""
-    docs, entries = read_table(spark, folder, "documents"), vocabulary()
+    docs, entries = open_table(spark, folder, "documents"), vocabulary()
     encoded = docs.select("doc_id", byte_bpe.bpe_encode(F.col("text"), entries).alias("ids"))
     return encoded.withColumn("decoded", byte_bpe.bpe_decode(F.col("ids"), entries)).select(
         "doc_id",
@@ -80,7 +79,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by prototypes that never saw the held-out quarter."""
-    docs = read_table(spark, folder, "documents")
+    docs = open_table(spark, folder, "documents")
     model = language_id.fit_languages(docs.where(fold("doc_id", 4) != 2))
     found = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), language_id.predict_language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
@@ -88,26 +87,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
-    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return nearest.nearest_neighbours(open_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Places where a document repeats a benchmark item, small edits included."""
-    docs = read_table(spark, folder, "documents")
-    indexes = decontaminate.benchmark_indexes(read_table(spark, folder, "benchmark"))
+    docs = open_table(spark, folder, "documents")
+    indexes = decontaminate.benchmark_indexes(open_table(spark, folder, "benchmark"))
     found = docs.select("doc_id", F.explode(decontaminate.leaks_in(F.col("text"), indexes)).alias("leak"))
     return found.select("doc_id", F.col("leak.item").alias("item_id"), "leak.start", "leak.end", "leak.edits")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    found = simhash.near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
+    found = simhash.near_duplicates(open_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without 100-byte strings that occur earlier."""
-    found = exact_substrings.remove_earlier_substrings(read_table(spark, folder, "documents"))
+    found = exact_substrings.remove_earlier_substrings(open_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select(
         "doc_id",
@@ -120,4 +119,4 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share, small edits included."""
-    return fuzzy_passages.shared_passages(read_table(spark, folder, "documents"))
+    return fuzzy_passages.shared_passages(open_table(spark, folder, "documents"))

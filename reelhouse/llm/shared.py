@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import reelhouse
 from reelhouse.session import scratch_path
+from reelhouse.sources.tables import read_table
+
+
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a folder, for work in Python tasks.
+
+    Tasks look for this package where the driver found it, unless the session
+    already names a place.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(reelhouse.__file__).parent.parent))
+    return read_table(spark, folder, name)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
