@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens whose ids a task remembers; older ones are computed again.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -38,12 +38,13 @@ class PerfectHash:
     """Minimal perfect hash from each of ``entries`` to its place in the list.
 
     Entries fall into buckets by a first hash.  Starting with the largest, each
-    bucket takes the first seed that sends its entries to free slots.
+    bucket takes the first seed that sends its entries to free slots; buckets
+    of one entry come last and name one of the slots left as a negative seed.
     """
 
     def __init__(self, entries: list[bytes]):
         n = self.size = len(entries)
-        self.buckets = n // 4 + 1
+        self.buckets = n // 2 + 1
         members: list[list[int]] = [[] for _ in range(self.buckets)]
         for i, entry in enumerate(entries):
             members[xxhash.xxh64_intdigest(entry) % self.buckets].append(i)
@@ -51,7 +52,7 @@ class PerfectHash:
         self.slots = [-1] * n
         for bucket in sorted(range(self.buckets), key=lambda b: -len(members[b])):
             seed = 1
-            while members[bucket]:
+            while len(members[bucket]) > 1:
                 places = {xxhash.xxh64_intdigest(entries[i], seed) % n: i for i in members[bucket]}
                 if len(places) == len(members[bucket]) and all(self.slots[p] < 0 for p in places):
                     for place, i in places.items():
@@ -59,26 +60,31 @@ class PerfectHash:
                     break
                 seed += 1
             self.seeds[bucket] = seed
+        free = (place for place, i in enumerate(self.slots) if i < 0)
+        for bucket, alone in enumerate(members):
+            if len(alone) == 1:
+                place = next(free)
+                self.slots[place], self.seeds[bucket] = alone[0], -1 - place
         self.entries = entries
 
     def get(self, entry: bytes) -> int:
         """The entry's place, or -1 if it is not one of the entries."""
         seed = self.seeds[xxhash.xxh64_intdigest(entry) % self.buckets]
-        place = self.slots[xxhash.xxh64_intdigest(entry, seed) % self.size]
+        place = self.slots[-1 - seed if seed < 0 else xxhash.xxh64_intdigest(entry, seed) % self.size]
         return place if self.entries[place] == entry else -1
 
 
 class Codec:
-    """Encoder and decoder for one vocabulary."""
+    """Encoder for one vocabulary."""
 
     def __init__(self, entries: list[bytes]):
         self.entries = entries
         self.whole = PerfectHash(entries)
         self.single = [self.whole.get(bytes([b])) for b in range(256)]
         ranks = {entry: i for i, entry in enumerate(entries)}
-        #: Rank of the entry that two neighbouring entries form.
+        #: Rank of the entry that two neighbouring entries form, by both ranks in one integer.
         self.merged = {
-            (ranks[e[:cut]], ranks[e[cut:]]): i
+            ranks[e[:cut]] << 32 | ranks[e[cut:]]: i
             for i, e in enumerate(entries)
             for cut in range(1, len(e))
             if e[:cut] in ranks and e[cut:] in ranks
@@ -88,24 +94,28 @@ class Codec:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece by merging neighbours, lowest rank first and leftmost among equals."""
+        rank_of, push, pop = self.merged.get, heapq.heappush, heapq.heappop
         ids = [self.single[b] for b in piece]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r, i, ids[i], ids[i + 1]) for i in range(n - 1) if (r := self.merged.get((ids[i], ids[i + 1]))) is not None]
+        # Heap entries hold the rank above the place, so ties go to the leftmost pair.
+        heap = [r << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:], strict=False)) if (r := rank_of(a << 32 | b)) is not None]
         heapq.heapify(heap)
         while heap:
-            rank, i, left, right = heapq.heappop(heap)
+            top = pop(heap)
+            rank, i = top >> 32, top & 0xFFFFFFFF
             j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
+            if ids[i] < 0 or j >= n or rank_of(ids[i] << 32 | ids[j]) != rank:
                 continue  # one of the two has merged since
             ids[i], ids[j] = rank, -1
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                if (r := self.merged.get((rank, ids[k]))) is not None:
-                    heapq.heappush(heap, (r, i, rank, ids[k]))
-            if (h := before[i]) >= 0 and (r := self.merged.get((ids[h], rank))) is not None:
-                heapq.heappush(heap, (r, h, ids[h], rank))
+                if (r := rank_of(rank << 32 | ids[k])) is not None:
+                    push(heap, r << 32 | i)
+            h = before[i]
+            if h >= 0 and (r := rank_of(ids[h] << 32 | rank)) is not None:
+                push(heap, r << 32 | h)
         return [i for i in ids if i >= 0]
 
     def resolve(self, piece: str) -> bytes:
@@ -124,9 +134,10 @@ class Codec:
         seen, resolve = self.seen, self.resolve
         return b"".join([seen.get(p) or resolve(p) for p in self.pattern.findall(text)])
 
-    def decode(self, ids: bytes) -> bytes:
-        """Bytes that the ids stand for."""
-        return b"".join(map(self.entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decode_ids(ids: bytes, entries: list[bytes]) -> bytes:
+    """Bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -148,11 +159,9 @@ def bpe_encode(text: Column, entries: list[bytes]) -> Column:
 
 def bpe_decode(ids: Column, entries: list[bytes]) -> Column:
     """The bytes that binary token ids stand for; NULL counts as no ids."""
-    vocabulary = tuple(entries)
 
     @F.arrow_udf("binary")
     def decode(encoded: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        return pa.array([codec.decode(i.as_py() or b"") for i in encoded], pa.binary())
+        return pa.array([decode_ids(i.as_py() or b"", entries) for i in encoded], pa.binary())
 
     return decode(ids)

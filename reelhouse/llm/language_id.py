@@ -101,7 +101,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     sums = known.mapInArrow(bundles, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value"))
     table = sums.toPandas().pivot(index="lang", columns="place", values="value").sort_index()
-    prototypes = table.to_numpy(np.float64).reshape(len(table), -1)
+    if table.empty:
+        return LanguageModel([], np.zeros((0, WIDTH), np.float32), np.zeros(WIDTH, np.float32))
+    prototypes = table.to_numpy(np.float64)
     prototypes /= np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-12)
     shared = prototypes.mean(0) if len(table) > 1 else np.zeros(WIDTH)
     apart = prototypes - shared
