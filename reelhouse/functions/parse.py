@@ -20,7 +20,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Four-digit year, two-digit month and day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-_BIGINT_MAX = 9223372036854775807
 
 
 def is_number_text(c: Column) -> Column:
@@ -55,19 +54,19 @@ def parse_bigint(c: Column, stripped: bool = False) -> Column:
     """Number text to bigint; NULL when it has a non-zero fraction or is out of range.
 
     ``'12.0'`` and ``'1e3'`` are whole numbers and parse; ``'12.5'`` does not.
-    Plain digit runs take a direct cast; only other number forms go through
-    the decimal and double checks.
+    Digits with or without a point are judged as text, at any length; only
+    other number forms go through the decimal and double checks.
     """
     s = c if stripped else strip(c)
     exact = s.try_cast(DecimalType(38, 18))
     approx = s.try_cast("double")
-    whole = (
-        (exact == F.floor(exact))
-        & (approx == F.floor(approx))
-        & (F.abs(exact) <= F.lit(_BIGINT_MAX))
-    )
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).when(
-        s.rlike(NUMBER_PATTERN) & whole, exact.try_cast("bigint")
+    whole = (exact == F.floor(exact)) & (approx == F.floor(approx))
+    plain = r"^([+-]?[0-9]+)\.([0-9]*)$"
+    no_fraction = ~F.regexp_extract(s, plain, 2).rlike("[1-9]")
+    return (
+        F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+        .when(s.rlike(plain), F.when(no_fraction, F.regexp_extract(s, plain, 1).try_cast("bigint")))
+        .when(s.rlike(NUMBER_PATTERN) & whole, exact.try_cast("bigint"))
     )
 
 

@@ -10,6 +10,8 @@ shared root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ from reelhouse.operators import audit, clean, dimensional, multivalue, profile,
 from reelhouse.plans import analytics, pipeline, raw
 from reelhouse.plans.gold import GOLD_SOURCE_COLUMNS, GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
-from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
+from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, STAGING_COLUMNS, TEXT_COLUMNS
 from reelhouse.session import materialize, scratch_path
 from reelhouse.sources import raw_store, silver_store
 from reelhouse.sources.tables import FeedTables
 
+# Catalogue columns that a staged movie row is made of.
+MOVIE_SOURCE = [c for c in CATALOG_COLUMNS if c in STAGING_COLUMNS]
+
 # Silver text columns that may be categorical.
 CATEGORY_CANDIDATES = [c for c in TEXT_COLUMNS if c not in NON_CATEGORICAL]
 
@@ -79,29 +84,29 @@ def explode_multivalue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- silver and staging -------------------------------------------------
-def _latest_silver(spark: SparkSession, folder: str) -> DataFrame:
+def _latest_silver(spark: SparkSession, folder: str, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     t = FeedTables(spark, folder)
-    return latest_silver(t.catalog_rows, t.snapshot_files)
+    return latest_silver(t.catalog_rows, t.snapshot_files, columns)
 
 
 def project_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Latest day's silver rows in the staging movie layout."""
-    return clean.project_staging(_latest_silver(spark, folder))
+    return clean.project_staging(_latest_silver(spark, folder, MOVIE_SOURCE))
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows with the loader's defaults filled in."""
-    return clean.fill_defaults(clean.project_staging(_latest_silver(spark, folder)))
+    return clean.fill_defaults(clean.project_staging(_latest_silver(spark, folder, MOVIE_SOURCE)))
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows that have a movie key."""
-    return clean.drop_null_keys(clean.project_staging(_latest_silver(spark, folder)))
+    return clean.drop_null_keys(clean.project_staging(_latest_silver(spark, folder, MOVIE_SOURCE)))
 
 
 def dim_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Latest day's movies prepared for the upsert: one per id, defaults filled."""
-    return dim_movies_rows(_latest_silver(spark, folder))
+    return dim_movies_rows(_latest_silver(spark, folder, MOVIE_SOURCE))
 
 
 # ---- gold model over every capture day ------------------------------------
@@ -232,6 +237,12 @@ def rating_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rating_by_language(fact, g.dim_language)
 
 
+def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Total positive revenue and mean rating per genre."""
+    fact, g = _star(spark, folder)
+    return analytics.revenue_by_genre(fact, g.bridge_movie_genre, g.dim_genre)
+
+
 def top_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most popular movies with rounded rating, votes, year and revenue in millions."""
     fact, _ = _star(spark, folder)
@@ -320,9 +331,9 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- profile of the silver snapshot ---------------------------------------
-def _all_silver(spark: SparkSession, folder: str) -> DataFrame:
+def _all_silver(spark: SparkSession, folder: str, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     t = FeedTables(spark, folder)
-    return silver_rows(t.catalog_rows, t.snapshot_files)
+    return silver_rows(t.catalog_rows, t.snapshot_files, columns=columns)
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,53 +343,53 @@ def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
-    return profile.numeric_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
+    return profile.numeric_profile(_latest_silver(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def profile_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median of each numeric column."""
-    return profile.median_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
+    return profile.median_profile(_latest_silver(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def profile_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Bias-corrected sample skewness of each numeric column."""
-    return profile.skew_profile(_latest_silver(spark, folder), NUMERIC_COLUMNS)
+    return profile.skew_profile(_latest_silver(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def profile_categorical_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Text columns with few distinct and short values."""
-    return profile.categorical_columns(materialize(_latest_silver(spark, folder)), CATEGORY_CANDIDATES)
+    return profile.categorical_columns(materialize(_latest_silver(spark, folder, CATEGORY_CANDIDATES)), CATEGORY_CANDIDATES)
 
 
 def profile_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Five most frequent values of each categorical column."""
-    silver = materialize(_latest_silver(spark, folder))
+    silver = materialize(_latest_silver(spark, folder, CATEGORY_CANDIDATES))
     chosen = [r[0] for r in profile.categorical_columns(silver, CATEGORY_CANDIDATES).select("column_name").collect()]
     return profile.top_values(silver, chosen)
 
 
 def profile_top_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten silver rows with the highest revenue."""
-    silver = _latest_silver(spark, folder).where(F.col("revenue").isNotNull())
+    silver = _latest_silver(spark, folder, ["title", "revenue"]).where(F.col("revenue").isNotNull())
     order = [F.col("revenue").desc(), F.col("batch_id").asc(), F.col("line_no").asc()]
     return profile.top_rows(silver, order, ["title", "revenue"])
 
 
 def profile_top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """The ten silver rows with the highest rating."""
-    silver = _latest_silver(spark, folder).where(F.col("vote_average").isNotNull())
+    silver = _latest_silver(spark, folder, ["title", "vote_average"]).where(F.col("vote_average").isNotNull())
     order = [F.col("vote_average").desc(), F.col("batch_id").asc(), F.col("line_no").asc()]
     return profile.top_rows(silver, order, ["title", "vote_average"])
 
 
 def profile_language_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent original languages."""
-    return profile.frequency_rank(_latest_silver(spark, folder), "original_language", 10)
+    return profile.frequency_rank(_latest_silver(spark, folder, ["original_language"]), "original_language", 10)
 
 
 def profile_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Exact counts and approximate quartiles of each numeric column over every day."""
-    return profile.approx_quantiles(_all_silver(spark, folder), NUMERIC_COLUMNS)
+    return profile.approx_quantiles(_all_silver(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -524,6 +535,6 @@ def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     onto the prior warehouse - a review step before running the gold load.
     """
     t = FeedTables(spark, folder)
-    batch = dim_movies_rows(_latest_silver(spark, folder))
+    batch = dim_movies_rows(_latest_silver(spark, folder, MOVIE_SOURCE))
     changes = dimensional.upsert_changes(t.warehouse_movies, batch)
     return changes.groupBy("change").agg(F.count(F.lit(1)).alias("movies")).orderBy("change")

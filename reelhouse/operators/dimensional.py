@@ -11,12 +11,9 @@ the driver side of the plan, so the dimension can be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import fits, lookup_side
 from reelhouse.schema import MOVIE_ATTRIBUTES, MOVIE_COLUMNS
 from reelhouse.session import ensure_checkpoint_dir
 
@@ -53,24 +50,16 @@ def max_key(prior: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-# New members numbered by one ordered window when there are at most this many.
-SMALL_NEW_MEMBERS = 100_000
-
-
 def extend_dimension(
     prior: DataFrame | None,
     candidates: DataFrame,
     name: str,
     key: str,
-    small_new: int = SMALL_NEW_MEMBERS,
 ) -> DataFrame:
     """Prior members with their keys plus every new non-NULL candidate name.
 
     Names compare exactly (case, spaces and Unicode form count).  ``prior``
-    may be None for a dimension built from scratch.  When the new members
-    are few (checked), they are numbered by a window over that bounded set
-    and the result stays lazy; otherwise the cluster-wide numbering of
-    ``assign_keys`` is used.
+    may be None for a dimension built from scratch.
     """
     spark = candidates.sparkSession
     if prior is None:
@@ -78,14 +67,7 @@ def extend_dimension(
     prior = prior.select(F.col(key).cast("bigint").alias(key), F.col(name).cast("string").alias(name))
     names = candidates.select(F.col(name)).where(F.col(name).isNotNull()).distinct()
     new = names.join(prior.select(name), name, "left_anti")
-    if fits(new, small_new):
-        # The current maximum key as a scalar subquery.
-        top = prior.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-        # At most small_new rows: a single ordered window over a bounded set.
-        ranked = new.withColumn("_rn", F.row_number().over(Window.orderBy(name)))
-        keyed = ranked.select((top + F.col("_rn")).cast("bigint").alias(key), name)
-    else:
-        keyed = assign_keys(new, name, key, max_key(prior, key) + 1)
+    keyed = assign_keys(new, name, key, max_key(prior, key) + 1)
     return prior.unionByName(keyed)
 
 
@@ -103,16 +85,10 @@ def bridge_pairs(
     frequent member costs one row per movie, not one per source row.
     """
     pairs = links.select(movie, name).where(F.col(movie).isNotNull() & F.col(name).isNotNull()).distinct()
-    lookup = lookup_side(dim.select(F.col(name), F.col(dim_key).alias(bridge_key)))
+    lookup = dim.select(F.col(name), F.col(dim_key).alias(bridge_key))
     return pairs.join(lookup, name, "inner").select(movie, bridge_key).distinct()
 
 
-def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows plus the distinct new rows whose keys are not yet present."""
-    fresh = new.select(*target.columns).distinct().join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh)
-
-
 def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import is_integer_text, parse_date, parse_double
-from reelhouse.operators.joins import lookup_side
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +71,8 @@ class Rule:
                 return c.isNotNull() & ~is_integer_text(c)
             return F.lit(False)
         if self.kind == "regex":
-            # (?d): '$' must not also match before a trailing '\r'.
-            return c.isNotNull() & ~c.rlike("(?d)" + self.pattern)
+            # Java's '$' also matches before a trailing line break; '\z' does not.
+            return c.isNotNull() & ~c.rlike(self.pattern.removesuffix("$") + r"\z" * self.pattern.endswith("$"))
         if self.kind == "in_set":
             return c.isNotNull() & ~c.isin(list(self.values))
         return None
@@ -269,7 +268,7 @@ def unexpected_rows(
         )
         # A frequent id is split across tasks by adaptive skew handling when
         # the repeated set is too large to broadcast.
-        hits = df.select(*keys, r.column).join(lookup_side(repeated.select(r.column)), r.column, "inner")
+        hits = df.select(*keys, r.column).join(repeated.select(r.column), r.column, "inner")
         out = out.unionByName(
             hits.select(
                 *keys,
@@ -292,7 +291,7 @@ def per_file_results(
     Headers are joined to the per-file counts (one row per file), not to
     the rows.
     """
-    headers = lookup_side(files.select("batch_id", F.col("header").alias("_header")))
+    headers = files.select("batch_id", F.col("header").alias("_header"))
     return evaluate(
         rows,
         suite,

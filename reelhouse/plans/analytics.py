@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import round_half_up
-from reelhouse.operators.joins import lookup_side
 from reelhouse.schema import MONEY_TOTAL
 
 # Languages need this many rated movies before their mean rating is shown.
@@ -24,7 +23,7 @@ TOP_POPULAR = 10
 
 
 def _with_language(fact: DataFrame, dim_language: DataFrame) -> DataFrame:
-    lang = lookup_side(dim_language.select(F.col("id").alias("dim_language_id"), "language_code"))
+    lang = dim_language.select(F.col("id").alias("dim_language_id"), "language_code")
     return fact.join(lang, "dim_language_id", "inner")
 
 
@@ -35,8 +34,8 @@ def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 
 def _mean_rating(c: Column) -> Column:
-    """Mean rounded half away from zero on its decimal value to 2 places."""
-    return round_half_up(F.avg(c.cast("decimal(20,10)")), 2)
+    """Mean rounded half away from zero on its decimal value to 2 places; values of 1e18 or more are left out."""
+    return round_half_up(F.avg(c.try_cast("decimal(28,10)")), 2)
 
 
 def total_movies(fact: DataFrame) -> DataFrame:
@@ -96,6 +95,15 @@ def rating_by_language(fact: DataFrame, dim_language: DataFrame, min_rated: int
     return stats.where(F.col("_n") >= min_rated).orderBy(F.col("avg_rating").desc(), "language_code").drop("_n")
 
 
+def revenue_by_genre(fact: DataFrame, bridge: DataFrame, dim_genre: DataFrame) -> DataFrame:
+    """Total positive revenue and mean rating per genre; a movie counts in full under each of its genres."""
+    linked = bridge.join(fact.select("movie_id", "revenue", "vote_average"), "movie_id").join(dim_genre, "genre_id")
+    return linked.groupBy("genre_name").agg(
+        F.sum(F.when(F.col("revenue") > 0, F.col("revenue"))).cast(MONEY_TOTAL).alias("total_revenue"),
+        _mean_rating(F.when(F.col("vote_average") > 0, F.col("vote_average"))).alias("avg_rating"),
+    )
+
+
 def top_popularity(fact: DataFrame, n: int = TOP_POPULAR) -> DataFrame:
     known = fact.where(F.col("popularity").isNotNull())
     top = _ranked(known, [F.col("popularity").desc(), F.col("movie_id").asc()], n)
@@ -111,7 +119,7 @@ def top_popularity(fact: DataFrame, n: int = TOP_POPULAR) -> DataFrame:
 
 
 def status_distribution(fact: DataFrame, dim_status: DataFrame) -> DataFrame:
-    status = lookup_side(dim_status.select(F.col("id").alias("dim_status_id"), "status"))
+    status = dim_status.select(F.col("id").alias("dim_status_id"), "status")
     counts = fact.join(status, "dim_status_id", "inner").groupBy("status").agg(F.count(F.lit(1)).alias("total"))
     return counts.orderBy(F.col("total").desc(), "status")
 

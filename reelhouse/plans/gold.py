@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defaults, profit_expr
 from reelhouse.operators.dimensional import bridge_pairs, extend_dimension
-from reelhouse.operators.joins import lookup_side
 from reelhouse.operators.multivalue import explode_multivalue, normalize_multivalue
 from reelhouse.schema import LIST_COLUMNS, MOVIE_COLUMNS, ROW_KEY
 from reelhouse.session import materialize
@@ -195,8 +194,8 @@ class GoldBuild:
     @property
     def fact_movies(self) -> DataFrame:
         cur = current_movie_rows(self.silver)
-        lang = lookup_side(self.dim_language.select(F.col("id").alias("dim_language_id"), "language_code"))
-        status = lookup_side(self.dim_status.select(F.col("id").alias("dim_status_id"), F.col("status").alias("_st")))
+        lang = self.dim_language.select(F.col("id").alias("dim_language_id"), "language_code")
+        status = self.dim_status.select(F.col("id").alias("dim_status_id"), F.col("status").alias("_st"))
         j = (
             cur.join(lang, cur["original_language"] == lang["language_code"], "left")
             .join(status, cur["status"] == status["_st"], "left")

@@ -20,14 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.clean import coerce_catalog, dedup_keep_first, normalize_nulls
-from reelhouse.operators.joins import lookup_side
 from reelhouse.schema import CATALOG_COLUMNS, ROW_KEY, silver_type
 
 _MICROS_PER_DAY = 86_400_000_000
 
-# Batches of one day listed inline in a scan filter; beyond this a join is used.
-_MAX_INLINE_BATCHES = 10_000
-
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -47,11 +43,9 @@ def capture_days(files: DataFrame) -> DataFrame:
 def with_ingest_date(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each row's capture day from its file's capture time.
 
-    The file list is one row per snapshot file; it is broadcast only after its
-    size is checked.  A row whose file is not listed falls back to the date in
-    its batch id.
+    A row whose file is not listed falls back to the date in its batch id.
     """
-    days = lookup_side(capture_days(files).withColumnRenamed("ingest_date", "_day"))
+    days = capture_days(files).withColumnRenamed("ingest_date", "_day")
     joined = rows.join(days, "batch_id", "left")
     return joined.withColumn("ingest_date", F.coalesce(F.col("_day"), batch_id_date(F.col("batch_id")))).drop("_day")
 
@@ -75,18 +69,12 @@ def day_batches(files: DataFrame, day: dt.date, upto_batch: str | None = None) -
 def restrict_to_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """Rows of the listed batches (with their ``ingest_date``).
 
-    A day holds a handful of files, so their ids become an ``IN`` filter that
-    the Parquet scan applies; a longer list is joined instead.
+    Batch ids sort in capture order, so the first and last one bound what the
+    Parquet scan reads; the join then picks the listed batches exactly.
     """
-    listed = batches.select("batch_id", "ingest_date").limit(_MAX_INLINE_BATCHES + 1).collect()
-    if len(listed) <= _MAX_INLINE_BATCHES:
-        days = {r[0]: r[1] for r in listed}
-        picked = rows.where(F.col("batch_id").isin(list(days)))
-        day_of = F.create_map(*[x for b, d in days.items() for x in (F.lit(b), F.lit(d))]) if days else None
-        if day_of is None:
-            return picked.withColumn("ingest_date", F.lit(None).cast("date"))
-        return picked.withColumn("ingest_date", day_of[F.col("batch_id")])
-    return rows.join(batches.select("batch_id", "ingest_date"), "batch_id", "inner")
+    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    near = rows.where(F.col("batch_id").between(F.lit(first), F.lit(last)))
+    return near.join(batches.select("batch_id", "ingest_date"), "batch_id")
 
 
 def clean_and_type(rows: DataFrame, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
@@ -131,6 +119,6 @@ def silver_rows(
     return clean_and_type(firsts, columns)
 
 
-def latest_silver(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Silver rows of the greatest capture day."""
-    return silver_rows(rows, files, day=latest_capture_day(files))
+def latest_silver(rows: DataFrame, files: DataFrame, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
+    """Silver rows of the greatest capture day, limited to ``columns``."""
+    return silver_rows(rows, files, day=latest_capture_day(files), columns=columns)

@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 def export_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace ``table``'s content with ``df``.
 
-    Text columns are declared as unbounded text so long titles are never
-    truncated; ``truncate`` keeps the table definition and its grants.
+    Text columns get the database's default text type, which is unbounded in
+    most databases; ``truncate`` keeps the table definition and its grants.
     """
-    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    (
-        df.write.mode("overwrite")
-        .option("truncate", "true")
-        .option("createTableColumnTypes", ", ".join(f"{c} VARCHAR(32000)" for c in text_cols))
-        .jdbc(url, table, properties=properties or {})
-    )
+    df.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=properties or {})
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:

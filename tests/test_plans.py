@@ -25,7 +25,7 @@ def test_no_python_in_plans(spark, small, name):
 def test_newest_day_filter_reaches_scan(spark, small):
     df = jobs.project_staging(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PushedFilters: \[[^\]]*(EqualTo|In)\(batch_id", plan), plan
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(batch_id", plan), plan
 
 
 def test_latest_partition_is_pruned(spark, small):
