@@ -10,6 +10,7 @@ shared root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,11 @@ from reelhouse.plans.silver import latest_silver, silver_rows
 from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, STAGING_COLUMNS, TEXT_COLUMNS
 from reelhouse.session import materialize, scratch_path
 from reelhouse.sources import raw_store, silver_store
+from reelhouse.sources.gold_store import GoldStore
 from reelhouse.sources.tables import FeedTables
 
+log = logging.getLogger(__name__)
+
 # Catalogue columns that a staged movie row is made of.
 MOVIE_SOURCE = [c for c in CATALOG_COLUMNS if c in STAGING_COLUMNS]
 
@@ -168,8 +172,14 @@ def bridge_movie_production_country(spark: SparkSession, folder: str) -> DataFra
 
 
 def fact_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Star-model facts: one row per catalogue movie with language and status keys."""
-    return gold_build(spark, folder).fact_movies
+    """Star-model facts: one row per catalogue movie with language and status keys.
+
+    The star model is published as a whole, with its dimensions, and read back.
+    """
+    g = gold_build(spark, folder)
+    store = GoldStore(spark, scratch_path(spark, "star"))
+    store.publish({"dim_language": g.dim_language, "dim_status": g.dim_status, "fact_movies": g.fact_movies})
+    return store.read("fact_movies")
 
 
 # ---- dashboard and report queries ---------------------------------------
@@ -272,8 +282,11 @@ def _rules(spark: SparkSession, folder: str, ids: set[int]) -> DataFrame:
 
 
 def validation_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """All 19 default rules on the whole raw table, one row per rule."""
-    return quality.evaluate(_suite_frame(spark, folder))
+    """All 19 default rules on the whole raw table, one row per rule; the overall result is logged."""
+    results = materialize(quality.evaluate(_suite_frame(spark, folder)))
+    passed = quality.overall_success(results).first()["success"]
+    log.info("validation suite %s", "passed" if passed else "failed")
+    return results
 
 
 def expect_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,9 +336,7 @@ def unexpected_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file pass/fail of the suite; failed files are warned about, never dropped."""
     t = FeedTables(spark, folder)
-    _, report = quality.quality_gate(clean.normalize_nulls(t.catalog_rows), t.snapshot_files)
-    # One row per file: written once, then warned about and returned.
-    report = materialize(report)
+    _, report = quality.quality_gate(t.catalog_rows, t.snapshot_files)
     quality.warn_failures(report)
     return report
 
@@ -502,7 +513,7 @@ def resume_gold_load(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     wh = _warehouse(spark)
     pending = [r[0] for r in runlog.pending_batches(t.snapshot_files, t.load_runs).select("batch_id").collect()]
-    raw.raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    pipeline.ingest_days(wh, t.catalog_rows, t.snapshot_files, pending)
     return pipeline.replay(wh, t.snapshot_files, pending, _prior(t), default_run_ts(t.snapshot_files))
 
 

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import is_integer_text, parse_date, parse_double
+from reelhouse.operators.clean import normalize_nulls
+from reelhouse.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -153,13 +155,15 @@ def evaluate(
     groups: Sequence[str] = (),
     present: Callable[[str], Column] | None = None,
     group_info: DataFrame | None = None,
+    every_group: bool = False,
 ) -> DataFrame:
     """Rule results for ``df`` as a whole or per group.
 
     ``present`` optionally maps a column name to whether it exists in a
     group's source (e.g. ``array_contains(header, name)`` per file), using
     columns of ``group_info``, a small table joined to the per-group counts;
-    by default a column exists when the DataFrame has it.
+    by default a column exists when the DataFrame has it.  With
+    ``every_group``, groups of ``group_info`` without rows count as empty.
     """
     groups = list(groups)
     counts = _counts(df, suite, groups)
@@ -173,7 +177,8 @@ def evaluate(
                 one = F.lit(1).alias("_one")
                 counts = counts.select("*", one).join(F.broadcast(repeated.select("*", one)), "_one").drop("_one")
     if group_info is not None:
-        counts = counts.join(group_info, groups, "left")
+        totals = [c for c in counts.columns if c not in groups]
+        counts = counts.join(group_info, groups, "full" if every_group else "left").fillna(0, totals)
     rows = []
     for r in suite:
         in_frame = r.column in df.columns
@@ -284,12 +289,13 @@ def per_file_results(
     rows: DataFrame,
     files: DataFrame,
     suite: Sequence[Rule] = DEFAULT_SUITE,
+    every_file: bool = False,
 ) -> DataFrame:
     """Suite results for each snapshot file on that file's rows alone.
 
     A column missing from a file's header counts as absent for that file.
     Headers are joined to the per-file counts (one row per file), not to
-    the rows.
+    the rows.  With ``every_file``, files without rows get results too.
     """
     headers = files.select("batch_id", F.col("header").alias("_header"))
     return evaluate(
@@ -298,41 +304,56 @@ def per_file_results(
         groups=["batch_id"],
         present=lambda name: F.coalesce(F.array_contains(F.col("_header"), name), F.lit(True)),
         group_info=headers,
+        every_group=every_file,
     )
 
 
+def failed_results(rows: DataFrame) -> DataFrame:
+    """Results for files whose evaluation raised: one failed row per file, without a rule id or counts."""
+    fields = {"rule": F.lit("evaluation"), "success": F.lit(False)}
+    types = {"rule": "string", "column_name": "string", "unexpected_percent": "double", "success": "boolean"}
+    columns = [fields.get(c, F.lit(None)).cast(types.get(c, "bigint")).alias(c) for c in RESULT_COLUMNS]
+    return rows.select("batch_id").distinct().select("batch_id", *columns)
+
+
 def quality_gate(
     rows: DataFrame,
     files: DataFrame,
     suite: Sequence[Rule] = DEFAULT_SUITE,
 ) -> tuple[DataFrame, DataFrame]:
-    """Decide per file whether it passed; warn on failures; hand every row on.
+    """Decide per file whether it passed and hand every row on.
 
     Returns ``(rows, report)``: the input rows unchanged and one report row
-    per file ``(batch_id, row_count, success, failed_rules)``.  A file whose
-    evaluation raises is reported as failed instead of stopping the load.
+    per file ``(batch_id, row_count, success, failed_rules)``, files without
+    rows included.  The report is computed here, so a suite that cannot be
+    evaluated reports its files as failed instead of stopping the load.
     """
-    try:
-        results = per_file_results(rows, files, suite)
-        report = results.groupBy("batch_id").agg(
+    sizes = (
+        files.select("batch_id", F.lit(0).alias("_n"))
+        .unionByName(rows.select("batch_id", F.lit(1).alias("_n")))
+        .groupBy("batch_id")
+        .agg(F.sum("_n").alias("row_count"))
+    )
+
+    def report(results: DataFrame) -> DataFrame:
+        per_file = results.groupBy("batch_id").agg(
             F.bool_and("success").alias("success"),
             F.sort_array(F.collect_list(F.when(~F.col("success"), F.col("rule_id")))).alias("failed_rules"),
         )
-        sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-        report = sizes.join(report, "batch_id", "left").select(
-            "batch_id",
-            "row_count",
-            F.coalesce(F.col("success"), F.lit(False)).alias("success"),
-            F.coalesce(F.col("failed_rules"), F.array().cast("array<bigint>")).alias("failed_rules"),
+        return materialize(
+            sizes.join(per_file, "batch_id", "left").select(
+                "batch_id",
+                "row_count",
+                F.coalesce(F.col("success"), F.lit(False)).alias("success"),
+                F.coalesce(F.col("failed_rules"), F.array().cast("array<bigint>")).alias("failed_rules"),
+            )
         )
+
+    try:
+        return rows, report(per_file_results(normalize_nulls(rows), files, suite, every_file=True))
     except Exception as exc:
-        log.warning("quality suite could not be evaluated: %s", exc)
-        report = rows.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.lit(False).alias("success"),
-            F.array().cast("array<bigint>").alias("failed_rules"),
-        )
-    return rows, report
+        log.warning("the quality suite could not be evaluated: %s", exc)
+        return rows, report(failed_results(rows))
 
 
 def warn_failures(report: DataFrame) -> list[str]:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.ranking import exact_quantiles
+
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
@@ -17,23 +19,26 @@ def layer_latency(runs: DataFrame) -> DataFrame:
     """Attempts, outcomes, clock-skewed rows and duration median/max per layer.
 
     A duration exists for a succeeded attempt whose end is known and not
-    before its start.  The median is exact; the log has one row per attempt,
-    so a layer's durations are a bounded set.
+    before its start.  The median is exact and found by distributed ranks, so
+    no task holds all durations of a layer.
     """
     r = runs.distinct()
     ok = F.col("outcome") == SUCCEEDED
     seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
     valid = ok & F.col("finished_at").isNotNull() & (F.col("finished_at") >= F.col("started_at"))
     dur = F.when(valid, seconds)
-    return r.groupBy("layer").agg(
+    median = exact_quantiles(r.select("layer", dur.alias("seconds")), "layer", "seconds", (0.5,))
+    counts = r.groupBy("layer").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(ok).alias("succeeded"),
         F.count_if(F.col("outcome") == FAILED).alias("failed"),
         F.count_if(F.col("outcome").isNull()).alias("unfinished"),
         F.count_if(ok & (F.col("finished_at") < F.col("started_at"))).alias("skewed"),
-        F.median(dur).cast("double").alias("median_seconds"),
         F.max(dur).cast("double").alias("max_seconds"),
     )
+    return counts.join(median.select("layer", F.col("q_0").alias("median_seconds")), "layer", "left").select(
+        "layer", "attempts", "succeeded", "failed", "unfinished", "skewed", "median_seconds", "max_seconds"
+    )
 
 
 def pending_batches(files: DataFrame, runs: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ import logging
 import traceback
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import audit, profile
 from reelhouse.operators.clean import dedup_keep_first
-from reelhouse.operators.dimensional import upsert_movies
+from reelhouse.operators.dimensional import max_key, movie_changes, upsert_movies
 from reelhouse.plans.gold import LIST_DIMENSIONS, GoldBuild, dim_movies_rows
 from reelhouse.plans.raw import raw_ingest
-from reelhouse.plans.silver import capture_days, clean_and_type
+from reelhouse.plans.silver import capture_days, clean_and_type, restrict_to_batches
 from reelhouse.schema import CATALOG_COLUMNS, MOVIE_TABLE_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
 from reelhouse.session import materialize
 from reelhouse.sources.gold_store import GoldStore
@@ -118,55 +119,43 @@ def profile_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 # ---- gold -----------------------------------------------------------------
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def gold_tables(
+def gold_additions(
     silver_day: DataFrame,
     current: dict[str, DataFrame | None],
     prior: PriorTables,
     run_ts: Column,
 ) -> dict[str, DataFrame]:
-    """The gold tables after loading one silver day onto the current ones."""
-    spark = silver_day.sparkSession
-    movies0 = current.get("dim_movies") if current.get("dim_movies") is not None else prior.movies
-    languages0 = current.get("dim_language")
-    if languages0 is None and prior.languages is not None:
-        languages0 = prior.languages
-    genres0 = current.get("dim_genre")
-    if genres0 is None and prior.genres is not None:
-        genres0 = prior.genres
+    """The rows that loading one silver day adds to each gold table.
+
+    Dimensions gain new members, bridges new pairs, and the movie table the
+    movies that are new or changed.  The first load adds the prior tables too.
+    """
+    first = current.get("dim_movies") is None
+    languages, genres = (prior.languages, prior.genres) if first else (current["dim_language"], current["dim_genre"])
     build = GoldBuild(
         silver_day,
-        prior_languages=languages0,
-        prior_genres=genres0,
+        prior_languages=languages,
+        prior_genres=genres,
         prior_companies=current.get("dim_production_company"),
         prior_countries=current.get("dim_production_country"),
         run_ts=run_ts,
     )
     batch = dim_movies_rows(build.silver)
-    movies = upsert_movies(movies0.select(*MOVIE_TABLE_COLUMNS), batch, run_ts)
-    tables = {
-        "dim_movies": movies,
-        "dim_language": build.dim_language,
-        "dim_genre": build.dim_genre,
-        "dim_production_company": build.dim_production_company,
-        "dim_production_country": build.dim_production_country,
-    }
-    new_bridges = {
-        "bridge_movie_genre": build.bridge_movie_genre,
-        "bridge_movie_language": build.bridge_movie_language,
-        "bridge_movie_production_company": build.bridge_movie_production_company,
-        "bridge_movie_production_country": build.bridge_movie_production_country,
-    }
-    for name, pairs in new_bridges.items():
-        old = current.get(name)
-        if old is None:
-            old = _empty(spark, f"movie_id bigint, {pairs.columns[1]} bigint")
-        # Bridges only grow: prior pairs stay, repeated pairs appear once.
-        tables[name] = old.unionByName(pairs).distinct()
-    return tables
+    if first:
+        movies = upsert_movies(prior.movies.select(*MOVIE_TABLE_COLUMNS), batch, run_ts)
+    else:
+        movies = movie_changes(current["dim_movies"], batch, run_ts)
+    added = {"dim_movies": movies}
+    for name in GOLD_TABLES[1:]:
+        rows, old = getattr(build, name), current.get(name)
+        if old is not None and name.startswith("dim_"):
+            # Keys of new members follow the greatest one, so the filter leaves old members unread.
+            key = rows.columns[0]
+            rows = rows.where(F.col(key) > max_key(old, key))
+        elif old is not None:
+            rows = rows.join(old, rows.columns, "left_anti")
+        added[name] = rows
+    return added
 
 
 def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -180,36 +169,34 @@ def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return audit.integrity_audit(dims, tables["dim_movies"], bridges)
 
 
+def check_tables(tables: dict[str, DataFrame]) -> None:
+    """Raise when the integrity report of the gold tables shows a violation."""
+    audit.assert_clean(audit_tables(tables))
+
+
 def gold_load(wh: Warehouse, silver_day: DataFrame, prior: PriorTables, run_ts: Column, tag: str = "") -> DataFrame:
     """Load one silver day into the gold model, all or nothing; returns the movie table.
 
     Dimensions gain new members with stable keys, movies are upserted,
-    bridges gain new pairs.  The tables are audited before the commit; a
-    failure anywhere leaves the previous committed version in place.
+    bridges gain new pairs, and only those rows are written.  The tables are
+    audited before the commit; a failure anywhere leaves the previous
+    committed version in place.
     """
     if tag and wh.gold.tag(tag):
         log.info("gold load %s already committed; skipping", tag)
         return wh.gold.read("dim_movies")
     current = {name: wh.gold.read(name) for name in GOLD_TABLES}
-    tables = gold_tables(silver_day, current, prior, run_ts)
-    # Materialize through the version folder, audit what was written, then commit.
-    latest = wh.gold.current_version()
-    version = 0 if latest is None else latest + 1
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(wh.gold.table_path(version, name))
-    written = {name: wh.spark.read.parquet(wh.gold.table_path(version, name)) for name in tables}
-    audit.assert_clean(audit_tables(written))
-    record = wh.spark.createDataFrame(
-        [(version, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "version int, tag string, committed_at timestamp_ntz",
-    )
-    record.coalesce(1).write.mode("append").parquet(wh.gold.commits_path)
-    return written["dim_movies"]
+    wh.gold.publish(gold_additions(silver_day, current, prior, run_ts), tag, check_tables)
+    return wh.gold.read("dim_movies")
 
 
 # ---- run log and worker runs ------------------------------------------------
 class RunLog:
-    """Append-only log of layer attempts: (run_id, batch_id, layer, started_at, finished_at, outcome, message)."""
+    """Log of layer attempts: (run_id, batch_id, layer, started_at, finished_at, outcome, message).
+
+    An attempt is written when it starts and again when it ends, so an attempt
+    whose worker was stopped stays visible without an end.
+    """
 
     SCHEMA = "run_id bigint, batch_id string, layer string, started_at timestamp, finished_at timestamp, outcome string, message string"
 
@@ -218,33 +205,39 @@ class RunLog:
         self.path = path
 
     def read(self) -> DataFrame:
+        """One row per attempt; an empty table before the first one."""
         try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
+            rows = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.SCHEMA)
+        ends = [F.max(c).alias(c) for c in ("finished_at", "outcome", "message")]
+        return rows.groupBy("run_id", "batch_id", "layer", "started_at").agg(*ends)
 
     def next_run_id(self) -> int:
         v = self.read().agg(F.max("run_id")).first()[0]
         return int(v) + 1 if v is not None else 1
 
-    def record(self, run_id, batch_id, layer, started, finished, outcome, message=None) -> None:
-        row = [(run_id, batch_id, layer, started, finished, outcome, message)]
-        self.spark.createDataFrame(row, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def record(self, run_id, batches, layer, started, finished=None, outcome=None, message=None) -> None:
+        rows = [(run_id, batch, layer, started, finished, outcome, message) for batch in batches]
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now()
 
 
-def run_layer(runlog: RunLog, run_id: int, batch_id: str, layer: str, fn):
-    """Run one layer, logging its start, end and outcome; failures are re-raised."""
+def run_layer(runlog: RunLog, run_id: int, batches: list[str], layer: str, fn):
+    """Run one layer for some files, logging its start, end and outcome; failures are re-raised."""
     started = _now()
+    runlog.record(run_id, batches, layer, started)
     try:
         result = fn()
     except Exception as exc:
-        runlog.record(run_id, batch_id, layer, started, _now(), "failed", "".join(traceback.format_exception_only(exc)))
+        runlog.record(run_id, batches, layer, started, _now(), "failed", "".join(traceback.format_exception_only(exc)))
         raise
-    runlog.record(run_id, batch_id, layer, started, _now(), "succeeded")
+    runlog.record(run_id, batches, layer, started, _now(), "succeeded")
     return result
 
 
@@ -266,9 +259,21 @@ def catalog_refresh(
     run_id = runlog.next_run_id()
     day = dict(file_days(files))[batch_id]
     mine = rows.where(F.col("batch_id") == F.lit(batch_id))
-    run_layer(runlog, run_id, batch_id, "raw", lambda: raw_ingest(mine, files, wh.raw, wh.quality))
-    silver = run_layer(runlog, run_id, batch_id, "silver", lambda: silver_refresh(wh, day, batch_id))
-    return run_layer(runlog, run_id, batch_id, "gold", lambda: gold_load(wh, silver, prior, run_ts, tag=batch_id))
+    run_layer(runlog, run_id, [batch_id], "raw", lambda: raw_ingest(mine, files, wh.raw, wh.quality))
+    silver = run_layer(runlog, run_id, [batch_id], "silver", lambda: silver_refresh(wh, day, batch_id))
+    return run_layer(runlog, run_id, [batch_id], "gold", lambda: gold_load(wh, silver, prior, run_ts, tag=batch_id))
+
+
+def ingest_days(wh: Warehouse, rows: DataFrame, files: DataFrame, batches: list[str]) -> None:
+    """Store every file of the capture days that ``batches`` belong to, as one logged raw layer."""
+    days = file_days(files)
+    wanted = {day for batch, day in days if batch in set(batches)}
+    if not wanted:
+        return
+    mine = restrict_to_batches(rows, capture_days(files).where(F.col("ingest_date").isin(*wanted))).drop("ingest_date")
+    runlog = RunLog(wh.spark, wh.run_log)
+    stored = [batch for batch, day in days if day in wanted]
+    run_layer(runlog, runlog.next_run_id(), stored, "raw", lambda: raw_ingest(mine, files, wh.raw, wh.quality))
 
 
 def replay(
@@ -291,9 +296,9 @@ def replay(
             continue
         run_id = runlog.next_run_id()
         silver = run_layer(
-            runlog, run_id, batch, "silver", lambda b=batch: silver_refresh(wh, days[b], b, with_profile)
+            runlog, run_id, [batch], "silver", lambda b=batch: silver_refresh(wh, days[b], b, with_profile)
         )
-        run_layer(runlog, run_id, batch, "gold", lambda s=silver, b=batch: gold_load(wh, s, prior, run_ts, tag=b))
+        run_layer(runlog, run_id, [batch], "gold", lambda s=silver, b=batch: gold_load(wh, s, prior, run_ts, tag=b))
     movies = wh.gold.read("dim_movies")
     return movies if movies is not None else prior.movies.select(*MOVIE_TABLE_COLUMNS)
 
@@ -307,5 +312,6 @@ def catalog_history_load(
     with_profile: bool = True,
 ) -> DataFrame:
     """Ingest every file, then replay all of them in capture order; returns the movie table."""
-    raw_ingest(rows, files, wh.raw, wh.quality)
-    return replay(wh, files, [b for b, _ in file_days(files)], prior, run_ts, with_profile)
+    batches = [b for b, _ in file_days(files)]
+    ingest_days(wh, rows, files, batches)
+    return replay(wh, files, batches, prior, run_ts, with_profile)

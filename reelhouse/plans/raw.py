@@ -6,13 +6,17 @@ warning, and its per-rule results are kept as a table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelhouse.operators import clean, quality
 from reelhouse.plans.silver import ensure_catalog_columns, with_ingest_date
+from reelhouse.session import materialize
 from reelhouse.sources.raw_store import RAW_COLUMNS, write_raw
 
+log = logging.getLogger(__name__)
+
 
 def raw_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Scanned snapshot rows as raw storage keeps them, with their capture day."""
@@ -23,10 +27,15 @@ def raw_ingest(rows: DataFrame, files: DataFrame, raw_root: str, results_root: s
     """Validate every file, store its rows under day and batch, return the stored rows.
 
     The suite runs on a null-normalized view per file; the stored values are
-    exactly as read.  Re-ingesting a batch replaces it.
+    exactly as read.  Re-ingesting a batch replaces it.  When the suite cannot
+    be evaluated, its files count as failed and are stored all the same.
     """
     stored = raw_rows(rows, files)
-    results = quality.per_file_results(clean.normalize_nulls(stored), files)
+    try:
+        results = materialize(quality.per_file_results(clean.normalize_nulls(stored), files))
+    except Exception as exc:
+        log.warning("the quality suite could not be evaluated: %s", exc)
+        results = materialize(quality.failed_results(stored))
     if results_root is not None:
         (
             results.write.mode("overwrite")
@@ -34,15 +43,6 @@ def raw_ingest(rows: DataFrame, files: DataFrame, raw_root: str, results_root: s
             .partitionBy("batch_id")
             .parquet(results_root)
         )
-        # The written results (one row per file and rule) feed the warnings.
-        ingested = stored.select("batch_id").distinct()
-        results = read_results(stored.sparkSession, results_root).join(ingested, "batch_id", "left_semi")
-    report = results.groupBy("batch_id").agg(F.bool_and("success").alias("success"))
-    quality.warn_failures(report)
+    quality.warn_failures(quality.overall_success(results, ["batch_id"]))
     write_raw(stored, raw_root)
     return stored
-
-
-def read_results(spark, results_root: str) -> DataFrame:
-    """Stored per-file rule results."""
-    return spark.read.parquet(results_root)

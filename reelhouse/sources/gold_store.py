@@ -1,24 +1,29 @@
-"""Versioned gold storage with all-or-nothing publication.
-
-Each load writes every gold table into a new version folder
-``<root>/versions/v=<n>/<table>``.  Only after all tables are written (and
-audited) is a commit record appended to ``<root>/_commits``.  Readers take
-the greatest committed version, so a load that fails part way is never
-visible and the previous tables stay readable.  One writer per root is
-assumed, as for the worker that runs the loads.
+"""Gold storage that grows by what each load adds, published all or nothing.
+
+A load writes only its new rows, one folder ``<root>/versions/v=<n>/<table>``
+per table.  After they are written and checked, a commit record appended to
+``<root>/_commits`` makes them visible.  A table is the rows of all committed
+versions; in a table with a replacing key, rows of a later version replace
+earlier rows of the same key.  A load that fails part way is never visible,
+and its version number and folders are used again by the next one.  One
+writer per root is assumed, as for the worker that runs the loads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+#: Tables whose later rows replace earlier ones, with their key.
+REPLACING_KEYS = {"dim_movies": "movie_id", "fact_movies": "movie_id"}
 
 
 class GoldStore:
-    """Committed versions of the gold tables under one root folder."""
+    """Committed rows of the gold tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,36 +50,38 @@ class GoldStore:
         return f"{self.root}/versions/v={version}/{name}"
 
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
-        """A table of the given (default: current) committed version, or None."""
+        """A table as of the given (default: current) version, or None when nothing is committed."""
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        try:
-            return self.spark.read.parquet(self.table_path(v, name))
-        except AnalysisException:
-            return None
+        rows = self.spark.read.parquet(*[self.table_path(i, name) for i in range(v + 1)])
+        if name not in REPLACING_KEYS:
+            return rows
+        # Rows that repeat a key within one version all stay, so that an audit can find them.
+        newest = F.max("_version").over(Window.partitionBy(REPLACING_KEYS[name]))
+        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_version", "_newest")
 
     def tag(self, key: str) -> bool:
         """True when a version was committed under ``key`` (a step or batch id)."""
         c = self.commits()
         return c is not None and c.where(F.col("tag") == key).limit(1).count() > 0
 
-    def publish(self, tables: dict[str, DataFrame], tag: str = "", carry: list[str] | None = None) -> int:
-        """Write all tables as the next version, then commit it; returns the version.
+    def publish(
+        self, added: dict[str, DataFrame], tag: str = "", check: Callable[[dict[str, DataFrame]], None] | None = None
+    ) -> int:
+        """Write the rows a load adds to each table, check the resulting tables, then commit; returns the version.
 
-        ``carry`` names tables copied forward unchanged from the current
-        version, so every version is complete on its own.
+        Every load into one root names the same tables.  ``check`` receives the
+        tables as they would be published and raises to keep them unpublished.
         """
         current = self.current_version()
         version = 0 if current is None else current + 1
-        for name, df in tables.items():
+        for name, df in added.items():
+            if name in REPLACING_KEYS:
+                df = df.withColumn("_version", F.lit(version))
             df.write.mode("overwrite").parquet(self.table_path(version, name))
-        for name in carry or []:
-            if name in tables or current is None:
-                continue
-            prev = self.read(name, current)
-            if prev is not None:
-                prev.write.mode("overwrite").parquet(self.table_path(version, name))
+        if check is not None:
+            check({name: self.read(name, version) for name in added})
         record = self.spark.createDataFrame(
             [(version, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "version int, tag string, committed_at timestamp_ntz",

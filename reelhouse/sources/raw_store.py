@@ -32,10 +32,13 @@ _DAY = re.compile(r"ingest_date=(\d{4}-\d{2}-\d{2})")
 
 
 def write_raw(rows: DataFrame, root: str) -> None:
-    """Store rows (with ``ingest_date``) under their day and batch, replacing re-sent batches."""
+    """Store rows (with ``ingest_date``) under their day and batch, replacing re-sent batches.
+
+    A large batch is split by line over several tasks and files.
+    """
     out = rows.select("line_no", *CATALOG_COLUMNS, "ingest_date", "batch_id")
     (
-        out.repartition("ingest_date", "batch_id")
+        out.repartitionByRange("ingest_date", "batch_id", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)
@@ -54,13 +57,12 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Capture days present, from the listing of stored files (no data is read)."""
-    try:
-        files = spark.read.options(**READ_OPTIONS).schema(RAW_SCHEMA).csv(root).inputFiles()
-    except AnalysisException:
-        return []
-    days = {dt.date.fromisoformat(m.group(1)) for f in files for m in [_DAY.search(f)] if m}
-    return sorted(days)
+    """Capture days present, from the names of the day folders alone."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/ingest_date=*")
+    found = path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path)
+    names = [_DAY.search(status.getPath().getName()) for status in found or []]
+    return sorted(dt.date.fromisoformat(m[1]) for m in names if m)
 
 
 def latest_day(spark: SparkSession, root: str) -> dt.date:

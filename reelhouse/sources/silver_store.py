@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 def write_silver(silver: DataFrame, root: str) -> None:
     """Write silver rows; the days present in ``silver`` are replaced, others stay.
 
-    Rows are grouped by day and batch before writing, so one task writes at
-    most about one snapshot file's rows and a day is spread over many tasks.
+    Rows are split by day, batch and line before writing, so even one large
+    snapshot file is spread over many tasks.
     """
     (
-        silver.repartition("ingest_date", "batch_id")
+        silver.repartitionByRange("ingest_date", "batch_id", "line_no")
         .sortWithinPartitions("batch_id", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

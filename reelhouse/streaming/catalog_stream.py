@@ -11,10 +11,12 @@ one row per movie and day - and derives each affected movie's row from it:
   consecutive values in its day sequence (starting from the prior
   warehouse row) differ, and the prior value otherwise.
 
-This equals replaying all files in capture order one by one.  Each
-micro-batch reads the committed state, merges its files, and publishes state,
-movies, dimensions and bridges as one new version tagged with the batch id
-of the epoch; a replayed epoch finds its tag and does nothing.
+This equals replaying all files in capture order one by one.  A row whose raw
+id an earlier file of its day already supplied is dropped, as in a replay; the
+place of the first row of each (day, raw id) is kept for that.  Each
+micro-batch publishes what it adds to the state, movies, dimensions and
+bridges as one audited version tagged with the batch id of the epoch; a
+replayed epoch finds its tag and does nothing.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defaults
 from reelhouse.plans.gold import MOVIE_SOURCE_COLUMNS
-from reelhouse.plans.pipeline import PriorTables, Warehouse, gold_tables
+from reelhouse.plans.pipeline import GOLD_TABLES, PriorTables, Warehouse, check_tables, gold_additions
 from reelhouse.plans.silver import clean_and_type, ensure_catalog_columns, with_ingest_date
 from reelhouse.schema import CATALOG_COLUMNS, MOVIE_ATTRIBUTES, MOVIE_COLUMNS, MOVIE_TABLE_COLUMNS, ROW_KEY
+from reelhouse.session import materialize
 
 STATE = "movie_days"
+FIRST_ROWS = "first_rows"
 
 
 def movie_day_rows(silver: DataFrame) -> DataFrame:
@@ -39,6 +43,14 @@ def movie_day_rows(silver: DataFrame) -> DataFrame:
     return fill_defaults(staged.select("ingest_date", *ROW_KEY, *MOVIE_COLUMNS))
 
 
+def drop_displaced(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """``firsts`` without rows that come after an already seen row of their day and raw id."""
+    best = seen.groupBy(F.col("ingest_date").alias("_day"), F.col("id").alias("_id")).agg(F.min(F.struct(*ROW_KEY)).alias("_seen"))
+    same = firsts["ingest_date"].eqNullSafe(best["_day"]) & firsts["id"].eqNullSafe(best["_id"])
+    joined = firsts.join(best, same, "left")
+    return joined.where(F.col("_seen").isNull() | (F.struct(*ROW_KEY) <= F.col("_seen"))).select(*firsts.columns)
+
+
 def merge_state(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
     """Keep the earliest row per (movie, day) over the old state and new rows."""
     both = fresh if state is None else state.unionByName(fresh)
@@ -90,25 +102,24 @@ def run_catalog_stream(
         if wh.gold.tag(tag):
             return
         rows = with_ingest_date(ensure_catalog_columns(batch), files).select("ingest_date", *ROW_KEY, *CATALOG_COLUMNS)
-        silver = clean_and_type(dedup_keep_first(rows, ["ingest_date", "id"], ROW_KEY))
-        state0 = wh.gold.read(STATE)
-        state = merge_state(state0, movie_day_rows(silver))
-        affected = silver.where(F.col("id").isNotNull()).select(F.col("id").alias("movie_id")).distinct()
-        movies0 = wh.gold.read("dim_movies")
-        if movies0 is None:
-            movies0 = prior.movies.select(*MOVIE_TABLE_COLUMNS)
-        touched = movies_from_state(state.join(affected, "movie_id", "left_semi"), prior.movies, run_ts)
-        movies = movies0.join(affected, "movie_id", "left_anti").unionByName(touched.select(*MOVIE_TABLE_COLUMNS))
-        current = {name: wh.gold.read(name) for name in [
-            "dim_language", "dim_genre", "dim_production_company", "dim_production_country",
-            "bridge_movie_genre", "bridge_movie_language", "bridge_movie_production_company",
-            "bridge_movie_production_country",
-        ]}
-        current["dim_movies"] = movies0
-        tables = gold_tables(silver, current, prior, run_ts)
-        tables["dim_movies"] = movies
-        tables[STATE] = state
-        wh.gold.publish(tables, tag=tag)
+        firsts = dedup_keep_first(rows, ["ingest_date", "id"], ROW_KEY)
+        seen, state = wh.gold.read(FIRST_ROWS), wh.gold.read(STATE)
+        if seen is not None:
+            firsts = drop_displaced(firsts, seen)
+        firsts = materialize(firsts)
+        silver = clean_and_type(firsts)
+        fresh = movie_day_rows(silver)
+        affected = fresh.select("movie_id").distinct()
+        if state is not None:
+            state = state.join(affected, "movie_id", "left_semi")
+        movies = movies_from_state(merge_state(state, fresh), prior.movies, run_ts).select(*MOVIE_TABLE_COLUMNS)
+        current = {name: wh.gold.read(name) for name in GOLD_TABLES}
+        added = gold_additions(silver, current, prior, run_ts)
+        if current["dim_movies"] is None:
+            untouched = prior.movies.select(*MOVIE_TABLE_COLUMNS).join(affected, "movie_id", "left_anti")
+            movies = untouched.unionByName(movies)
+        added |= {"dim_movies": movies, STATE: fresh, FIRST_ROWS: firsts.select("ingest_date", "id", *ROW_KEY)}
+        wh.gold.publish(added, tag, check_tables)
 
     stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(landing)
     query = (

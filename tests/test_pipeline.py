@@ -145,3 +145,53 @@ def test_file_missing_a_column_reports_absence(spark):
     assert ("b", 16) not in got
     assert not got[("b", 4)].success and not got[("b", 5)].success and got[("b", 5)].element_count is None
     assert got[("b", 1)].success and got[("b", 2)].success
+
+
+def test_load_writes_only_what_it_adds(spark, small):
+    t = FeedTables(spark, small)
+    wh = Warehouse(spark, scratch_path(spark, "test-additions"))
+    prior = PriorTables(movies=t.warehouse_movies, languages=t.warehouse_languages, genres=t.warehouse_genres)
+    silver = silver_rows(t.catalog_rows, t.snapshot_files, day=pipeline.file_days(t.snapshot_files)[0][1])
+    ts = default_run_ts(t.snapshot_files)
+    first = pipeline.gold_load(wh, silver, prior, ts, tag="one")
+    again = pipeline.gold_load(wh, silver, prior, ts, tag="two")
+    assert wh.gold.current_version() == 1
+    for name in pipeline.GOLD_TABLES:
+        assert spark.read.parquet(wh.gold.table_path(0, name)).count() > 0
+        assert spark.read.parquet(wh.gold.table_path(1, name)).count() == 0, name
+    assert first.exceptAll(again).count() == 0 and first.count() == again.count()
+
+
+def test_run_log_shows_a_stopped_layer(spark):
+    runlog = pipeline.RunLog(spark, scratch_path(spark, "test-run-log"))
+    assert runlog.next_run_id() == 1
+    pipeline.run_layer(runlog, 1, ["a", "b"], "raw", lambda: None)
+
+    def stopped():
+        raise KeyboardInterrupt  # as when the worker is stopped from outside
+
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.run_layer(runlog, 1, ["a"], "silver", stopped)
+    got = {(r.batch_id, r.layer): (r.outcome, r.finished_at is None) for r in runlog.read().collect()}
+    assert got == {("a", "raw"): ("succeeded", False), ("b", "raw"): ("succeeded", False), ("a", "silver"): (None, True)}
+    assert runlog.next_run_id() == 2
+
+
+def test_large_batch_is_stored_in_several_files(spark):
+    from reelhouse.sources import raw_store
+
+    root = scratch_path(spark, "test-split")
+    columns = [F.lit(None).cast("string").alias(c) for c in raw_store.RAW_COLUMNS[3:]]
+    rows = spark.range(50_000).select(
+        F.lit("2024-01-02").cast("date").alias("ingest_date"), F.lit("b1").alias("batch_id"), F.col("id").alias("line_no"), *columns
+    ).withColumn("title", F.concat(F.lit("line\n"), F.sha2(F.col("line_no").cast("string"), 512)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        raw_store.write_raw(rows, root)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = raw_store.read_raw(spark, root)
+    assert len(stored.inputFiles()) > 1
+    assert stored.count() == 50_000 and stored.exceptAll(rows.select(*stored.columns)).count() == 0
+    assert [str(d) for d in raw_store.stored_days(spark, root)] == ["2024-01-02"]
+    assert raw_store.stored_days(spark, root + "-missing") == []

@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelhouse.operators import profile, quality
 from reelhouse.operators.ranking import exact_quantiles
@@ -73,3 +74,39 @@ def test_top_values_ties_by_value(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "a", "b", "a", "c", None]], "c string")
     got = [(r.rank, r.value, r["count"]) for r in profile.top_values(df, ["c"], 2).orderBy("rank").collect()]
     assert got == [(1, "a", 2), (2, "b", 2)]
+
+
+def _gate_input(spark):
+    rows = spark.createDataFrame([("a", 1, "1", "None"), ("a", 2, "2", "x")], "batch_id string, line_no long, id string, title string")
+    files = spark.createDataFrame([("a", ["id", "title"]), ("empty", ["id", "title"])], "batch_id string, header array<string>")
+    return rows, files
+
+
+def test_gate_reports_files_without_rows_and_keeps_rows_as_they_are(spark):
+    rows, files = _gate_input(spark)
+    kept, report = quality.quality_gate(rows, files, [r for r in quality.DEFAULT_SUITE if r.rule_id <= 5])
+    assert kept.collect() == rows.collect()
+    got = {r.batch_id: (r.row_count, r.success, r.failed_rules) for r in report.collect()}
+    assert got == {"a": (2, False, [5]), "empty": (0, True, [])}
+
+
+def test_gate_survives_a_suite_that_fails_while_running(spark, monkeypatch):
+    rows, files = _gate_input(spark)
+    monkeypatch.setattr(quality.Rule, "unexpected", lambda self, c: F.raise_error(F.lit("broken rule")).cast("boolean"))
+    kept, report = quality.quality_gate(rows, files)
+    assert kept.count() == 2
+    assert {(r.batch_id, r.row_count, r.success) for r in report.collect()} == {("a", 2, False), ("empty", 0, False)}
+
+
+def test_ingest_stores_rows_when_the_suite_fails(spark, monkeypatch):
+    from reelhouse.plans.raw import raw_ingest
+    from reelhouse.session import scratch_path
+    from reelhouse.sources.raw_store import read_raw
+
+    rows, files = _gate_input(spark)
+    files = files.withColumn("captured_at", F.lit("2024-01-02 03:04:05").cast("timestamp"))
+    monkeypatch.setattr(quality.Rule, "unexpected", lambda self, c: F.raise_error(F.lit("broken rule")).cast("boolean"))
+    root = scratch_path(spark, "test-broken-suite")
+    raw_ingest(rows, files, f"{root}/raw", f"{root}/quality")
+    assert sorted(r.title for r in read_raw(spark, f"{root}/raw").collect()) == ["None", "x"]
+    assert [r.success for r in spark.read.parquet(f"{root}/quality").collect()] == [False]
