@@ -108,6 +108,8 @@ def parse_name_lists(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     row; Spark keeps such projections apart when merging them would repeat
     an expensive expression.
     """
+    # An object may repeat a key; its last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = list(columns)
     keep = [c for c in df.columns if c not in cols]
     tmp = {c: {k: f"__{c}_{k}" for k in ("s", "v", "a", "n", "o")} for c in cols}

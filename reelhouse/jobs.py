@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import audit, clean, dimensional, multivalue, profile, quality, runlog
-from reelhouse.plans import analytics, pipeline, raw
+from reelhouse.plans import analytics, dashboard, duplicates, history, pipeline, raw
 from reelhouse.plans.gold import GOLD_SOURCE_COLUMNS, GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
 from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, STAGING_COLUMNS, TEXT_COLUMNS
-from reelhouse.session import materialize, scratch_path
+from reelhouse.session import materialize, scratch_path, stored
 from reelhouse.sources import raw_store, silver_store
 from reelhouse.sources.gold_store import GoldStore
 from reelhouse.sources.tables import FeedTables
@@ -174,12 +174,15 @@ def bridge_movie_production_country(spark: SparkSession, folder: str) -> DataFra
 def fact_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Star-model facts: one row per catalogue movie with language and status keys.
 
-    The star model is published as a whole, with its dimensions, and read back.
+    The star model is audited and published as a whole, with its dimensions, and read back.
     """
-    g = gold_build(spark, folder)
-    store = GoldStore(spark, scratch_path(spark, "star"))
-    store.publish({"dim_language": g.dim_language, "dim_status": g.dim_status, "fact_movies": g.fact_movies})
-    return store.read("fact_movies")
+    return _published_star(spark, folder).read("fact_movies")
+
+
+def _published_star(spark: SparkSession, folder: str) -> GoldStore:
+    store = GoldStore(spark, scratch_path(spark, "star"), whole_tables=True)
+    dashboard.publish_star(gold_build(spark, folder), store)
+    return store
 
 
 # ---- dashboard and report queries ---------------------------------------
@@ -271,6 +274,12 @@ def movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.movies_by_year(fact)
 
 
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number of the ten dashboard panels, read from a star model that is built and published once."""
+    store = _published_star(spark, folder)
+    return dashboard.dashboard_panels(*[store.read(t) for t in ("fact_movies", "dim_language", "dim_status")])
+
+
 # ---- data quality ---------------------------------------------------------
 def _suite_frame(spark: SparkSession, folder: str) -> DataFrame:
     return clean.normalize_nulls(FeedTables(spark, folder).catalog_rows)
@@ -341,6 +350,12 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def validation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall validation result of every snapshot file and the rules that changed since the file before it."""
+    t = FeedTables(spark, folder)
+    return quality.validation_history(stored(quality.every_file_results(t.catalog_rows, t.snapshot_files), "rule-results"))
+
+
 # ---- profile of the silver snapshot ---------------------------------------
 def _all_silver(spark: SparkSession, folder: str, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     t = FeedTables(spark, folder)
@@ -408,6 +423,28 @@ def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct(_all_silver(spark, folder), TEXT_COLUMNS)
 
 
+# ---- history of the catalogue ------------------------------------------------
+def movie_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each movie with the days it was valid, written as a table."""
+    return stored(history.movie_history(_all_silver(spark, folder, history.HISTORY_ATTRIBUTES)), "movie-history")
+
+
+def stale_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge links that a movie's newest catalogue data no longer names."""
+    return history.stale_links(_all_silver(spark, folder, list(history.BRIDGE_COLUMNS)))
+
+
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL share and shift of each column on each capture day against the day before it."""
+    columns = [c for c in CATALOG_COLUMNS if c not in NON_CATEGORICAL]
+    return history.profile_drift(_all_silver(spark, folder, columns), columns)
+
+
+def duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Films that the catalogue carries under several movie ids."""
+    return duplicates.duplicate_movies(_all_silver(spark, folder, ["title", "release_date", "imdb_id"]))
+
+
 # ---- run log ----------------------------------------------------------------
 def layer_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, outcomes and duration median/max per layer of the run log."""

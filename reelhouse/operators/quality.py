@@ -19,7 +19,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import is_integer_text, parse_date, parse_double
@@ -356,6 +356,64 @@ def quality_gate(
         return rows, report(failed_results(rows))
 
 
+def _results_of(rows: DataFrame, files: DataFrame, batches: list[str], suite: Sequence[Rule]) -> DataFrame:
+    """Results of the listed files in one pass; when that fails, of each half, down to the files at fault.
+
+    ``batches`` is sorted.  A file that cannot be evaluated gives one row with
+    the ``error`` and no rule.
+    """
+    near = F.col("batch_id").between(batches[0], batches[-1])
+    try:
+        results = per_file_results(normalize_nulls(rows.where(near)), files.where(near), suite, every_file=True)
+        return materialize(results.withColumn("error", F.lit(None).cast("string")))
+    except Exception as exc:
+        if len(batches) == 1:
+            log.warning("snapshot file %s could not be evaluated: %s", batches[0], exc)
+            return failed_results(files.where(near)).withColumn("error", F.lit(str(exc)))
+    half = len(batches) // 2
+    return _results_of(rows, files, batches[:half], suite).unionByName(_results_of(rows, files, batches[half:], suite))
+
+
+def every_file_results(rows: DataFrame, files: DataFrame, suite: Sequence[Rule] = DEFAULT_SUITE) -> DataFrame:
+    """Every rule's result for every snapshot file, with an ``error`` where a file could not be evaluated."""
+    batches = [r[0] for r in files.select("batch_id").orderBy("batch_id").collect()]  # one short id per file
+    known = rows.join(files.select("batch_id"), "batch_id", "left_semi")
+    if not batches:
+        return per_file_results(known, files, suite).withColumn("error", F.lit(None).cast("string"))
+    return _results_of(known, files, batches, suite)
+
+
+def validation_history(results: DataFrame) -> DataFrame:
+    """Overall result of each file, and the rules that newly fail or have recovered since the file before it.
+
+    ``results`` are those of ``every_file_results``.  Files are compared in
+    batch order; one that could not be evaluated counts as having no results.
+    """
+
+    def rules(condition: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.col("rule_id"))))
+
+    per_file = results.groupBy("batch_id").agg(
+        F.max("error").alias("error"),
+        F.count("rule_id").alias("_rules"),
+        rules("not success").alias("_failed"),
+        rules("success").alias("_passed"),
+    )
+    # One row per file.
+    before = F.coalesce(F.lag("_failed").over(Window.orderBy("batch_id")), F.array().cast("array<bigint>"))
+    finished = F.col("error").isNull()
+    return per_file.withColumn("_before", before).select(
+        "batch_id",
+        (finished & (F.size("_failed") == 0)).alias("success"),
+        F.when(finished, "Validation completed successfully").otherwise("Validation failed").alias("message"),
+        "error",
+        F.when(finished, F.col("_rules")).alias("evaluated"),
+        F.when(finished, F.size("_failed").cast("bigint")).alias("failed"),
+        F.array_except("_failed", "_before").alias("newly_failed"),
+        F.array_intersect("_passed", "_before").alias("recovered"),
+    )
+
+
 def warn_failures(report: DataFrame) -> list[str]:
     """Log a warning for each failed file of a gate report; returns their ids.
 

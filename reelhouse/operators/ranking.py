@@ -85,3 +85,19 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
         *[F.max(F.when(F.col("_q") == i, F.col("_x"))).alias(f"q_{i}") for i in range(len(probs))]
     )
     return counts.join(pivoted, group, "left")
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """``df`` with ``total``: the sum of ``amount`` over its group's rows up to each row by ``order``.
+
+    ``groups`` and ``order`` together must identify a row.  Each window holds
+    one range of the sorted rows; the ranges' sums carry over, so a group of
+    any size is spread over tasks.
+    """
+    ordered = materialize(df.orderBy(*groups, *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ordered.groupBy("_part", *groups).agg(F.sum(amount).alias("_sum"))
+    carried = ranges.select("_part", *groups, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = F.sum(amount).over(Window.partitionBy("_part", *groups).orderBy(*order))
+    totals = ordered.withColumn("_within", within).join(carried, ["_part", *groups])
+    return totals.select(*df.columns, (F.col("_before") + F.col("_within")).alias("total"))

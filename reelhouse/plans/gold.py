@@ -15,6 +15,7 @@ pass over already reduced data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -68,10 +69,10 @@ def dim_movies_rows(silver_day: DataFrame) -> DataFrame:
     return fill_defaults(first.select(*MOVIE_COLUMNS))
 
 
-def current_movie_rows(silver_all: DataFrame) -> DataFrame:
+def current_movie_rows(silver_all: DataFrame, columns: Sequence[str] = MOVIE_SOURCE_COLUMNS) -> DataFrame:
     """Per movie id, its first silver row within the latest capture day holding it."""
     keyed = (
-        silver_all.select(*MOVIE_SOURCE_COLUMNS)
+        silver_all.select(*dict.fromkeys(["ingest_date", *ROW_KEY, *columns]))
         .where(F.col("id").isNotNull())
         .withColumn("_neg_day", -F.unix_date("ingest_date"))
     )

@@ -735,3 +735,99 @@ report(table_name, check_name, violations) AS (
     )
     + ")\nSELECT * FROM report"
 )
+
+# ---- history of the catalogue --------------------------------------------------
+_STATE = ["title", "status", "original_language", "release_date", "revenue", "budget", "vote_average", "vote_count", "popularity"]
+
+MOVIE_HISTORY_SQL = _BASE + f""",
+days AS (
+  SELECT *, row_number() OVER (PARTITION BY ingest_date, id ORDER BY batch_id, line_no) AS rn FROM silver WHERE id IS NOT NULL
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _STATE)} AS starts
+  FROM days WHERE rn = 1 WINDOW w AS (PARTITION BY id ORDER BY ingest_date)
+)
+SELECT id AS movie_id, ingest_date AS valid_from,
+       lead(ingest_date) OVER (PARTITION BY id ORDER BY ingest_date) AS valid_to, {", ".join(_STATE)}
+FROM marked WHERE starts
+"""
+
+_BRIDGED = {
+    "bridge_movie_genre": "genres",
+    "bridge_movie_production_company": "production_companies",
+    "bridge_movie_production_country": "production_countries",
+    "bridge_movie_language": "CASE WHEN original_language IS NOT NULL THEN [original_language] END",
+}
+STALE_LINKS_SQL = _BASE + f""",
+p AS ({_parsed("silver", "id, ingest_date, batch_id, line_no, original_language")}),
+m AS ({_union(f"SELECT '{b}' AS bridge, id, ingest_date, batch_id, line_no, {c} AS members FROM p" for b, c in _BRIDGED.items())}),
+named AS (
+  SELECT *, row_number() OVER (PARTITION BY bridge, id ORDER BY ingest_date DESC, batch_id, line_no) AS rn
+  FROM m WHERE id IS NOT NULL AND len(members) > 0
+),
+links AS (
+  SELECT bridge, id, member, max(ingest_date) AS last_seen
+  FROM (SELECT bridge, id, ingest_date, unnest(members) AS member FROM named) GROUP BY bridge, id, member
+)
+SELECT l.bridge, l.id AS movie_id, l.member, l.last_seen
+FROM links l JOIN named n ON n.rn = 1 AND n.bridge = l.bridge AND n.id = l.id
+WHERE NOT list_contains(n.members, l.member)
+"""
+
+
+def _shift(column: str, ordered: bool) -> str:
+    """One drift row per pair of days for ``column``."""
+    return f"""
+SELECT ingest_date, '{column}' AS column_name, previous_date,
+       round_even(100.0 * (max(rows_now) - max(now)) / max(rows_now), 2) AS null_percent,
+       round_even(100.0 * (max(rows_then) - max(earlier)) / max(rows_then), 2) AS previous_null_percent,
+       CASE WHEN max(now) > 0 AND max(earlier) > 0 THEN
+         round({"max(abs(up_to))" if ordered else "sum(abs(part)) / 2"}::DOUBLE / (max(now) * max(earlier)), 6) END AS shift
+FROM (
+  SELECT *, sum(part) OVER (PARTITION BY ingest_date ORDER BY x) AS up_to FROM (
+    SELECT *, CASE WHEN x IS NULL THEN 0 ELSE a * earlier - b * now END AS part FROM (
+      SELECT *, sum(CASE WHEN x IS NOT NULL THEN a ELSE 0 END) OVER w AS now, sum(CASE WHEN x IS NOT NULL THEN b ELSE 0 END) OVER w AS earlier,
+             sum(a) OVER w AS rows_now, sum(b) OVER w AS rows_then
+      FROM (
+        SELECT d.ingest_date, d.previous_date, s.{column} AS x, count(*) FILTER (WHERE s.ingest_date = d.ingest_date) AS a,
+               count(*) FILTER (WHERE s.ingest_date = d.previous_date) AS b
+        FROM pairs d JOIN silver s ON s.ingest_date IN (d.ingest_date, d.previous_date) GROUP BY ALL
+      ) WINDOW w AS (PARTITION BY ingest_date)
+    )
+  )
+) GROUP BY ingest_date, previous_date"""
+
+
+PROFILE_DRIFT_SQL = _BASE + """,
+pairs AS (
+  SELECT * FROM (SELECT ingest_date, lag(ingest_date) OVER (ORDER BY ingest_date) AS previous_date
+                 FROM (SELECT DISTINCT ingest_date FROM silver)) WHERE previous_date IS NOT NULL
+)""" + _union(_shift(c, True) for c in [*_NUMERIC, "release_date"]) + " UNION ALL " + _union(
+    _shift(c, False) for c in ["adult", *_CANDIDATES]
+)
+
+DUPLICATE_MOVIES_SQL = _BASE.replace("WITH", "WITH RECURSIVE", 1) + f""",
+marks AS (
+  SELECT id, imdb_id AS v, NULL::BIGINT AS y FROM cur WHERE {_strip("imdb_id")} <> ''
+  UNION ALL
+  SELECT * FROM (SELECT id, regexp_replace({_strip("lower(nfc_normalize(title))")}, '{_WS}+', ' ', 'g') AS v, year(release_date) AS y FROM cur)
+  WHERE v <> '' AND y IS NOT NULL
+),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM marks a JOIN marks b ON a.v = b.v AND a.y IS NOT DISTINCT FROM b.y AND a.id <> b.id),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+SELECT min(r.b) AS film_id, r.a AS movie_id, any_value(c.title) AS title FROM reach r JOIN cur c ON r.a = c.id GROUP BY r.a
+"""
+
+VALIDATION_HISTORY_SQL = PER_FILE_RESULTS_SQL.removesuffix("SELECT * FROM r") + """,
+f AS (
+  SELECT s.batch_id, count(rule_id) AS evaluated,
+         coalesce(list_sort(list(rule_id) FILTER (WHERE NOT success)), []::BIGINT[]) AS bad,
+         coalesce(list_sort(list(rule_id) FILTER (WHERE success)), []::BIGINT[]) AS good
+  FROM snapshot_files s LEFT JOIN r ON s.batch_id = r.batch_id GROUP BY s.batch_id
+),
+g AS (SELECT *, coalesce(lag(bad) OVER (ORDER BY batch_id), []::BIGINT[]) AS earlier FROM f)
+SELECT batch_id, len(bad) = 0 AS success, 'Validation completed successfully' AS message, NULL::VARCHAR AS error,
+       evaluated, len(bad)::BIGINT AS failed, list_filter(bad, lambda x: NOT list_contains(earlier, x)) AS newly_failed,
+       list_filter(good, lambda x: list_contains(earlier, x)) AS recovered
+FROM g
+"""

@@ -83,3 +83,14 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """Write ``df`` as Parquet below the shared root and read it back.
+
+    Like ``materialize``, but later steps read only the columns they need, and
+    adaptive execution can split their scans where a key is hot.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

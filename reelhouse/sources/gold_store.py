@@ -19,15 +19,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Tables whose later rows replace earlier ones, with their key.
-REPLACING_KEYS = {"dim_movies": "movie_id", "fact_movies": "movie_id"}
+REPLACING_KEYS = {"dim_movies": "movie_id"}
 
 
 class GoldStore:
-    """Committed rows of the gold tables under one root folder."""
+    """Committed rows of the gold tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``whole_tables``, each version holds its tables complete and replaces
+    the version before, as for tables that are rebuilt rather than extended.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, whole_tables: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.whole_tables = whole_tables
 
     @property
     def commits_path(self) -> str:
@@ -54,7 +59,8 @@ class GoldStore:
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        rows = self.spark.read.parquet(*[self.table_path(i, name) for i in range(v + 1)])
+        first = v if self.whole_tables else 0
+        rows = self.spark.read.parquet(*[self.table_path(i, name) for i in range(first, v + 1)])
         if name not in REPLACING_KEYS:
             return rows
         # Rows that repeat a key within one version all stay, so that an audit can find them.

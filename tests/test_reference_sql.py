@@ -74,6 +74,11 @@ CASES = [
     ("raw_snapshot_sink", W.RAW_ROWS_SQL, ["batch_id", "line_no"]),
     ("latest_partition_scan", W.LATEST_RAW_ROWS_SQL, ["batch_id", "line_no"]),
     ("quality_gate", W.QUALITY_GATE_SQL, ["batch_id"]),
+    ("validation_history", W.VALIDATION_HISTORY_SQL, ["batch_id"]),
+    ("movie_history", W.MOVIE_HISTORY_SQL, ["movie_id", "valid_from"]),
+    ("stale_links", W.STALE_LINKS_SQL, ["bridge", "movie_id", "member"]),
+    ("profile_drift", W.PROFILE_DRIFT_SQL, ["ingest_date", "column_name"]),
+    ("duplicate_movies", W.DUPLICATE_MOVIES_SQL, ["movie_id"]),
 ]
 
 # Multi-step loads: each runs many small jobs, so they are compared on one table folder.
