@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import reelhouse
-from reelhouse.session import scratch_path
 from reelhouse.sources.tables import read_table
 
 
@@ -23,18 +22,6 @@ def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    Cuts the lineage, so later steps survive lost executors without
-    recomputing, and gives each step plain scans that adaptive execution can
-    split where a key is hot.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: str, folds: int) -> Column:
     """The fold (0 to ``folds`` - 1) of a row, from the CRC-32 of its key as text; NULL keys fall in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))
@@ -46,32 +33,3 @@ def lower_codes(text: str) -> np.ndarray:
     if len(lower) != len(text):  # a few capitals have a longer lower case
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     return np.frombuffer(lower.encode("utf-32-le", "replace"), np.uint32)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rows ``(node, component)`` for every node of ``links`` (columns ``a`` and ``b``).
-
-    ``component`` is the smallest node that links reach.  Each round hangs the
-    larger neighbours of a node on its smallest one and then shortens every
-    path by a step, so the rounds grow with the logarithm of the longest path.
-    Self links and NULL nodes are ignored; no links give no rows.
-    """
-    edges = stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct(), "links"
-    )
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.groupBy("node").agg(F.min("low").alias("component")).unionByName(
-                edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-            )
-        before = state
-        parents = stored(edges.groupBy("node").agg(F.min("low").alias("parent")), "parents")
-        siblings = edges.join(parents, "node").where("low <> parent").select(F.col("low").alias("node"), F.col("parent").alias("low"))
-        grand = parents.select(F.col("node").alias("low"), F.col("parent").alias("grand"))
-        up = parents.select("node", F.col("parent").alias("low")).unionByName(siblings)
-        edges = stored(
-            up.join(grand, "low", "left").select("node", F.coalesce("grand", "low").alias("low")).where("node <> low").distinct(),
-            "links",
-        )
