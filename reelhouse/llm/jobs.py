@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_bpe, decontaminate, exact_substrings, fuzzy_passages, language_id, nearest, secret_scan, simhash, toxicity, url_filter
+from reelhouse.llm import byte_bpe, decontaminate, exact_substrings, fuzzy_passages, language_id, nearest, secret_scan, simhash, toxicity, url_filter, vector_groups
 from reelhouse.llm.shared import fold, open_table
 
 #: Hosts and paths with a fixed verdict, as (verdict, host, path).
@@ -120,3 +120,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share, small edits included."""
     return fuzzy_passages.shared_passages(open_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding, among those of its label."""
+    return vector_groups.vector_groups(open_table(spark, folder, "embeddings"))
