@@ -17,11 +17,12 @@ import regex
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pre-tokens whose ids a task remembers; older ones are computed again.
-REMEMBERED = 1 << 19
+#: A task remembers the ids of the pre-tokens it met lately: of so many distinct ones at least, and twice as many at most.
+REMEMBERED = 1 << 18
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -91,48 +92,62 @@ class Codec:
         }
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece by merging neighbours, lowest rank first and leftmost among equals."""
         rank_of, push, pop = self.merged.get, heapq.heappush, heapq.heappop
-        ids = [self.single[b] for b in piece]
+        single = self.single
+        ids = [single[b] for b in piece]
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        #: Rank of the entry that each place forms with the next one, None if there is none.
+        pairs = [rank_of(a << 32 | b) for a, b in zip(ids, ids[1:], strict=False)]
+        pairs.append(None)
         # Heap entries hold the rank above the place, so ties go to the leftmost pair.
-        heap = [r << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:], strict=False)) if (r := rank_of(a << 32 | b)) is not None]
+        bits = n.bit_length()
+        place = (1 << bits) - 1
+        heap = [r << bits | i for i, r in enumerate(pairs) if r is not None]
         heapq.heapify(heap)
         while heap:
             top = pop(heap)
-            rank, i = top >> 32, top & 0xFFFFFFFF
-            j = after[i]
-            if ids[i] < 0 or j >= n or rank_of(ids[i] << 32 | ids[j]) != rank:
+            i, rank = top & place, top >> bits
+            if pairs[i] != rank:
                 continue  # one of the two has merged since
-            ids[i], ids[j] = rank, -1
+            j = after[i]
+            ids[i], ids[j], pairs[j] = rank, -1, None
             k = after[i] = after[j]
+            r = None
             if k < n:
                 before[k] = i
-                if (r := rank_of(rank << 32 | ids[k])) is not None:
-                    push(heap, r << 32 | i)
+                r = rank_of(rank << 32 | ids[k])
+                if r is not None:
+                    push(heap, r << bits | i)
+            pairs[i] = r
             h = before[i]
-            if h >= 0 and (r := rank_of(ids[h] << 32 | rank)) is not None:
-                push(heap, r << 32 | h)
+            if h >= 0:
+                r = pairs[h] = rank_of(ids[h] << 32 | rank)
+                if r is not None:
+                    push(heap, r << bits | h)
         return [i for i in ids if i >= 0]
 
     def resolve(self, piece: str) -> bytes:
         """Ids of one pre-token as little-endian unsigned 32-bit integers."""
-        raw = piece.encode()
-        whole = self.whole.get(raw)
-        found = np.array([whole] if whole >= 0 else self.merge(raw), "<u4").tobytes()
+        found = self.older.get(piece)
+        if found is None:
+            raw = piece.encode()
+            whole = self.whole.get(raw)
+            found = np.array([whole] if whole >= 0 else self.merge(raw), "<u4").tobytes()
         if len(self.seen) >= REMEMBERED:
-            self.seen.clear()
+            self.older, self.seen = self.seen, {}
         if len(piece) < 100:
             self.seen[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        seen, resolve = self.seen, self.resolve
-        return b"".join([seen.get(p) or resolve(p) for p in self.pattern.findall(text)])
+        resolve = self.resolve
+        return b"".join([self.seen.get(p) or resolve(p) for p in self.pattern.findall(text)])
 
 
 def decode_ids(ids: bytes, entries: list[bytes]) -> bytes:
@@ -157,6 +172,27 @@ def bpe_encode(text: Column, entries: list[bytes]) -> Column:
     return encode(text)
 
 
+ROUND_TRIP = T.StructType().add("ids", "binary").add("decoded", "binary")
+
+
+def bpe_round_trip(text: Column, entries: list[bytes]) -> Column:
+    """Token ids of each whole text, as ``bpe_encode`` gives them, and the bytes that they decode to.
+
+    A column of its own, because Spark would encode a text again for every use
+    of ids that it also hands to ``bpe_decode``.
+    """
+    vocabulary = tuple(entries)
+
+    @F.arrow_udf(ROUND_TRIP)
+    def convert(texts: pa.Array) -> pa.Array:
+        codec = _codec(vocabulary)
+        ids = [codec.encode(t.as_py() or "") for t in texts]
+        decoded = [decode_ids(i, codec.entries) for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return convert(text)
+
+
 def bpe_decode(ids: Column, entries: list[bytes]) -> Column:
     """The bytes that binary token ids stand for; NULL counts as no ids."""
 

@@ -67,13 +67,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes they decode to."""
-    docs, entries = open_table(spark, folder, "documents"), vocabulary()
-    encoded = docs.select("doc_id", byte_bpe.bpe_encode(F.col("text"), entries).alias("ids"))
-    return encoded.withColumn("decoded", byte_bpe.bpe_decode(F.col("ids"), entries)).select(
+    docs = open_table(spark, folder, "documents")
+    return docs.select("doc_id", byte_bpe.bpe_round_trip(F.col("text"), vocabulary()).alias("tokens")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

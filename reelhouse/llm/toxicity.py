@@ -14,21 +14,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKETS = 1 << 18
 WORD = re.compile(r"\w+")
-REMEMBERED = 1 << 18
-
-
-def subwords(word: str) -> np.ndarray:
-    """Buckets of a word's n-grams of 3 to 5 characters and of the whole word, with its ends marked."""
-    marked = f"<{word}>"
-    grams = {marked} | {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
-    return np.fromiter((xxhash.xxh32_intdigest(g) % BUCKETS for g in sorted(grams)), np.int32, len(grams))
+#: Distinct words whose scores a task remembers, and characters of text whose words are looked up together.
+REMEMBERED, TOGETHER = 1 << 18, 1 << 20
+_BASE, _MIX = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x9E3779B97F4A7C15)
+
+
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of 3 to 5 characters of words with their ends marked, and the whole words, as (number of the word, bucket)."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    codes = np.frombuffer(f"<{'><'.join(words)}>".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    room = ends[owner] - np.arange(len(codes))
+    powers = np.multiply.accumulate(np.full(int(sizes.max(initial=1)), _BASE))
+    whole = np.add.reduceat(codes * powers[sizes[owner] - room], ends - sizes) if words else codes
+    owners, hashes = [np.arange(len(words))], [whole + np.uint64(1)]
+    grams = codes[:-1] * _BASE + codes[1:]
+    for n in (3, 4, 5):
+        grams = grams[:-1] * _BASE + codes[n - 1 :]
+        inside = room[: len(grams)] >= n
+        owners.append(owner[: len(grams)][inside])
+        hashes.append(grams[inside])
+    mixed = np.concatenate(hashes)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
+    return np.concatenate(owners), ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -36,10 +51,10 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     words = Counter(WORD.findall(text.lower()))
     if not words:
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    parts = [subwords(w) for w in words]
-    weights = np.repeat([n / len(p) for n, p in zip(words.values(), parts, strict=True)], [len(p) for p in parts])
-    buckets, place = np.unique(np.concatenate(parts), return_inverse=True)
-    return buckets, (np.bincount(place, weights) / words.total()).astype(np.float32)
+    owner, parts = subwords(list(words))
+    share = np.fromiter(words.values(), float, len(words)) / np.bincount(owner)
+    buckets, place = np.unique(parts, return_inverse=True)
+    return buckets, (np.bincount(place, share[owner]) / words.total()).astype(np.float32)
 
 
 @F.arrow_udf(T.StructType().add("buckets", T.ArrayType(T.IntegerType())).add("weights", T.ArrayType(T.FloatType())))
@@ -66,19 +81,16 @@ class ToxicityModel:
     gains: np.ndarray
     bias: float
 
-    def score(self, words: dict[str, float], text: str) -> float:
-        """Probability that a text is toxic; ``words`` remembers what words add."""
-        counts = Counter(WORD.findall(text.lower()))
-        total = 0.0
-        for word, n in counts.items():
-            gain = words.get(word)
-            if gain is None:
-                if len(words) >= REMEMBERED:
-                    words.clear()
-                gain = words[word] = float(self.gains[subwords(word)].mean())
-            total += n * gain
-        margin = self.bias + total / max(1, counts.total())
-        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+    def scores(self, known: dict[str, float], texts: list[str]) -> list[float]:
+        """Probability that each text is toxic; ``known`` remembers what words add."""
+        counts = [Counter(WORD.findall(text.lower())) for text in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = sorted(set().union(*counts).difference(known))
+        owner, parts = subwords(new)
+        known.update(zip(new, (np.bincount(owner, self.gains[parts]) / np.bincount(owner)).tolist(), strict=True))
+        margins = [self.bias + sum(n * known[w] for w, n in c.items()) / max(1, c.total()) for c in counts]
+        return (1 / (1 + np.exp(-np.clip(margins, -30, 30)))).tolist()
 
 
 def train(
@@ -147,7 +159,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     draw = F.pmod(F.xxhash64("sample_key"), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("sample_label") == 1, per_class / max(1, size.get(1, 0))).otherwise(per_class / max(1, size.get(0, 0)))
     sample = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("sample_key"), F.col(text).alias("sample_text"))
-    picked = sample.join(known.where(draw < share), "sample_key").select("sample_key", "sample_label", feature_column("sample_text").alias("f"))
+    # per_class bounds the keys, so texts stay where they are.
+    picked = sample.join(F.broadcast(known.where(draw < share)), "sample_key").select("sample_key", "sample_label", feature_column("sample_text").alias("f"))
     table = picked.select("sample_key", "sample_label", "f.buckets", "f.weights").toArrow().sort_by("sample_key")
     rows = [
         (np.asarray(b.values), np.asarray(w.values), y)
@@ -159,9 +172,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of each whole text; NULL counts as empty and gets the score of a text without words."""
 
+    known: dict[str, float] = {}  # each task has its own
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        words: dict[str, float] = {}
-        return pa.array([model.score(words, t.as_py() or "") for t in texts], pa.float64())
+        found, held, chars = [], [], 0
+        for text in texts:
+            held.append(text.as_py() or "")
+            chars += len(held[-1])
+            if chars > TOGETHER:
+                found += model.scores(known, held)
+                held, chars = [], 0
+        return pa.array(found + model.scores(known, held), pa.float64())
 
     return score(text)
