@@ -47,10 +47,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document (four little-endian bytes each) and whether they decode to its exact text."""
-    entries = vocabulary()
-    encoded = docs.select("doc_id", "text", byte_bpe.bpe_encode(F.col("text"), entries).alias("ids"))
-    exact = byte_bpe.bpe_decode(F.col("ids"), entries) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
+    encoded = docs.select("doc_id", "text", byte_bpe.bpe_round_trip(F.col("text"), vocabulary()).alias("tokens"))
+    exact = F.col("tokens.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return encoded.select("doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"), "tokens.ids", exact.alias("exact"))
 
 
 STAGES = [
