@@ -15,13 +15,15 @@ from reelhouse.functions.text import strip
 
 # An optionally signed decimal number with optional fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An exponent of more than four digits.  Such numbers are zero or too large for any
+# decimal, and casting their text to one takes very long or fails.
+FAR_EXPONENT_PATTERN = r"[eE][+-]?0*[1-9][0-9]{4,}$"
 # An optionally signed run of digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Four-digit year, two-digit month and day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-
 def is_number_text(c: Column) -> Column:
     """True when the stripped text is a decimal number by the feed's grammar."""
     return strip(c).rlike(NUMBER_PATTERN)
@@ -47,7 +49,9 @@ def parse_decimal(c: Column, precision: int = 20, scale: int = 2, stripped: bool
     Values whose integer part does not fit the precision become NULL.
     """
     s = c if stripped else strip(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(DecimalType(precision, scale)))
+    kind = DecimalType(precision, scale)
+    far = s.rlike(FAR_EXPONENT_PATTERN)
+    return F.when(s.rlike(NUMBER_PATTERN), F.when(far, s.try_cast("double").try_cast(kind)).otherwise(s.try_cast(kind)))
 
 
 def parse_bigint(c: Column, stripped: bool = False) -> Column:
@@ -63,10 +67,12 @@ def parse_bigint(c: Column, stripped: bool = False) -> Column:
     whole = (exact == F.floor(exact)) & (approx == F.floor(approx))
     plain = r"^([+-]?[0-9]+)\.([0-9]*)$"
     no_fraction = ~F.regexp_extract(s, plain, 2).rlike("[1-9]")
+    zero = ~s.rlike("^[+-]?[0.]*[1-9]")
     return (
         F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
         .when(s.rlike(plain), F.when(no_fraction, F.regexp_extract(s, plain, 1).try_cast("bigint")))
-        .when(s.rlike(NUMBER_PATTERN) & whole, exact.try_cast("bigint"))
+        .when(s.rlike(FAR_EXPONENT_PATTERN), F.when(s.rlike(NUMBER_PATTERN) & zero, F.lit(0).cast("bigint")))
+        .when(s.rlike(NUMBER_PATTERN), F.when(whole & ((exact != 0) | zero), exact.try_cast("bigint")))
     )
 
 

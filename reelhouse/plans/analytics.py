@@ -34,8 +34,9 @@ def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 
 def _mean_rating(c: Column) -> Column:
-    """Mean rounded half away from zero on its decimal value to 2 places; values of 1e18 or more are left out."""
-    return round_half_up(F.avg(c.try_cast("decimal(28,10)")), 2)
+    """Mean rounded half away from zero on its decimal value to 2 places; with values of 1e18 or more, the mean of the doubles."""
+    exact = c.try_cast("decimal(28,10)")
+    return F.when(F.count(exact) == F.count(c), round_half_up(F.avg(exact), 2)).otherwise(round_half_up(F.avg(c), 2))
 
 
 def total_movies(fact: DataFrame) -> DataFrame:

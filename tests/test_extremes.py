@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelhouse.functions import round_half_up
-from reelhouse.functions.parse import parse_bigint
+from reelhouse.functions.parse import parse_bigint, parse_decimal
 from reelhouse.operators import quality
 from reelhouse.operators.dimensional import extend_dimension
 from reelhouse.plans import analytics
@@ -19,6 +19,20 @@ def test_whole_numbers_keep_every_digit(spark):
     assert got == [None, -(2**63), None, 12, None, 1000]
 
 
+def test_huge_exponents_neither_fail_nor_stall(spark):
+    values = ["1e-999999999", "-1e-20000000", "1e999999999", "0e999999999", "0.0E-99999999999", "1e-00002", "15e+00001", "1e-9999", "e-99999", "x1e-99999"]
+    got = _texts(spark, values).select(parse_decimal(F.col("v")).cast("double"), parse_bigint(F.col("v"))).collect()
+    assert [r[0] for r in got] == [0, 0, None, 0, 0, 0.01, 150, 0, None, None]
+    assert [r[1] for r in got] == [None, None, None, 0, 0, None, 150, None, None, None]
+
+
+def test_mean_rating_counts_every_value(spark):
+    ratings = lambda *v: spark.createDataFrame([(x,) for x in v], "vote_average double")
+    assert analytics.average_rating(ratings(1e19, 5.0)).first()[0] == 5e18
+    assert analytics.average_rating(ratings(7.12, 7.13, 0.0, None)).first()[0] == 7.13
+    assert analytics.average_rating(ratings(0.0)).first()[0] is None
+
+
 def test_rounding_happens_once(spark):
     df = spark.createDataFrame([(0.0499999999999,), (0.05,), (-0.25,), (1e30,)], "x double")
     assert [r[0] for r in df.select(round_half_up(F.col("x"), 1)).collect()] == [0.0, 0.1, -0.3, 1e30]
