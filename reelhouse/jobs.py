@@ -114,61 +114,64 @@ def dim_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- gold model over every capture day ------------------------------------
-def gold_build(spark: SparkSession, folder: str, run_ts=None) -> GoldBuild:
-    """Gold tables over the silver rows of every capture day, on the prior dimensions."""
+def gold_build(spark: SparkSession, folder: str, columns: Sequence[str] = GOLD_SOURCE_COLUMNS, reused: bool = True) -> GoldBuild:
+    """Gold tables over the silver rows of every capture day, on the prior dimensions.
+
+    ``columns`` are the silver columns that the wanted tables are built from.
+    """
     t = FeedTables(spark, folder)
-    silver = silver_rows(t.catalog_rows, t.snapshot_files, columns=GOLD_SOURCE_COLUMNS)
     return GoldBuild(
-        silver,
+        silver_rows(t.catalog_rows, t.snapshot_files, columns=columns),
         prior_languages=t.warehouse_languages,
         prior_genres=t.warehouse_genres,
-        run_ts=run_ts if run_ts is not None else default_run_ts(t.snapshot_files),
+        run_ts=default_run_ts(t.snapshot_files),
+        reused=reused,
     )
 
 
 def dim_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language dimension: prior codes with their keys plus every new code, numbered in binary order."""
-    return gold_build(spark, folder).dim_language
+    return gold_build(spark, folder, ["original_language"], reused=False).dim_language
 
 
 def dim_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status dimension: distinct statuses as they are, keyed 1, 2, ... in binary order."""
-    return gold_build(spark, folder).dim_status
+    return gold_build(spark, folder, ["status"], reused=False).dim_status
 
 
 def dim_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Genre dimension: prior genres plus every new parsed genre name."""
-    return gold_build(spark, folder).dim_genre
+    return gold_build(spark, folder, ["genres"], reused=False).dim_genre
 
 
 def dim_production_company(spark: SparkSession, folder: str) -> DataFrame:
     """Production company dimension from every parsed company name."""
-    return gold_build(spark, folder).dim_production_company
+    return gold_build(spark, folder, ["production_companies"], reused=False).dim_production_company
 
 
 def dim_production_country(spark: SparkSession, folder: str) -> DataFrame:
     """Production country dimension from every parsed country name."""
-    return gold_build(spark, folder).dim_production_country
+    return gold_build(spark, folder, ["production_countries"], reused=False).dim_production_country
 
 
 def bridge_movie_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (movie, genre key) pairs of every keyed silver row."""
-    return gold_build(spark, folder).bridge_movie_genre
+    return gold_build(spark, folder, ["id", "genres"], reused=False).bridge_movie_genre
 
 
 def bridge_movie_language(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (movie, language key) pairs of every keyed silver row."""
-    return gold_build(spark, folder).bridge_movie_language
+    return gold_build(spark, folder, ["id", "original_language"]).bridge_movie_language
 
 
 def bridge_movie_production_company(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (movie, company key) pairs of every keyed silver row."""
-    return gold_build(spark, folder).bridge_movie_production_company
+    return gold_build(spark, folder, ["id", "production_companies"], reused=False).bridge_movie_production_company
 
 
 def bridge_movie_production_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (movie, country key) pairs of every keyed silver row."""
-    return gold_build(spark, folder).bridge_movie_production_country
+    return gold_build(spark, folder, ["id", "production_countries"], reused=False).bridge_movie_production_country
 
 
 def fact_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,14 +183,15 @@ def fact_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published_star(spark: SparkSession, folder: str) -> GoldStore:
-    store = GoldStore(spark, scratch_path(spark, "star"), whole_tables=True)
+    store = GoldStore(spark, scratch_path(spark, "star"), rebuilt=True)
     dashboard.publish_star(gold_build(spark, folder), store)
     return store
 
 
 # ---- dashboard and report queries ---------------------------------------
-def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, GoldBuild]:
-    g = gold_build(spark, folder)
+def _star(spark: SparkSession, folder: str, *columns: str) -> tuple[DataFrame, GoldBuild]:
+    """The facts with what ``columns`` of the silver rows give, and the build that has the dimensions."""
+    g = gold_build(spark, folder, ["id", *columns], reused=bool({"original_language", "status", "genres"} & set(columns)))
     return g.fact_movies, g
 
 
@@ -199,78 +203,78 @@ def total_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard tile: exact sum of positive revenue."""
-    fact, _ = _star(spark, folder)
+    fact, _ = _star(spark, folder, "revenue")
     return analytics.total_revenue(fact)
 
 
 def average_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard tile: mean positive rating, to two places."""
-    fact, _ = _star(spark, folder)
+    fact, _ = _star(spark, folder, "vote_average")
     return analytics.average_rating(fact)
 
 
 def total_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard tile: rows of the language dimension, used or not."""
-    return analytics.total_languages(gold_build(spark, folder).dim_language)
+    return analytics.total_languages(dim_language(spark, folder))
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The four dashboard tiles in one row."""
-    fact, g = _star(spark, folder)
+    fact, g = _star(spark, folder, "revenue", "vote_average", "original_language")
     return analytics.dashboard_kpis(fact, g.dim_language)
 
 
 def top_profit(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most profitable movies."""
-    fact, _ = _star(spark, folder)
+    fact, _ = _star(spark, folder, "title", "revenue", "budget")
     return analytics.top_profit(fact)
 
 
 def top_profit_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
     """Ten movies by profit with missing profit first."""
-    fact, _ = _star(spark, folder)
+    fact, _ = _star(spark, folder, "title", "revenue", "budget")
     return analytics.top_profit_unfiltered(fact)
 
 
 def revenue_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Positive revenue per language, top fifteen."""
-    fact, g = _star(spark, folder)
+    fact, g = _star(spark, folder, "revenue", "original_language")
     return analytics.revenue_by_language(fact, g.dim_language)
 
 
 def revenue_by_language_all(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per language, no filter or limit, missing totals first."""
-    fact, g = _star(spark, folder)
+    fact, g = _star(spark, folder, "revenue", "original_language")
     return analytics.revenue_by_language_all(fact, g.dim_language)
 
 
 def rating_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating per language with at least fifty rated movies."""
-    fact, g = _star(spark, folder)
+    fact, g = _star(spark, folder, "vote_average", "original_language")
     return analytics.rating_by_language(fact, g.dim_language)
 
 
 def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Total positive revenue and mean rating per genre."""
-    fact, g = _star(spark, folder)
+    fact, g = _star(spark, folder, "revenue", "vote_average", "genres")
     return analytics.revenue_by_genre(fact, g.bridge_movie_genre, g.dim_genre)
 
 
 def top_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most popular movies with rounded rating, votes, year and revenue in millions."""
-    fact, _ = _star(spark, folder)
+    fact, _ = _star(spark, folder, "title", "release_date", "revenue", "vote_average", "vote_count", "popularity")
     return analytics.top_popularity(fact)
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Movies per release status."""
-    fact, g = _star(spark, folder)
+    fact, g = _star(spark, folder, "status")
     return analytics.status_distribution(fact, g.dim_status)
 
 
 def movies_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Dated movies per release year."""
-    fact, _ = _star(spark, folder)
+    fact, _ = _star(spark, folder, "release_date")
     return analytics.movies_by_year(fact)
 
 
@@ -558,18 +562,22 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key, name and foreign-key checks over the dimensions, bridges and history movie table."""
     g = gold_build(spark, folder)
     movies = catalog_history_load(spark, folder)
+
+    def once(table: str) -> DataFrame:  # several checks read each table
+        return stored(getattr(g, table), table)
+
     dims = {
-        "dim_language": (g.dim_language, "id", "language_code"),
-        "dim_status": (g.dim_status, "id", "status"),
-        "dim_genre": (g.dim_genre, "genre_id", "genre_name"),
-        "dim_production_company": (g.dim_production_company, "company_id", "company_name"),
-        "dim_production_country": (g.dim_production_country, "country_id", "country_name"),
+        "dim_language": (once("dim_language"), "id", "language_code"),
+        "dim_status": (once("dim_status"), "id", "status"),
+        "dim_genre": (once("dim_genre"), "genre_id", "genre_name"),
+        "dim_production_company": (once("dim_production_company"), "company_id", "company_name"),
+        "dim_production_country": (once("dim_production_country"), "country_id", "country_name"),
     }
     bridges = {
-        "bridge_movie_genre": (g.bridge_movie_genre, "genre_id", "dim_genre"),
-        "bridge_movie_language": (g.bridge_movie_language, "language_id", "dim_language"),
-        "bridge_movie_production_company": (g.bridge_movie_production_company, "production_company_id", "dim_production_company"),
-        "bridge_movie_production_country": (g.bridge_movie_production_country, "production_country_id", "dim_production_country"),
+        "bridge_movie_genre": (once("bridge_movie_genre"), "genre_id", "dim_genre"),
+        "bridge_movie_language": (once("bridge_movie_language"), "language_id", "dim_language"),
+        "bridge_movie_production_company": (once("bridge_movie_production_company"), "production_company_id", "dim_production_company"),
+        "bridge_movie_production_country": (once("bridge_movie_production_country"), "production_country_id", "dim_production_country"),
     }
     return audit.integrity_audit(dims, movies, bridges)
 

@@ -115,16 +115,6 @@ def upsert_movies(prior: DataFrame, batch: DataFrame, run_ts: Column) -> DataFra
     return j.select(*out)
 
 
-def movie_changes(prior: DataFrame, batch: DataFrame, run_ts: Column) -> DataFrame:
-    """Only the rows that ``upsert_movies`` would insert or update, with their new values."""
-    b = batch.select(*[F.col(c).cast(prior.schema[c].dataType).alias(c) for c in MOVIE_COLUMNS])
-    p = prior.select("movie_id", F.lit(True).alias("_known"), *[F.col(c).alias(f"p_{c}") for c in MOVIE_ATTRIBUTES])
-    changed = F.col("_known").isNull()
-    for c in MOVIE_ATTRIBUTES:
-        changed = changed | _differs(F.col(f"p_{c}"), F.col(c))
-    return b.join(p, "movie_id", "left").where(changed).select(*MOVIE_COLUMNS, run_ts.cast("timestamp").alias("updated_at"))
-
-
 def upsert_changes(prior: DataFrame, batch: DataFrame) -> DataFrame:
     """How an upsert of ``batch`` onto ``prior`` would change each movie.
 

@@ -8,9 +8,9 @@ Two gold models are built from the same silver rows:
 * the star model - ``fact_movies`` with foreign keys to ``dim_language`` and
   ``dim_status``, which the dashboard queries read.
 
-``GoldBuild`` derives every table from one silver DataFrame, materializing
-the silver rows and the parsed list members once, so each table costs one
-pass over already reduced data.
+``GoldBuild`` derives every table from one silver DataFrame, storing the
+silver rows and the parsed list members once, so each table costs one pass
+over already reduced data.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defa
 from reelhouse.operators.dimensional import bridge_pairs, extend_dimension
 from reelhouse.operators.multivalue import explode_multivalue, normalize_multivalue
 from reelhouse.schema import LIST_COLUMNS, MOVIE_COLUMNS, ROW_KEY
-from reelhouse.session import materialize
+from reelhouse.session import stored
 
 # (dimension, key column, name column, list field, bridge key column)
 LIST_DIMENSIONS = {
@@ -57,6 +57,13 @@ MOVIE_SOURCE_COLUMNS = [
 GOLD_SOURCE_COLUMNS = [*MOVIE_SOURCE_COLUMNS, *LIST_COLUMNS]
 
 
+#: Columns of the star model's fact table.
+FACT_COLUMNS = [
+    "movie_id", "title", "release_date", "revenue", "budget", "profit", "vote_average", "vote_count", "popularity",
+    "dim_language_id", "dim_status_id", "updated_at",
+]
+
+
 def movie_rows(silver: DataFrame) -> DataFrame:
     """One row per movie id of one day's silver rows: the first by batch and line."""
     keyed = silver.select(*MOVIE_SOURCE_COLUMNS).where(F.col("id").isNotNull())
@@ -83,7 +90,10 @@ class GoldBuild:
     """All gold tables derived from silver rows of one or more capture days.
 
     ``silver`` holds the silver rows (with ``ingest_date``); ``prior_*`` are
-    the dimensions before this load (None builds from scratch).
+    the dimensions before this load (None builds from scratch).  Tables need
+    only the silver columns that they are built from, and facts have the
+    attributes whose columns are there.  ``reused`` stores the silver rows,
+    for builds that read them more than once.
     """
 
     def __init__(
@@ -95,11 +105,10 @@ class GoldBuild:
         prior_companies: DataFrame | None = None,
         prior_countries: DataFrame | None = None,
         run_ts: Column | None = None,
-        materialized: bool = False,
+        reused: bool = True,
     ):
-        if not materialized:
-            silver = materialize(silver.select(*[c for c in GOLD_SOURCE_COLUMNS if c in silver.columns]))
-        self.silver = silver
+        silver = silver.select(*[c for c in GOLD_SOURCE_COLUMNS if c in silver.columns])
+        self.silver = stored(silver, "silver-rows") if reused else silver
         self.prior_languages = prior_languages
         self.prior = {
             "genres": prior_genres,
@@ -113,12 +122,12 @@ class GoldBuild:
     def list_members(self, field: str) -> DataFrame:
         """(id, field, position, member) for every member of one list column.
 
-        Each column is parsed once per build and materialized, since its
+        Each column is parsed once per build and stored, since its
         dimension and its bridge both read it.
         """
         if field not in self._members:
             parsed = normalize_multivalue(self.silver.select("id", field), [field])
-            self._members[field] = materialize(explode_multivalue(parsed, ["id"], [field]))
+            self._members[field] = stored(explode_multivalue(parsed, ["id"], [field]), "list-members")
         return self._members[field]
 
     # ---- dimensions -------------------------------------------------------
@@ -194,24 +203,15 @@ class GoldBuild:
     # ---- star model -------------------------------------------------------
     @property
     def fact_movies(self) -> DataFrame:
-        cur = current_movie_rows(self.silver)
-        lang = self.dim_language.select(F.col("id").alias("dim_language_id"), "language_code")
-        status = self.dim_status.select(F.col("id").alias("dim_status_id"), F.col("status").alias("_st"))
-        j = (
-            cur.join(lang, cur["original_language"] == lang["language_code"], "left")
-            .join(status, cur["status"] == status["_st"], "left")
-        )
-        return j.select(
-            F.col("id").alias("movie_id"),
-            "title",
-            "release_date",
-            "revenue",
-            "budget",
-            profit_expr().alias("profit"),
-            "vote_average",
-            "vote_count",
-            "popularity",
-            "dim_language_id",
-            "dim_status_id",
-            self.run_ts.cast("timestamp").alias("updated_at"),
-        )
+        known = set(self.silver.columns)
+        facts = current_movie_rows(self.silver, [c for c in MOVIE_SOURCE_COLUMNS if c in known])
+        if "original_language" in known:
+            lang = self.dim_language.select(F.col("id").alias("dim_language_id"), "language_code")
+            facts = facts.join(lang, F.col("original_language") == F.col("language_code"), "left")
+        if "status" in known:
+            status = self.dim_status.select(F.col("id").alias("dim_status_id"), F.col("status").alias("_st"))
+            facts = facts.join(status, F.col("status") == F.col("_st"), "left")
+        if {"revenue", "budget"} <= known:
+            facts = facts.withColumn("profit", profit_expr())
+        facts = facts.withColumn("updated_at", self.run_ts.cast("timestamp")).withColumnRenamed("id", "movie_id")
+        return facts.select(*[c for c in FACT_COLUMNS if c in facts.columns])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import traceback
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import audit, profile
 from reelhouse.operators.clean import dedup_keep_first
-from reelhouse.operators.dimensional import max_key, movie_changes, upsert_movies
+from reelhouse.operators.dimensional import max_key, upsert_movies
 from reelhouse.plans.gold import LIST_DIMENSIONS, GoldBuild, dim_movies_rows
 from reelhouse.plans.raw import raw_ingest
 from reelhouse.plans.silver import capture_days, clean_and_type, restrict_to_batches
@@ -125,13 +126,15 @@ def gold_additions(
     prior: PriorTables,
     run_ts: Column,
 ) -> dict[str, DataFrame]:
-    """The rows that loading one silver day adds to each gold table.
+    """What loading one silver day writes to each gold table.
 
-    Dimensions gain new members, bridges new pairs, and the movie table the
-    movies that are new or changed.  The first load adds the prior tables too.
+    Dimensions gain new members and bridges new pairs; the movie table is
+    written whole.  The first load adds the prior tables too.
     """
     first = current.get("dim_movies") is None
-    languages, genres = (prior.languages, prior.genres) if first else (current["dim_language"], current["dim_genre"])
+    movies, languages, genres = (
+        (prior.movies, prior.languages, prior.genres) if first else (current["dim_movies"], current["dim_language"], current["dim_genre"])
+    )
     build = GoldBuild(
         silver_day,
         prior_languages=languages,
@@ -141,11 +144,7 @@ def gold_additions(
         run_ts=run_ts,
     )
     batch = dim_movies_rows(build.silver)
-    if first:
-        movies = upsert_movies(prior.movies.select(*MOVIE_TABLE_COLUMNS), batch, run_ts)
-    else:
-        movies = movie_changes(current["dim_movies"], batch, run_ts)
-    added = {"dim_movies": movies}
+    added = {"dim_movies": upsert_movies(movies.select(*MOVIE_TABLE_COLUMNS), batch, run_ts)}
     for name in GOLD_TABLES[1:]:
         rows, old = getattr(build, name), current.get(name)
         if old is not None and name.startswith("dim_"):
@@ -158,35 +157,35 @@ def gold_additions(
     return added
 
 
-def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Integrity report of a set of gold tables (bridge model)."""
+def audit_tables(tables: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Integrity report of a set of gold tables (bridge model), or of what a load adds to ``existing`` ones."""
     dims = {"dim_language": (tables["dim_language"], "id", "language_code")}
     for _, (dim, key, name, _) in LIST_DIMENSIONS.items():
         dims[dim] = (tables[dim], key, name)
     bridges = {"bridge_movie_language": (tables["bridge_movie_language"], "language_id", "dim_language")}
     for _, (dim, _, _, bkey) in LIST_DIMENSIONS.items():
         bridges["bridge_movie_" + dim[len("dim_"):]] = (tables["bridge_movie_" + dim[len("dim_"):]], bkey, dim)
-    return audit.integrity_audit(dims, tables["dim_movies"], bridges)
+    return audit.integrity_audit(dims, tables["dim_movies"], bridges, existing)
 
 
-def check_tables(tables: dict[str, DataFrame]) -> None:
-    """Raise when the integrity report of the gold tables shows a violation."""
-    audit.assert_clean(audit_tables(tables))
+def check_additions(current: dict[str, DataFrame | None]) -> Callable[[dict[str, DataFrame]], None]:
+    """A check for what a load writes beside the ``current`` tables; it raises when the integrity report shows a violation."""
+    existing = {name: rows for name, rows in current.items() if rows is not None}
+    return lambda written: audit.assert_clean(audit_tables(written, existing))
 
 
 def gold_load(wh: Warehouse, silver_day: DataFrame, prior: PriorTables, run_ts: Column, tag: str = "") -> DataFrame:
     """Load one silver day into the gold model, all or nothing; returns the movie table.
 
     Dimensions gain new members with stable keys, movies are upserted,
-    bridges gain new pairs, and only those rows are written.  The tables are
-    audited before the commit; a failure anywhere leaves the previous
-    committed version in place.
+    bridges gain new pairs.  What the load adds is audited before the commit;
+    a failure anywhere leaves the previous committed version in place.
     """
     if tag and wh.gold.tag(tag):
         log.info("gold load %s already committed; skipping", tag)
         return wh.gold.read("dim_movies")
     current = {name: wh.gold.read(name) for name in GOLD_TABLES}
-    wh.gold.publish(gold_additions(silver_day, current, prior, run_ts), tag, check_tables)
+    wh.gold.publish(gold_additions(silver_day, current, prior, run_ts), tag, check_additions(current))
     return wh.gold.read("dim_movies")
 
 

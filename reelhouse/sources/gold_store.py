@@ -1,12 +1,13 @@
-"""Gold storage that grows by what each load adds, published all or nothing.
-
-A load writes only its new rows, one folder ``<root>/versions/v=<n>/<table>``
-per table.  After they are written and checked, a commit record appended to
-``<root>/_commits`` makes them visible.  A table is the rows of all committed
-versions; in a table with a replacing key, rows of a later version replace
-earlier rows of the same key.  A load that fails part way is never visible,
-and its version number and folders are used again by the next one.  One
-writer per root is assumed, as for the worker that runs the loads.
+"""Gold storage as plain Parquet tables, published all or nothing.
+
+A load writes one folder ``<root>/versions/v=<n>/<table>`` per table.  After
+they are written and checked, a commit record appended to ``<root>/_commits``
+makes them visible.  Tables that only grow hold in each version the rows that
+its load added, and Spark reads all versions' folders as one table.  Tables
+whose rows change are written whole, and the newest version is the table.  A
+load that fails part way is never visible, and its version number and folders
+are used again by the next one.  One writer per root is assumed, as for the
+worker that runs the loads.
 """
 
 from __future__ import annotations
@@ -15,24 +16,24 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Tables whose later rows replace earlier ones, with their key.
-REPLACING_KEYS = {"dim_movies": "movie_id"}
+#: Tables whose rows change, so that every version holds them whole.
+WHOLE_TABLES = {"dim_movies"}
 
 
 class GoldStore:
     """Committed rows of the gold tables under one root folder.
 
-    With ``whole_tables``, each version holds its tables complete and replaces
-    the version before, as for tables that are rebuilt rather than extended.
+    With ``rebuilt``, every table is written whole, as for a model that is
+    rebuilt rather than extended.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_tables: bool = False):
+    def __init__(self, spark: SparkSession, root: str, rebuilt: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.whole_tables = whole_tables
+        self.rebuilt = rebuilt
 
     @property
     def commits_path(self) -> str:
@@ -59,35 +60,26 @@ class GoldStore:
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        first = v if self.whole_tables else 0
-        rows = self.spark.read.parquet(*[self.table_path(i, name) for i in range(first, v + 1)])
-        if name not in REPLACING_KEYS:
-            return rows
-        # Rows that repeat a key within one version all stay, so that an audit can find them.
-        newest = F.max("_version").over(Window.partitionBy(REPLACING_KEYS[name]))
-        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_version", "_newest")
+        first = v if self.rebuilt or name in WHOLE_TABLES else 0
+        return self.spark.read.parquet(*[self.table_path(i, name) for i in range(first, v + 1)])
 
     def tag(self, key: str) -> bool:
         """True when a version was committed under ``key`` (a step or batch id)."""
         c = self.commits()
         return c is not None and c.where(F.col("tag") == key).limit(1).count() > 0
 
-    def publish(
-        self, added: dict[str, DataFrame], tag: str = "", check: Callable[[dict[str, DataFrame]], None] | None = None
-    ) -> int:
-        """Write the rows a load adds to each table, check the resulting tables, then commit; returns the version.
+    def publish(self, rows: dict[str, DataFrame], tag: str = "", check: Callable[[dict[str, DataFrame]], None] | None = None) -> int:
+        """Write what a load adds to each table, or the whole table, check it, then commit; returns the version.
 
         Every load into one root names the same tables.  ``check`` receives the
-        tables as they would be published and raises to keep them unpublished.
+        written rows and raises to keep them unpublished.
         """
         current = self.current_version()
         version = 0 if current is None else current + 1
-        for name, df in added.items():
-            if name in REPLACING_KEYS:
-                df = df.withColumn("_version", F.lit(version))
+        for name, df in rows.items():
             df.write.mode("overwrite").parquet(self.table_path(version, name))
         if check is not None:
-            check({name: self.read(name, version) for name in added})
+            check({name: self.spark.read.parquet(self.table_path(version, name)) for name in rows})
         record = self.spark.createDataFrame(
             [(version, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "version int, tag string, committed_at timestamp_ntz",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defaults
 from reelhouse.plans.gold import MOVIE_SOURCE_COLUMNS
-from reelhouse.plans.pipeline import GOLD_TABLES, PriorTables, Warehouse, check_tables, gold_additions
+from reelhouse.plans.pipeline import GOLD_TABLES, PriorTables, Warehouse, check_additions, gold_additions
 from reelhouse.plans.silver import clean_and_type, ensure_catalog_columns, with_ingest_date
 from reelhouse.schema import CATALOG_COLUMNS, MOVIE_ATTRIBUTES, MOVIE_COLUMNS, MOVIE_TABLE_COLUMNS, ROW_KEY
 from reelhouse.session import materialize
@@ -115,11 +115,10 @@ def run_catalog_stream(
         movies = movies_from_state(merge_state(state, fresh), prior.movies, run_ts).select(*MOVIE_TABLE_COLUMNS)
         current = {name: wh.gold.read(name) for name in GOLD_TABLES}
         added = gold_additions(silver, current, prior, run_ts)
-        if current["dim_movies"] is None:
-            untouched = prior.movies.select(*MOVIE_TABLE_COLUMNS).join(affected, "movie_id", "left_anti")
-            movies = untouched.unionByName(movies)
+        before = prior.movies if current["dim_movies"] is None else current["dim_movies"]
+        movies = before.select(*MOVIE_TABLE_COLUMNS).join(affected, "movie_id", "left_anti").unionByName(movies)
         added |= {"dim_movies": movies, STATE: fresh, FIRST_ROWS: firsts.select("ingest_date", "id", *ROW_KEY)}
-        wh.gold.publish(added, tag, check_tables)
+        wh.gold.publish(added, tag, check_additions(current))
 
     stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(landing)
     query = (

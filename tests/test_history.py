@@ -94,7 +94,7 @@ def test_last_value_of_a_repeated_key_counts(spark):
 
 
 def test_failed_check_keeps_whole_tables_current(spark):
-    store = GoldStore(spark, scratch_path(spark, "star-test"), whole_tables=True)
+    store = GoldStore(spark, scratch_path(spark, "star-test"), rebuilt=True)
     store.publish({"t": spark.range(2)})
     store.publish({"t": spark.range(3)})
 

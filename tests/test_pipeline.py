@@ -156,12 +156,41 @@ def test_load_writes_only_what_it_adds(spark, small):
     first = pipeline.gold_load(wh, silver, prior, ts, tag="one")
     again = pipeline.gold_load(wh, silver, prior, ts, tag="two")
     assert wh.gold.current_version() == 1
-    for name in pipeline.GOLD_TABLES:
+    for name in pipeline.GOLD_TABLES[1:]:
         assert spark.read.parquet(wh.gold.table_path(0, name)).count() > 0
         assert spark.read.parquet(wh.gold.table_path(1, name)).count() == 0, name
     assert first.exceptAll(again).count() == 0 and first.count() == again.count()
 
 
+def test_additions_are_checked_against_published_tables(spark, small):
+    """Rows that a faulty load would add are found beside clean tables, and nothing is published."""
+    t = FeedTables(spark, small)
+    wh = Warehouse(spark, scratch_path(spark, "test-faults"))
+    prior = PriorTables(movies=t.warehouse_movies, languages=t.warehouse_languages, genres=t.warehouse_genres)
+    silver = silver_rows(t.catalog_rows, t.snapshot_files, day=pipeline.file_days(t.snapshot_files)[0][1])
+    pipeline.gold_load(wh, silver, prior, default_run_ts(t.snapshot_files), tag="one")
+    current = {name: wh.gold.read(name) for name in pipeline.GOLD_TABLES}
+    clean = {name: rows if name == "dim_movies" else rows.limit(0) for name, rows in current.items()}
+    pipeline.check_additions(current)(clean)
+    old = current["dim_genre"].first()
+    movie = current["dim_movies"].first()["movie_id"]
+    genre = "genre_id long, genre_name string"
+    link = "movie_id long, genre_id long"
+    faults = {
+        "dim_genre.duplicate_key=1": {"dim_genre": spark.createDataFrame([(old["genre_id"], "Made up")], genre)},
+        "dim_genre.duplicate_name=1": {"dim_genre": spark.createDataFrame([(10**6, old["genre_name"])], genre)},
+        "dim_genre.null_key=1": {"dim_genre": spark.createDataFrame([(None, "Made up")], genre)},
+        "bridge_movie_genre.orphan_movie=1": {"bridge_movie_genre": spark.createDataFrame([(-1, old["genre_id"])], link)},
+        "bridge_movie_genre.orphan_member=1": {"bridge_movie_genre": spark.createDataFrame([(movie, 10**6), (movie, old["genre_id"])], link)},
+    }
+    for message, added in faults.items():
+        with pytest.raises(ValueError, match=message):
+            wh.gold.publish(clean | added, "faulty", pipeline.check_additions(current))
+    new = {"dim_genre": spark.createDataFrame([(10**6, "Made up")], genre), "bridge_movie_genre": spark.createDataFrame([(movie, 10**6)], link)}
+    pipeline.check_additions(current)(clean | new)
+    assert wh.gold.current_version() == 0
+
+
 def test_run_log_shows_a_stopped_layer(spark):
     runlog = pipeline.RunLog(spark, scratch_path(spark, "test-run-log"))
     assert runlog.next_run_id() == 1
