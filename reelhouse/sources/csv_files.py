@@ -7,24 +7,27 @@ is read as text.  Files with different headers are read in groups, one
 scan per distinct header, and aligned by column name, so a column missing
 from a file is NULL and reordered headers line up.
 
-A record's ``line_no`` is its 1-based position in its file.  A file whose
-records may span lines cannot be split, so one task reads it from start to
-end; positions come from the order of rows within that task.
+A record's ``line_no`` is its 1-based position in its file.  Several tasks
+read one file: each counts the quotes of its own stretch of lines, and adding
+those counts up tells which line breaks stand inside a quoted field.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelhouse.schema import CATALOG_COLUMNS
-from reelhouse.session import materialize
+from reelhouse.session import stored
 
 # An unquoted empty field is NULL and a quoted one ("") is the empty string.
 # Spark nulls any field equal to ``nullValue``, so the reader is given a
@@ -73,21 +76,80 @@ def _text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+LINE_SCHEMA = (
+    "file string, block long, value string, line long, parity long, odd long, if_outside long, if_inside long"
+)
+
+
+def quoted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines of text files with what each split of a file can tell about its own quotes.
+
+    ``line`` is the place in the split and ``odd`` is 1 if the line changes
+    between inside and outside quotes.  ``parity`` is 1 if an odd number of
+    quotes stands before the line in its split.  ``if_outside`` and
+    ``if_inside`` count the records begun so far if the split itself begins
+    outside or inside quotes.  Blank lines begin no record.
+    """
+
+    def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, line, quotes, begun = None, 0, 0, [0, 0]
+        for batch in batches:
+            runs = pc.run_end_encode(batch["split"])
+            start = 0
+            for split, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                if split != current:
+                    current, line, quotes, begun = split, 0, 0, [0, 0]
+                part = batch.slice(start, end - start)
+                start = end
+                odd = pc.count_substring(part["value"], '"').to_numpy(zero_copy_only=False).astype(np.int64) % 2
+                parity = (quotes + np.cumsum(odd) - odd) % 2
+                solid = ~pc.is_in(part["value"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+                counts = [begun[side] + np.cumsum(solid & (parity == side)) for side in (0, 1)]
+                places = np.arange(line, line + len(odd))
+                columns = [part["file"], part["block"], part["value"], *map(pa.array, (places, parity, odd, *counts))]
+                names = ["file", "block", "value", "line", "parity", "odd", "if_outside", "if_inside"]
+                yield pa.RecordBatch.from_arrays(columns, names)
+                line, quotes, begun = line + len(odd), quotes + int(odd.sum()), [int(c[-1]) for c in counts]
+
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.option("lineSep", "\n").text(list(paths)).select(*place, "value")
+    return lines.withColumn("split", F.concat_ws(" ", "block", "file")).mapInArrow(annotate, LINE_SCHEMA)
+
+
+def csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Text of every CSV record as ``(file, record, text)``, numbered from 1 within its file, header included.
+
+    Only records that hold line breaks are shuffled, to join their lines.
+    """
+    lines = stored(quoted_lines(spark, paths), "csv-lines")
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.max("if_outside").alias("outside"), F.max("if_inside").alias("inside"))
+    splits = splits.withColumn("quoted", F.coalesce(F.sum("odd").over(before) % 2, F.lit(0)))
+    begun = F.when(F.col("quoted") == 0, F.col("outside")).otherwise(F.col("inside"))
+    splits = splits.withColumn("earlier", F.coalesce(F.sum(begun).over(before), F.lit(0)))
+    # One short row for each split of a file, which Spark makes up to 128 MB large.
+    placed = lines.join(F.broadcast(splits.select("file", "block", "quoted", "earlier")), ["file", "block"])
+    number = F.col("earlier") + F.when(F.col("quoted") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))
+    outside = F.col("parity") == F.col("quoted")
+    placed = placed.select("file", "block", "line", "value", "odd", number.alias("record"), outside.alias("outside"))
+    single = F.col("outside") & (F.col("odd") == 0)
+    whole = placed.where(single & ~F.col("value").isin("", "\r")).select("file", "record", F.col("value").alias("text"))
+    pieces = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    joined = placed.where(~single).groupBy("file", "record").agg(F.array_join(pieces["value"], "\n").alias("text"))
+    return whole.unionByName(joined)
+
+
 def read_csv_group(spark: SparkSession, files: Sequence[SnapshotFile]) -> DataFrame:
     """Rows of files sharing one header, with ``batch_id`` and ``line_no``."""
     header = files[0].header
-    batch_of = {f.path: f.batch_id for f in files}
-    reader = spark.read.options(**READ_OPTIONS).schema(_text_schema(header))
-    df = reader.csv([f.path for f in files]).withColumn("_file", F.col("_metadata.file_path"))
-    scanned = materialize(df.withColumn("_mid", F.monotonically_increasing_id()))
-    starts = scanned.groupBy("_file").agg(F.min("_mid").alias("_start"))
-    # One row per file: a bounded broadcast.
-    numbered = scanned.join(F.broadcast(starts), "_file")
-    batch = F.create_map(*[x for p, b in batch_of.items() for x in (F.lit(p), F.lit(b))])
-    cols = [F.col(c) if c in header else F.lit(None).cast("string").alias(c) for c in CATALOG_COLUMNS]
-    return numbered.select(
-        F.coalesce(batch[F.col("_file")], F.regexp_extract("_file", r"dataset_([^/]+)\.csv", 1)).alias("batch_id"),
-        (F.col("_mid") - F.col("_start") + 1).alias("line_no"),
+    options = {k: v for k, v in READ_OPTIONS.items() if k != "header"} | {"lineSep": "\n"}
+    records = csv_records(spark, [f.path for f in files]).where("record > 1")
+    fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), _text_schema(header).toDDL(), options)
+    batch = F.create_map(*[F.lit(x) for f in files for x in (f.path, f.batch_id)])
+    cols = [F.col(f"fields.`{c}`") if c in header else F.lit(None).cast("string").alias(c) for c in CATALOG_COLUMNS]
+    return records.withColumn("fields", fields).select(
+        F.coalesce(batch[F.col("file")], F.regexp_extract("file", r"dataset_([^/]+)\.csv", 1)).alias("batch_id"),
+        (F.col("record") - 1).alias("line_no"),
         *cols,
     )
 
