@@ -138,29 +138,57 @@ def _trimmed(codes: np.ndarray) -> np.ndarray:
 
 
 def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int]:
-    """Best place ``(start, end, edits)`` of the whole item in a short region; edits beyond ``budget`` mean none.
+    """Best place ``(start, end, edits)`` of the whole item in a region; edits beyond ``budget`` mean none.
 
-    Rows follow the item, columns the region, so the region's length bounds
-    the band.  Each cell carries where its path entered.
+    The fewest edits win, then the latest start.  The band first allows few
+    edits and grows until it finds a place, so slightly edited items are quick.
     """
-    n = len(region)
     exact = region.tobytes().find(item.tobytes())
     while exact >= 0 and exact % item.itemsize:
         exact = region.tobytes().find(item.tobytes(), exact + 1)
     if exact >= 0:
         return exact // item.itemsize, exact // item.itemsize + len(item), 0
-    columns = np.arange(n + 1)
-    # A cell is edits * big - start: the fewest edits win, then the latest start.
+    limit = min(budget, 8)
+    while (found := banded(item, region, limit)) is None and limit < budget:
+        limit = min(budget, 4 * limit)
+    return found or (0, 0, budget + 1)
+
+
+def banded(item: np.ndarray, region: np.ndarray, limit: int) -> tuple[int, int, int] | None:
+    """Best place of the item with at most ``limit`` edits, from the diagonals that so few edits can reach.
+
+    Cell d of a row stands for the diagonal d - limit.  Only the stretch
+    between the outermost diagonals still within the limit is computed.
+    """
+    m, n = len(item), len(region)
+    width = n - m + 2 * limit + 1
+    if width <= limit:
+        return None
+    # A cell is edits * big - start.
     big = np.int64(1) << 32
-    row = -columns.astype(np.int64)
+    column = np.arange(width + 1) - limit
+    row = np.where((column >= 0) & (column <= n), -column, (limit + 1) * big)
+    row[width] = (limit + 1) * big
+    steps = np.arange(width) * big
+    outside = np.full(limit, 0xFFFFFFFF, np.uint32)
+    text = np.concatenate([outside, region, outside, outside[:1]])
+    low, high = 0, width
     for i, code in enumerate(item.tolist()):
-        change = np.concatenate([[row[0] + big], np.minimum(row[:-1] + big * (region != code), row[1:] + big)])
-        row = np.minimum.accumulate(change - columns * big) + columns * big
-        if row.min() > budget * big:
-            return 0, 0, budget + 1
-    end = int(row.argmin())
-    edits = -(-int(row[end]) // int(big))
-    return edits * int(big) - int(row[end]), end, edits
+        change = np.minimum(row[low:high] + big * (text[i + low : i + high] != code), row[low + 1 : high + 1] + big)
+        change -= steps[: high - low]
+        np.minimum.accumulate(change, out=change)
+        change += steps[: high - low]
+        row[low:high] = change
+        within = np.flatnonzero(change <= limit * big)
+        if not len(within):
+            return None
+        low, high = max(0, low + int(within[0]) - 1), min(width, low + int(within[-1]) + 1 + limit)
+    ends = row[: n - m + limit + 1]
+    best = int(ends.argmin())
+    if ends[best] > limit * big:
+        return None
+    edits = -(-int(ends[best]) // int(big))
+    return edits * int(big) - int(ends[best]), m + best - limit, edits
 
 
 def benchmark_indexes(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> list[BenchmarkIndex]:

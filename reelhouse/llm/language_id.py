@@ -21,6 +21,8 @@ WIDTH = 1024
 UNKNOWN = "und"
 #: Characters bundled at once; only memory depends on it.
 CHUNK = 1 << 20
+#: Distinct trigrams whose vectors are held at once; only memory depends on it.
+BLOCK = 1 << 13
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -49,12 +51,17 @@ def bundle(texts: list[str], groups: list[int] | None = None, size: int = 0) ->
     place, kinds = pd.factorize(np.concatenate([np.empty(0, np.int64), *grams]))
     if not len(kinds):
         return np.zeros((size, WIDTH), np.float32)
-    counts = np.bincount(owner * len(kinds) + place, minlength=size * len(kinds)).reshape(size, -1).astype(np.float32)
     letters, at = np.unique(np.stack([kinds >> 42, kinds >> 21 & 0x1FFFFF, kinds & 0x1FFFFF]), return_inverse=True)
-    signs = letter_vectors(letters)
     at = at.reshape(3, -1)
-    bound = np.roll(signs, 2, 1)[at[0]] * np.roll(signs, 1, 1)[at[1]] * signs[at[2]]
-    return counts @ bound.astype(np.float32)
+    third = letter_vectors(letters)
+    first, second = np.roll(third, 2, 1), np.roll(third, 1, 1)
+    total = np.zeros((size, WIDTH), np.float32)
+    for start in range(0, len(kinds), BLOCK):
+        a, b, c = at[:, start : start + BLOCK]
+        here = (place >= start) & (place < start + BLOCK)
+        counts = np.bincount(owner[here] * len(a) + place[here] - start, minlength=size * len(a)).reshape(size, -1)
+        total += counts.astype(np.float32) @ (first[a] * second[b] * third[c]).astype(np.float32)
+    return total
 
 
 def chunks(texts: list[str]) -> Iterator[slice]:

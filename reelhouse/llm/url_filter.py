@@ -65,51 +65,64 @@ def url_tokens(host: Column, path: Column) -> Column:
     )
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Rules ``(tokens, verdict, confidence, support)`` from rows ``(tokens, verdict)``.
+def token_groups(labelled: DataFrame) -> DataFrame:
+    """Rows ``(token, group)``; tokens that occur in exactly the same labelled URLs share a group.
 
-    A rule that a shorter one of the same verdict covers at no less confidence
-    is pruned, as it can never change a decision.
+    Grouping keeps the number of rules small: n such tokens would otherwise
+    give a rule for each of their 2^n - 1 combinations, all alike.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT_TOKEN), "verdict"))).alias("items"))
+    rows = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"))
+    sums = [F.sum(F.col(c) % 2**31).alias(c) for c in ("a", "b")]
+    return rows.groupBy("token").agg(F.count("*").alias("n"), *sums).select("token", F.xxhash64("n", "a", "b").alias("group"))
+
+
+def mine_rules(labelled: DataFrame, groups: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Rules ``(groups, verdict, confidence, support)`` from rows ``(tokens, verdict)``.
+
+    A rule is pruned if leaving out one of its groups gives a rule of the same
+    verdict and no less confidence, as it can then never change a decision.
+    """
+    rows = labelled.withColumn("row", F.monotonically_increasing_id())
+    rows = stored(rows.select("row", "verdict", F.explode_outer("tokens").alias("token")), "labelled-tokens")
+    found = rows.join(groups, "token", "left").groupBy("row", "verdict").agg(F.collect_set(F.col("group").cast("string")).alias("groups"))
+    baskets = found.select(F.concat("groups", F.array(F.concat(F.lit(VERDICT_TOKEN), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0].startswith(VERDICT_TOKEN)).select(
-        F.array_sort("antecedent").alias("tokens"),
+        F.array_sort(F.col("antecedent").cast("array<long>")).alias("groups"),
         F.substring(F.col("consequent")[0], len(VERDICT_TOKEN) + 1, 100).alias("verdict"),
         "confidence",
         "support",
     )
     rules = stored(rules, "url-rules")
-    shorter = rules.select(
-        F.explode("tokens").alias("token"), F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("least")
-    )
+    shorter = rules.select(F.col("groups").alias("part"), "verdict", F.col("confidence").alias("least"))
     covered = (
-        rules.select("tokens", "verdict", "confidence", F.explode("tokens").alias("token"))
-        .join(shorter, ["token", "verdict"])
-        .where((F.size("part") < F.size("tokens")) & (F.col("least") >= F.col("confidence")))
-        .where(F.size(F.array_except("part", "tokens")) == 0)
-        .select("tokens", "verdict")
+        rules.select("groups", "verdict", "confidence", F.explode("groups").alias("group"))
+        .withColumn("part", F.array_remove("groups", F.col("group")))
+        .join(shorter, ["part", "verdict"])
+        .where("least >= confidence")
+        .select("groups", "verdict")
         .distinct()
     )
-    return rules.join(covered, ["tokens", "verdict"], "left_anti")
+    return rules.join(covered, ["groups", "verdict"], "left_anti")
 
 
-def judge_tokens(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_tokens(baskets: DataFrame, groups: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows ``(tokens, mined)`` for each distinct token set that a rule matches.
 
-    The rules form an inverted index from token to rule.  A rule matches when
-    as many of its tokens are found as it has; the most confident match
-    decides, then the better supported, then ``block`` before ``allow``.
+    The rules form an inverted index from group to rule.  A rule matches when
+    a token of each of its groups is found; the most confident match decides,
+    then the better supported, then ``block`` before ``allow``.
     """
-    numbered = rules.withColumn("rule_id", F.xxhash64("tokens", "verdict"))
+    numbered = rules.withColumn("rule_id", F.xxhash64("groups", "verdict"))
     index = numbered.select(
-        F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"), "verdict", "confidence", "support"
+        F.explode("groups").alias("group"), "rule_id", F.size("groups").alias("needed"), "verdict", "confidence", "support"
     )
     found = (
         baskets.select("tokens", F.explode("tokens").alias("token"))
-        .join(index, "token")
+        .join(groups, "token")
+        .join(index, "group")
         .groupBy("tokens", "rule_id", "needed", "verdict", "confidence", "support")
-        .agg(F.count("*").alias("found"))
+        .agg(F.count_distinct("group").alias("found"))
         .where("found = needed")
     )
     best = F.max(F.struct("confidence", "support", F.col("verdict").alias("mined")))
@@ -137,8 +150,9 @@ def filter_urls(
     urls = urls.withColumn("tokens", F.array_sort(url_tokens(F.col("host"), F.col("path"))))
     urls = stored(urls, "urls")
     labelled = urls.where("entry is not null").select("tokens", "entry.verdict")
-    rules = mine_rules(labelled, min_support, min_confidence)
-    judged = stored(judge_tokens(urls.where("entry is null").select("tokens").distinct(), rules), "url-verdicts")
+    groups = stored(token_groups(labelled), "url-token-groups")
+    rules = mine_rules(labelled, groups, min_support, min_confidence)
+    judged = stored(judge_tokens(urls.where("entry is null").select("tokens").distinct(), groups, rules), "url-verdicts")
     return urls.join(judged, "tokens", "left").select(
         "page_id",
         "host",
