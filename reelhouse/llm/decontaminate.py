@@ -8,7 +8,9 @@ every such place, and a banded alignment decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.llm.shared import lower_codes
+from reelhouse.session import stored
 
 Q = 10
 #: Edits allowed per character of an item.
@@ -191,28 +194,54 @@ def banded(item: np.ndarray, region: np.ndarray, limit: int) -> tuple[int, int,
     return edits * int(big) - int(ends[best]), m + best - limit, edits
 
 
-def benchmark_indexes(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> list[BenchmarkIndex]:
-    """Indexes that together hold the whole benchmark, each of about INDEX_CHARS characters.
+def benchmark_indexes(benchmark: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[BenchmarkIndex]:
+    """Indexes that together hold the whole benchmark, each of about INDEX_CHARS characters or one longer item.
 
-    Repeated rows count once; items with a NULL id or text are left out.
+    They come one at a time, so that neither Spark's driver nor a task has to
+    hold more than one.  Repeated rows count once; items with a NULL id or
+    text are left out.
     """
     items = benchmark.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna().distinct()
+    items = stored(items, "benchmark-items")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // INDEX_CHARS + 1
     part = F.pmod(F.xxhash64("id", "text"), F.lit(parts))
-    return [BenchmarkIndex.build([(r["id"], r["text"]) for r in items.where(part == p).orderBy("id").collect()]) for p in range(parts)]
+    for p in range(parts):
+        yield BenchmarkIndex.build([(r["id"], r["text"]) for r in items.where(part == p).orderBy("id").collect()])
 
 
-def leaks_in(text: Column, indexes: list[BenchmarkIndex]) -> Column:
-    """Leaks in each whole text as an array of structs (item, start, end, edits); NULL texts have none."""
+def leaks_in(text: Column, index: BenchmarkIndex) -> Column:
+    """Leaks of an index's items in each whole text as an array of structs (item, start, end, edits); NULL texts have none."""
     kind = T.ArrayType(T.StructType().add("item", "long").add("start", "long").add("end", "long").add("edits", "integer"))
 
-    def search(index: BenchmarkIndex) -> Column:
-        @F.arrow_udf(kind)
-        def found(texts: pa.Array) -> pa.Array:
-            rows = [index.leaks(t.as_py() or "") for t in texts]
-            return pa.array([[dict(zip(LEAK.names, leak, strict=True)) for leak in row] for row in rows], pa.list_(LEAK))
+    @F.arrow_udf(kind)
+    def found(texts: pa.Array) -> pa.Array:
+        rows = [index.leaks(t.as_py() or "") for t in texts]
+        return pa.array([[dict(zip(LEAK.names, leak, strict=True)) for leak in row] for row in rows], pa.list_(LEAK))
 
-        return found(text)
+    return found(text)
 
-    return F.concat(*[search(index) for index in indexes])
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows ``(key, item_id, start, end, edits)``, one for each place where a text repeats a benchmark item.
+
+    The documents are read once for each index of the benchmark, and each
+    pass writes what it finds.  Empty tables give no rows.
+    """
+    found = []
+    for index in benchmark_indexes(benchmark):
+        leaks = docs.select(key, F.explode(leaks_in(F.col(text), index)).alias("leak"))
+        found.append(stored(leaks.select(key, F.col("leak.item").alias("item_id"), "leak.start", "leak.end", "leak.edits"), "leaks"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that repeat no benchmark item; those with a NULL text stay.
+
+    Each further index of the benchmark reads only what the one before left.
+    """
+    indexes = benchmark_indexes(benchmark)
+    clean = docs.where(F.size(leaks_in(F.col(text), next(indexes))) == 0)
+    for index in indexes:
+        clean = stored(clean, "leak-free-documents").where(F.size(leaks_in(F.col(text), index)) == 0)
+    return clean

@@ -91,10 +91,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Places where a document repeats a benchmark item, small edits included."""
-    docs = open_table(spark, folder, "documents")
-    indexes = decontaminate.benchmark_indexes(open_table(spark, folder, "benchmark"))
-    found = docs.select("doc_id", F.explode(decontaminate.leaks_in(F.col("text"), indexes)).alias("leak"))
-    return found.select("doc_id", F.col("leak.item").alias("item_id"), "leak.start", "leak.end", "leak.edits")
+    return decontaminate.find_leaks(open_table(spark, folder, "documents"), open_table(spark, folder, "benchmark"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
