@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    indexes = decontaminate.benchmark_indexes(open_table(spark, folder, "benchmark"))
-    return docs.where(F.size(decontaminate.leaks_in(F.col("text"), indexes)) == 0)
+    return decontaminate.without_leaks(docs, open_table(spark, folder, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
