@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import audit, clean, dimensional, multivalue, profile, quality, runlog
-from reelhouse.plans import analytics, dashboard, duplicates, history, pipeline, raw
+from reelhouse.plans import analytics, dashboard, duplicates, history, pipeline, raw, reconcile, tiles
 from reelhouse.plans.gold import GOLD_SOURCE_COLUMNS, GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
 from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, STAGING_COLUMNS, TEXT_COLUMNS
@@ -449,6 +449,37 @@ def duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicate_movies(_all_silver(spark, folder, ["title", "release_date", "imdb_id"]))
 
 
+def merge_duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table with one row per film, however many movie ids carry it, written as a table."""
+    silver = stored(_all_silver(spark, folder, [*MOVIE_SOURCE, "original_language", "status", "imdb_id"]), "film-sources")
+    t = FeedTables(spark, folder)
+    fact = GoldBuild(silver, prior_languages=t.warehouse_languages, run_ts=default_run_ts(t.snapshot_files), reused=False).fact_movies
+    return stored(duplicates.merge_films(fact, duplicates.duplicate_movies(silver)), "films")
+
+
+def dashboard_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dashboard tiles as they stood after every capture day."""
+    silver = stored(_all_silver(spark, folder, history.HISTORY_ATTRIBUTES), "silver-states")
+    return tiles.dashboard_history(history.movie_history(silver), silver, FeedTables(spark, folder).warehouse_languages)
+
+
+def dashboard_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tiles and charts after the newest day's load changed the stored sums of all earlier days."""
+    t = FeedTables(spark, folder)
+    store = GoldStore(spark, scratch_path(spark, "dashboard"), rebuilt=True)
+    silver = stored(_all_silver(spark, folder, tiles.STATE_COLUMNS), "silver-states")
+    newest = F.col("ingest_date") == silver.agg(F.max("ingest_date")).scalar()
+    for load in (silver.where(~newest), silver.where(newest)):
+        tiles.load_cells(store, load, t.warehouse_languages)
+    return tiles.cell_panels(store.read("cells"), store.read("languages"))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every raw row of every file, and how many values typing lost."""
+    t = FeedTables(spark, folder)
+    return reconcile.load_reconciliation(t.catalog_rows, t.snapshot_files)
+
+
 # ---- run log ----------------------------------------------------------------
 def layer_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, outcomes and duration median/max per layer of the run log."""

@@ -37,36 +37,37 @@ def publish_star(build: GoldBuild, store: GoldStore) -> None:
     store.publish(tables, check=lambda written: audit.assert_clean(star_report(written)))
 
 
+def panel_rows(panel: str, table: DataFrame, measures: list[str], label: str | None = None) -> DataFrame:
+    """Rows (panel, position, measure, label, value) of one panel's table."""
+    if "rank" in table.columns:
+        position = F.col("rank")
+    elif label is None:
+        position = F.lit(1)
+    else:
+        order = [F.col(label)] if panel == "movies_by_year" else [F.col(measures[0]).desc(), F.col(label)]
+        position = F.row_number().over(Window.orderBy(*order))  # one row per language, status or year
+    numbers = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    name = F.lit(None) if label is None else F.col(label)
+    placed = table.select(F.lit(panel).alias("panel"), position.cast("int").alias("position"), name.cast("string").alias("label"), numbers.alias("n"))
+    return placed.select("panel", "position", "label", F.inline("n")).select("panel", "position", "measure", "label", "value")
+
+
 def dashboard_panels(fact: DataFrame, dim_language: DataFrame, dim_status: DataFrame) -> DataFrame:
     """Every number of the ten dashboard panels: (panel, position, measure, label, value).
 
     Single values have position 1 and no label.  Rankings keep their rank,
     years ascend, and other panels go from the greatest number down, ties by label.
     """
-
-    def rows(panel: str, table: DataFrame, measures: list[str], label: str | None = None) -> DataFrame:
-        if "rank" in table.columns:
-            position = F.col("rank")
-        elif label is None:
-            position = F.lit(1)
-        else:
-            order = [F.col(label)] if panel == "movies_by_year" else [F.col(measures[0]).desc(), F.col(label)]
-            position = F.row_number().over(Window.orderBy(*order))  # one row per language, status or year
-        numbers = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-        name = F.lit(None) if label is None else F.col(label)
-        placed = table.select(F.lit(panel).alias("panel"), position.cast("int").alias("position"), name.cast("string").alias("label"), numbers.alias("n"))
-        return placed.select("panel", "position", "label", F.inline("n")).select("panel", "position", "measure", "label", "value")
-
     panels = [
-        rows("total_movies", analytics.total_movies(fact), ["value"]),
-        rows("total_revenue", analytics.total_revenue(fact), ["value"]),
-        rows("average_rating", analytics.average_rating(fact), ["value"]),
-        rows("total_languages", analytics.total_languages(dim_language), ["value"]),
-        rows("top_profit", analytics.top_profit(fact), ["profit"], "title"),
-        rows("revenue_by_language", analytics.revenue_by_language(fact, dim_language), ["total_revenue"], "language_code"),
-        rows("rating_by_language", analytics.rating_by_language(fact, dim_language), ["avg_rating"], "language_code"),
-        rows("top_popularity", analytics.top_popularity(fact), ["popularity", "rating", "votes", "release_year", "revenue_musd"], "title"),
-        rows("status_distribution", analytics.status_distribution(fact, dim_status), ["total"], "status"),
-        rows("movies_by_year", analytics.movies_by_year(fact), ["total"], "release_year"),
+        panel_rows("total_movies", analytics.total_movies(fact), ["value"]),
+        panel_rows("total_revenue", analytics.total_revenue(fact), ["value"]),
+        panel_rows("average_rating", analytics.average_rating(fact), ["value"]),
+        panel_rows("total_languages", analytics.total_languages(dim_language), ["value"]),
+        panel_rows("top_profit", analytics.top_profit(fact), ["profit"], "title"),
+        panel_rows("revenue_by_language", analytics.revenue_by_language(fact, dim_language), ["total_revenue"], "language_code"),
+        panel_rows("rating_by_language", analytics.rating_by_language(fact, dim_language), ["avg_rating"], "language_code"),
+        panel_rows("top_popularity", analytics.top_popularity(fact), ["popularity", "rating", "votes", "release_year", "revenue_musd"], "title"),
+        panel_rows("status_distribution", analytics.status_distribution(fact, dim_status), ["total"], "status"),
+        panel_rows("movies_by_year", analytics.movies_by_year(fact), ["total"], "release_year"),
     ]
     return reduce(DataFrame.unionByName, panels)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import strip
+from reelhouse.operators.clean import profit_expr
 from reelhouse.operators.components import connected_components
 from reelhouse.plans.gold import current_movie_rows
 from reelhouse.session import stored
@@ -48,3 +49,28 @@ def duplicate_movies(silver: DataFrame) -> DataFrame:
     return current.join(films, F.col("id") == F.col("node")).select(
         F.col("component").alias("film_id"), F.col("id").alias("movie_id"), "title"
     )
+
+
+def merge_films(fact: DataFrame, films: DataFrame) -> DataFrame:
+    """The fact table with one row per film instead of one per movie id.
+
+    ``films`` is the result of ``duplicate_movies``.  Each attribute comes from
+    the movie with the most votes that has it, and measures prefer one above
+    zero, since zero means unknown.  ``movie_ids`` lists the film's movies.
+    """
+    order = [F.col("vote_count").isNull(), F.bitwise_not("vote_count"), F.col("movie_id")]
+
+    def first(column: str, measure: bool = False) -> Column:
+        rank = F.struct(*([~(F.col(column) > 0)] if measure else []), *order)
+        return F.min_by(column, F.when(F.col(column).isNotNull(), rank)).alias(column)
+
+    names = fact.join(films.select("movie_id", "film_id"), "movie_id", "left").withColumn("film_id", F.coalesce("film_id", "movie_id"))
+    merged = names.groupBy("film_id").agg(
+        F.sort_array(F.collect_list("movie_id")).alias("movie_ids"),
+        *[first(c) for c in ("title", "release_date", "dim_language_id", "dim_status_id")],
+        *[first(c, measure=True) for c in ("revenue", "budget", "vote_average", "vote_count", "popularity")],
+    )
+    return merged.withColumn("profit", profit_expr()).select(
+        "film_id", "movie_ids", "title", "release_date", "revenue", "budget", "profit", "vote_average", "vote_count",
+        "popularity", "dim_language_id", "dim_status_id",
+    )

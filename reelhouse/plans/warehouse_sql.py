@@ -831,3 +831,61 @@ SELECT batch_id, len(bad) = 0 AS success, 'Validation completed successfully' AS
        list_filter(good, lambda x: list_contains(earlier, x)) AS recovered
 FROM g
 """
+
+_CELLS_LOST = " + ".join(f"(CASE WHEN r.{c} NOT IN ({_TOKENS}) AND t.{c} IS NULL THEN 1 ELSE 0 END)" for c in _PARSERS)
+LOAD_RECONCILIATION_SQL = _BASE + f""",
+t AS ({_ALL_ROWS}),
+raw_counts AS (
+  SELECT batch_id, count(*) AS row_count, sum({_CELLS_LOST}) AS lost FROM catalog_rows r JOIN t USING (batch_id, line_no) GROUP BY batch_id
+),
+placed AS (
+  SELECT s.*, row_number() OVER (PARTITION BY ingest_date, id ORDER BY batch_id, line_no) AS rn,
+         max(ingest_date) OVER (PARTITION BY id) AS newest
+  FROM silver s
+),
+kept AS (
+  SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE id IS NULL) AS keyless, count(*) FILTER (WHERE id IS NOT NULL AND rn > 1) AS shadowed,
+         count(*) FILTER (WHERE id IS NOT NULL AND rn = 1 AND ingest_date < newest) AS superseded,
+         count(*) FILTER (WHERE id IS NOT NULL AND rn = 1 AND ingest_date = newest) AS current
+  FROM placed GROUP BY batch_id
+)
+SELECT f.batch_id, coalesce(row_count, 0)::BIGINT AS row_count, coalesce(row_count - n, 0)::BIGINT AS repeated, coalesce(keyless, 0) AS keyless,
+       coalesce(shadowed, 0) AS shadowed, coalesce(superseded, 0) AS superseded, coalesce(current, 0) AS current, coalesce(lost, 0)::BIGINT AS lost_values
+FROM files f LEFT JOIN raw_counts USING (batch_id) LEFT JOIN kept USING (batch_id)
+"""
+
+DASHBOARD_HISTORY_SQL = _BASE + f""",
+days AS (SELECT DISTINCT ingest_date AS day FROM silver),
+states AS (
+  SELECT * FROM (
+    SELECT day, s.*, row_number() OVER (PARTITION BY day, id ORDER BY ingest_date DESC, batch_id, line_no) AS rn
+    FROM days JOIN silver s ON s.ingest_date <= day AND id IS NOT NULL
+  ) WHERE rn = 1
+),
+tiles AS (
+  SELECT day, count(*) AS total_movies, CAST(sum(CASE WHEN revenue > 0 THEN revenue END) AS DECIMAL(30,2)) AS total_revenue,
+         {_mean2("CASE WHEN vote_average > 0 THEN vote_average END")} AS average_rating
+  FROM states GROUP BY day
+)
+SELECT day AS ingest_date, coalesce(total_movies, 0) AS total_movies, total_revenue, average_rating,
+       (SELECT count(*) FROM (SELECT language_code FROM warehouse_languages UNION
+                              SELECT original_language FROM silver WHERE ingest_date <= day AND original_language IS NOT NULL)) AS total_languages
+FROM days LEFT JOIN tiles USING (day)
+"""
+
+_BY_VOTES = "ORDER BY vote_count DESC NULLS LAST, movie_id"
+_FILM_TEXT = ", ".join(f"first({c} {_BY_VOTES}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in ("title", "release_date", "dim_language_id", "dim_status_id"))
+_FILM_MEASURES = ", ".join(
+    f"coalesce(first({c} {_BY_VOTES}) FILTER (WHERE {c} > 0), first({c} {_BY_VOTES}) FILTER (WHERE {c} IS NOT NULL)) AS {c}"
+    for c in ("revenue", "budget", "vote_average", "vote_count", "popularity")
+)
+FILMS_SQL = DUPLICATE_MOVIES_SQL.rpartition("\nSELECT ")[0] + f""",
+film AS (SELECT a AS movie_id, min(b) AS film_id FROM reach GROUP BY a),
+merged AS (
+  SELECT coalesce(film_id, movie_id) AS film_id, list_sort(list(movie_id)) AS movie_ids, {_FILM_TEXT}, {_FILM_MEASURES}
+  FROM fact LEFT JOIN film USING (movie_id) GROUP BY 1
+)
+SELECT film_id, movie_ids, title, release_date, revenue, budget, CAST(revenue - budget AS DECIMAL(21,2)) AS profit,
+       vote_average, vote_count, popularity, dim_language_id, dim_status_id
+FROM merged
+"""

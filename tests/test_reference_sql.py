@@ -79,6 +79,9 @@ CASES = [
     ("stale_links", W.STALE_LINKS_SQL, ["bridge", "movie_id", "member"]),
     ("profile_drift", W.PROFILE_DRIFT_SQL, ["ingest_date", "column_name"]),
     ("duplicate_movies", W.DUPLICATE_MOVIES_SQL, ["movie_id"]),
+    ("merge_duplicate_movies", W.FILMS_SQL, ["film_id"]),
+    ("dashboard_history", W.DASHBOARD_HISTORY_SQL, ["ingest_date"]),
+    ("load_reconciliation", W.LOAD_RECONCILIATION_SQL, ["batch_id"]),
 ]
 
 # Multi-step loads: each runs many small jobs, so they are compared on one table folder.
