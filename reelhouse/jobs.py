@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import audit, clean, dimensional, multivalue, profile, quality, runlog
-from reelhouse.plans import analytics, dashboard, duplicates, history, pipeline, raw, reconcile, tiles
+from reelhouse.plans import analytics, conform, dashboard, duplicates, history, pipeline, raw, reconcile, tiles
 from reelhouse.plans.gold import GOLD_SOURCE_COLUMNS, GoldBuild, default_run_ts, dim_movies_rows
 from reelhouse.plans.silver import latest_silver, silver_rows
 from reelhouse.schema import CATALOG_COLUMNS, LIST_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, STAGING_COLUMNS, TEXT_COLUMNS
@@ -457,6 +457,11 @@ def merge_duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
     return stored(duplicates.merge_films(fact, duplicates.duplicate_movies(silver)), "films")
 
 
+def conform_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension members that spell one name differently, after merging them in all gold tables."""
+    return conform.conform_dimensions(gold_build(spark, folder), GoldStore(spark, scratch_path(spark, "conformed"), rebuilt=True))
+
+
 def dashboard_history(spark: SparkSession, folder: str) -> DataFrame:
     """The four dashboard tiles as they stood after every capture day."""
     silver = stored(_all_silver(spark, folder, history.HISTORY_ATTRIBUTES), "silver-states")

@@ -889,3 +889,29 @@ SELECT film_id, movie_ids, title, release_date, revenue, budget, CAST(revenue -
        vote_average, vote_count, popularity, dim_language_id, dim_status_id
 FROM merged
 """
+
+
+def _conformed(dimension: str, members: str, key: str, name: str, links: str, column: str) -> str:
+    """Members of one dimension with other spellings, and their links before and after merging."""
+    plain = f"regexp_replace({_strip(f'lower(nfc_normalize({name}))')}, '{_WS}+', ' ', 'g')"
+    return f"""
+SELECT * FROM (
+  WITH d AS (
+    SELECT {key} AS member_key, {name} AS member, min({key}) OVER w AS surviving_key, count(*) OVER w AS n
+    FROM ({members}) WINDOW w AS (PARTITION BY {plain})
+  ),
+  l AS (SELECT movie_id, member_key, surviving_key FROM ({links}) k JOIN d ON k.{column} = d.member_key)
+  SELECT '{dimension}' AS dimension, member_key, member, surviving_key,
+         (SELECT count(*) FROM l WHERE l.member_key = d.member_key) AS movies,
+         (SELECT count(DISTINCT movie_id) FROM l WHERE l.surviving_key = d.surviving_key) AS merged_movies
+  FROM d WHERE n > 1
+)"""
+
+
+CONFORM_DIMENSIONS_SQL = " UNION ALL ".join([
+    _conformed("dim_language", DIM_LANGUAGE_SQL, "id", "language_code", BRIDGE_MOVIE_LANGUAGE_SQL, "language_id"),
+    _conformed("dim_genre", DIM_GENRE_SQL, "genre_id", "genre_name", BRIDGE_MOVIE_GENRE_SQL, "genre_id"),
+    _conformed("dim_production_company", DIM_PRODUCTION_COMPANY_SQL, "company_id", "company_name", BRIDGE_MOVIE_PRODUCTION_COMPANY_SQL, "production_company_id"),
+    _conformed("dim_production_country", DIM_PRODUCTION_COUNTRY_SQL, "country_id", "country_name", BRIDGE_MOVIE_PRODUCTION_COUNTRY_SQL, "production_country_id"),
+    _conformed("dim_status", DIM_STATUS_SQL, "id", "status", FACT_MOVIES_SQL, "dim_status_id"),
+])

@@ -81,6 +81,7 @@ CASES = [
     ("duplicate_movies", W.DUPLICATE_MOVIES_SQL, ["movie_id"]),
     ("merge_duplicate_movies", W.FILMS_SQL, ["film_id"]),
     ("dashboard_history", W.DASHBOARD_HISTORY_SQL, ["ingest_date"]),
+    ("conform_dimensions", W.CONFORM_DIMENSIONS_SQL, ["dimension", "member_key"]),
     ("load_reconciliation", W.LOAD_RECONCILIATION_SQL, ["batch_id"]),
 ]
 
