@@ -168,10 +168,16 @@ def scan_snapshots(spark: SparkSession, files: Sequence[SnapshotFile]) -> DataFr
     return out
 
 
-def write_snapshot(rows: DataFrame, header: Sequence[str], folder: str) -> None:
-    """Write one snapshot's rows as one headered CSV file in ``header`` order."""
-    ordered = rows.repartition(1).sortWithinPartitions("line_no").select(*header)
-    ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+def by_snapshot(rows: DataFrame, batches: Sequence[str]) -> DataFrame:
+    """Rows of the given batches in line order, each batch in a task of its own, with its id also as ``snapshot``."""
+    numbers = rows.sparkSession.createDataFrame([*zip(batches, range(len(batches)), strict=True)], "snapshot string, _task int")
+    placed = rows.join(F.broadcast(numbers), F.col("batch_id") == F.col("snapshot"))  # one short row for each file
+    return placed.repartitionById(max(1, len(batches)), F.col("_task")).sortWithinPartitions("snapshot", "line_no").drop("_task")
+
+
+def write_snapshots(rows: DataFrame, batches: Sequence[str], header: Sequence[str], root: str) -> None:
+    """Write each batch as one headered CSV file in ``header`` order, below ``root/snapshot=<batch_id>``."""
+    by_snapshot(rows, batches).select(*header, "snapshot").write.options(**WRITE_OPTIONS).partitionBy("snapshot").csv(root)
 
 
 _DAY_IN_PATH = re.compile(r"/(\d{4})/(\d{2})/(\d{2})/")

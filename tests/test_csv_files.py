@@ -62,3 +62,13 @@ def test_file_with_only_a_header_has_no_rows(spark, tmp_path):
     path = tmp_path / "dataset_none.csv"
     path.write_text(_file([]))
     assert scan_snapshots(spark, [SnapshotFile(str(path), "none", HEADER)]).count() == 0
+
+
+def test_snapshots_with_one_header_are_written_together(spark, tmp_path):
+    from reelhouse.sources.csv_files import write_snapshots
+
+    # Made-up rows, out of order; "c" isn't asked for.
+    rows = spark.createDataFrame([("b", 2, "4"), ("a", 1, "1"), ("b", 1, "3"), ("a", 2, "2"), ("c", 1, "5")], "batch_id string, line_no long, id string")
+    write_snapshots(rows.repartition(3), ["b", "a"], ["id"], str(tmp_path / "out"))
+    found = {p.parent.name: p.read_text().split() for p in (tmp_path / "out").glob("*/*.csv")}
+    assert found == {"snapshot=a": ["id", "1", "2"], "snapshot=b": ["id", "3", "4"]}
