@@ -16,13 +16,14 @@ def run_quality_stream(
     checkpoint: str,
     schema,
     fmt: str = "parquet",
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
 ) -> DataFrame:
     """Process every file that has landed (then stop) and return all results so far.
 
     Each micro-batch evaluates the suite per file on that file's rows alone
     (columns missing from its header count as absent) and replaces that
-    file's result partition, so replaying a micro-batch changes nothing.
+    file's result partition, so replaying a micro-batch changes nothing.  It
+    takes all files that wait, up to about ``bytes_per_batch``.
     """
 
     def each(batch: DataFrame, epoch_id: int) -> None:
@@ -35,7 +36,7 @@ def run_quality_stream(
             .parquet(results_root)
         )
 
-    stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(landing)
+    stream = spark.readStream.schema(schema).format(fmt).option("maxBytesPerTrigger", bytes_per_batch).load(landing)
     query = (
         stream.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
