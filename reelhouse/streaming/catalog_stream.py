@@ -93,9 +93,13 @@ def run_catalog_stream(
     checkpoint: str,
     schema,
     fmt: str = "parquet",
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
 ) -> DataFrame:
-    """Process every landed file (then stop) and return the current movie table."""
+    """Process every landed file (then stop) and return the current movie table.
+
+    A micro-batch takes all files that wait, up to about ``bytes_per_batch``,
+    so its fixed cost doesn't come with every file.
+    """
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         tag = f"epoch-{epoch_id}"
@@ -120,7 +124,7 @@ def run_catalog_stream(
         added |= {"dim_movies": movies, STATE: fresh, FIRST_ROWS: firsts.select("ingest_date", "id", *ROW_KEY)}
         wh.gold.publish(added, tag, check_additions(current))
 
-    stream = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(landing)
+    stream = spark.readStream.schema(schema).format(fmt).option("maxBytesPerTrigger", bytes_per_batch).load(landing)
     query = (
         stream.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
