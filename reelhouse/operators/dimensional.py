@@ -11,6 +11,8 @@ the driver side of the plan, so the dimension can be of any size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +22,13 @@ from reelhouse.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def assign_keys(members: DataFrame, name: str, key: str, start: int) -> DataFrame:
-    """Number distinct ``members[name]`` from ``start`` in ascending binary order."""
+def assign_keys(members: DataFrame, name: str, key: str, start: int, order: Sequence[str] = ()) -> DataFrame:
+    """Number distinct ``members[name]`` from ``start`` by the ``order`` columns, then in ascending binary order."""
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     ordered = (
-        members.select(name)
-        .orderBy(name)
+        members.select(*order, name)
+        .orderBy(*order, name)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -55,19 +57,22 @@ def extend_dimension(
     candidates: DataFrame,
     name: str,
     key: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Prior members with their keys plus every new non-NULL candidate name.
 
     Names compare exactly (case, spaces and Unicode form count).  ``prior``
-    may be None for a dimension built from scratch.
+    may be None for a dimension built from scratch.  New members are numbered
+    by the least values of their ``order`` columns first.
     """
     spark = candidates.sparkSession
     if prior is None:
         prior = spark.createDataFrame([], f"{key} bigint, {name} string")
     prior = prior.select(F.col(key).cast("bigint").alias(key), F.col(name).cast("string").alias(name))
-    names = candidates.select(F.col(name)).where(F.col(name).isNotNull()).distinct()
+    named = candidates.select(*order, name).where(F.col(name).isNotNull())
+    names = named.groupBy(name).agg(*[F.min(c).alias(c) for c in order]) if order else named.distinct()
     new = names.join(prior.select(name), name, "left_anti")
-    keyed = assign_keys(new, name, key, max_key(prior, key) + 1)
+    keyed = assign_keys(new, name, key, max_key(prior, key) + 1, order)
     return prior.unionByName(keyed)
 
 

@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defaults, profit_expr
 from reelhouse.operators.dimensional import bridge_pairs, extend_dimension
 from reelhouse.operators.multivalue import explode_multivalue, normalize_multivalue
-from reelhouse.schema import LIST_COLUMNS, MOVIE_COLUMNS, ROW_KEY
+from reelhouse.schema import LIST_COLUMNS, MOVIE_ATTRIBUTES, MOVIE_COLUMNS, MOVIE_TABLE_COLUMNS, ROW_KEY
 from reelhouse.session import stored
 
 # (dimension, key column, name column, list field, bridge key column)
@@ -76,6 +76,47 @@ def dim_movies_rows(silver_day: DataFrame) -> DataFrame:
     return fill_defaults(first.select(*MOVIE_COLUMNS))
 
 
+def movie_day_rows(silver: DataFrame) -> DataFrame:
+    """First row of each (movie, capture day) with the loader's defaults, and its position."""
+    keyed = silver.select(*MOVIE_SOURCE_COLUMNS).where(F.col("id").isNotNull())
+    firsts = dedup_keep_first(keyed, ["ingest_date", "id"], ROW_KEY)
+    staged = derive_profit(firsts).withColumnRenamed("id", "movie_id")
+    return fill_defaults(staged.select("ingest_date", *ROW_KEY, *MOVIE_COLUMNS))
+
+
+def movies_from_state(state: DataFrame, prior: DataFrame, run_ts: Column) -> DataFrame:
+    """Movie rows of every movie in ``state``, from its day sequence and prior row.
+
+    A movie's days are a bounded sequence (one row per capture day), so the
+    window per movie is small even for the most frequent movie.
+    """
+    w = Window.partitionBy("movie_id").orderBy("ingest_date")
+    attrs = F.struct(*[F.col(c) for c in MOVIE_ATTRIBUTES])
+    seq = state.select("movie_id", "ingest_date", attrs.alias("_a"))
+    seq = seq.withColumn("_prev", F.lag("_a").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    p = prior.select("movie_id", F.struct(*[F.col(c) for c in MOVIE_ATTRIBUTES]).alias("_p"), "updated_at")
+    j = seq.join(p, "movie_id", "left")
+    before = F.when(F.col("_first"), F.col("_p")).otherwise(F.col("_prev"))
+    step_changed = (F.col("_first") & F.col("_p").isNull()) | ~before.eqNullSafe(F.col("_a"))
+    per_movie = j.groupBy("movie_id").agg(
+        F.max_by("_a", "ingest_date").alias("_cur"),
+        F.bool_or(step_changed).alias("_changed"),
+        F.first("updated_at", ignorenulls=True).alias("_prior_ts"),
+    )
+    return per_movie.select(
+        "movie_id",
+        *[F.col(f"_cur.{c}").alias(c) for c in MOVIE_ATTRIBUTES],
+        F.when(F.col("_changed"), run_ts.cast("timestamp")).otherwise(F.col("_prior_ts")).alias("updated_at"),
+    )
+
+
+def upsert_movie_days(movies: DataFrame, silver: DataFrame, run_ts: Column) -> DataFrame:
+    """The movie table after upserting the silver rows of several days, one day after the other."""
+    state = stored(movie_day_rows(silver), "movie-days")
+    others = movies.select(*MOVIE_TABLE_COLUMNS).join(state.select("movie_id").distinct(), "movie_id", "left_anti")
+    return others.unionByName(movies_from_state(state, movies, run_ts).select(*MOVIE_TABLE_COLUMNS))
+
+
 def current_movie_rows(silver_all: DataFrame, columns: Sequence[str] = MOVIE_SOURCE_COLUMNS) -> DataFrame:
     """Per movie id, its first silver row within the latest capture day holding it."""
     keyed = (
@@ -92,7 +133,8 @@ class GoldBuild:
     ``silver`` holds the silver rows (with ``ingest_date``); ``prior_*`` are
     the dimensions before this load (None builds from scratch).  Tables need
     only the silver columns that they are built from, and facts have the
-    attributes whose columns are there.  ``reused`` stores the silver rows,
+    attributes whose columns are there.  With a column ``step``, new members
+    get their keys step by step, as if each step were a load.  ``reused`` stores the silver rows,
     for builds that read them more than once.
     """
 
@@ -107,7 +149,8 @@ class GoldBuild:
         run_ts: Column | None = None,
         reused: bool = True,
     ):
-        silver = silver.select(*[c for c in GOLD_SOURCE_COLUMNS if c in silver.columns])
+        self.order = [c for c in ("step",) if c in silver.columns]
+        silver = silver.select(*self.order, *[c for c in GOLD_SOURCE_COLUMNS if c in silver.columns])
         self.silver = stored(silver, "silver-rows") if reused else silver
         self.prior_languages = prior_languages
         self.prior = {
@@ -126,8 +169,8 @@ class GoldBuild:
         dimension and its bridge both read it.
         """
         if field not in self._members:
-            parsed = normalize_multivalue(self.silver.select("id", field), [field])
-            self._members[field] = stored(explode_multivalue(parsed, ["id"], [field]), "list-members")
+            parsed = normalize_multivalue(self.silver.select("id", *self.order, field), [field])
+            self._members[field] = stored(explode_multivalue(parsed, ["id", *self.order], [field]), "list-members")
         return self._members[field]
 
     # ---- dimensions -------------------------------------------------------
@@ -137,8 +180,8 @@ class GoldBuild:
         if self.prior_languages is not None:
             key, name = self.prior_languages.columns[:2]
             prior = self.prior_languages.select(F.col(key).alias("id"), F.col(name).alias("language_code"))
-        codes = self.silver.select(F.col("original_language").alias("language_code"))
-        return extend_dimension(prior, codes, "language_code", "id")
+        codes = self.silver.select(*self.order, F.col("original_language").alias("language_code"))
+        return extend_dimension(prior, codes, "language_code", "id", self.order)
 
     @cached_property
     def dim_status(self) -> DataFrame:
@@ -149,11 +192,11 @@ class GoldBuild:
         """The dimension of one list column, extended with its new members."""
         if field not in self._dims:
             _, key, name, _ = LIST_DIMENSIONS[field]
-            names = self.list_members(field).select(F.col("member").alias(name))
+            names = self.list_members(field).select(*self.order, F.col("member").alias(name))
             prior = self.prior[field]
             if prior is not None:
                 prior = prior.select(F.col(prior.columns[0]).alias(key), F.col(prior.columns[1]).alias(name))
-            self._dims[field] = extend_dimension(prior, names, name, key)
+            self._dims[field] = extend_dimension(prior, names, name, key, self.order)
         return self._dims[field]
 
     @property

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from reelhouse.operators import audit, profile
 from reelhouse.operators.clean import dedup_keep_first
 from reelhouse.operators.dimensional import max_key, upsert_movies
-from reelhouse.plans.gold import LIST_DIMENSIONS, GoldBuild, dim_movies_rows
+from reelhouse.plans.gold import LIST_DIMENSIONS, GoldBuild, dim_movies_rows, upsert_movie_days
 from reelhouse.plans.raw import raw_ingest
 from reelhouse.plans.silver import capture_days, clean_and_type, restrict_to_batches
 from reelhouse.schema import CATALOG_COLUMNS, MOVIE_TABLE_COLUMNS, NON_CATEGORICAL, NUMERIC_COLUMNS, ROW_KEY, TEXT_COLUMNS
 from reelhouse.session import materialize
 from reelhouse.sources.gold_store import GoldStore
-from reelhouse.sources.raw_store import latest_day, read_day
+from reelhouse.sources.raw_store import RAW_COLUMNS, latest_day, read_day, read_raw, stored_days
 from reelhouse.sources.silver_store import read_silver, write_day_tables, write_silver
 
 log = logging.getLogger(__name__)
@@ -87,35 +87,60 @@ def silver_refresh(
     write_silver(silver, wh.silver)
     written = read_silver(spark, wh.silver).where(F.col("ingest_date") == F.lit(day))
     if with_profile:
-        write_day_tables(profile_tables(written), wh.profile, day)
+        write_day_tables(profile_tables(written), wh.profile, [day])
+    return written
+
+
+def day_steps(wh: Warehouse, steps: dict[str, dt.date]) -> DataFrame:
+    """(ingest_date, steps): the batch ids in ``steps`` of each capture day, in order; one short row for each day."""
+    days: dict[dt.date, list[str]] = {}
+    for batch in sorted(steps):
+        days.setdefault(steps[batch], []).append(batch)
+    return F.broadcast(wh.spark.createDataFrame([*days.items()], "ingest_date date, steps array<string>"))
+
+
+def refresh_days(wh: Warehouse, steps: dict[str, dt.date], with_profile: bool = True) -> DataFrame:
+    """What ``silver_refresh`` leaves after all files in ``steps`` (batch id and capture day), for all their days at once."""
+    days = set(steps.values())
+    if missing := days - set(stored_days(wh.spark, wh.raw)):
+        raise FileNotFoundError(f"raw partition {min(missing)} holds no snapshot file to refresh")
+    rows = read_raw(wh.spark, wh.raw).where(F.col("ingest_date").isin(*days)).join(day_steps(wh, steps), "ingest_date")
+    rows = rows.where(F.col("batch_id") <= F.element_at("steps", -1)).select(*RAW_COLUMNS)
+    write_silver(clean_and_type(dedup_keep_first(rows, ["ingest_date", "id"], ROW_KEY)), wh.silver)
+    written = read_silver(wh.spark, wh.silver).where(F.col("ingest_date").isin(*days))
+    if with_profile:
+        write_day_tables(profile_tables(written), wh.profile, days)
     return written
 
 
 def profile_tables(silver: DataFrame) -> dict[str, DataFrame]:
-    """The profile of one silver snapshot, one table per section."""
+    """The profile of each day's silver snapshot, one table per section."""
+    by = ["ingest_date"]
     candidates = [c for c in TEXT_COLUMNS if c not in NON_CATEGORICAL]
-    chosen_df = profile.categorical_columns(silver, candidates)
-    chosen = [r[0] for r in chosen_df.select("column_name").collect()]
-    numeric = materialize(profile.numeric_profile(silver, NUMERIC_COLUMNS))
+    chosen = materialize(profile.categorical_columns(silver, candidates, by=by))
+    names = [r[0] for r in chosen.select("column_name").distinct().collect()]
+    numeric = materialize(profile.numeric_profile(silver, NUMERIC_COLUMNS, by))
     return {
-        "profile_nulls": profile.null_profile(silver, CATALOG_COLUMNS),
+        "profile_nulls": profile.null_profile(silver, CATALOG_COLUMNS, by),
         "profile_numeric": numeric,
         # The median is the 0.5 quantile of the numeric summary.
-        "profile_median": numeric.select("column_name", F.col("q50").alias("median")),
-        "profile_skew": profile.skew_profile(silver, NUMERIC_COLUMNS),
-        "profile_categorical_columns": chosen_df,
-        "profile_top_categories": profile.top_values(silver, chosen),
+        "profile_median": numeric.select(*by, "column_name", F.col("q50").alias("median")),
+        "profile_skew": profile.skew_profile(silver, NUMERIC_COLUMNS, by),
+        "profile_categorical_columns": chosen,
+        "profile_top_categories": profile.top_values(silver, names, by=by).join(chosen, [*by, "column_name"], "left_semi"),
         "profile_top_revenue": profile.top_rows(
             silver.where(F.col("revenue").isNotNull()),
             [F.col("revenue").desc(), F.col("batch_id"), F.col("line_no")],
             ["title", "revenue"],
+            by=by,
         ),
         "profile_top_rated": profile.top_rows(
             silver.where(F.col("vote_average").isNotNull()),
             [F.col("vote_average").desc(), F.col("batch_id"), F.col("line_no")],
             ["title", "vote_average"],
+            by=by,
         ),
-        "profile_language_distribution": profile.frequency_rank(silver, "original_language", 10),
+        "profile_language_distribution": profile.frequency_rank(silver, "original_language", 10, by),
     }
 
 
@@ -126,7 +151,7 @@ def gold_additions(
     prior: PriorTables,
     run_ts: Column,
 ) -> dict[str, DataFrame]:
-    """What loading one silver day writes to each gold table.
+    """What loading one silver day, or several with a column ``step``, writes to each gold table.
 
     Dimensions gain new members and bridges new pairs; the movie table is
     written whole.  The first load adds the prior tables too.
@@ -143,8 +168,10 @@ def gold_additions(
         prior_countries=current.get("dim_production_country"),
         run_ts=run_ts,
     )
-    batch = dim_movies_rows(build.silver)
-    added = {"dim_movies": upsert_movies(movies.select(*MOVIE_TABLE_COLUMNS), batch, run_ts)}
+    if "step" in build.silver.columns:
+        added = {"dim_movies": upsert_movie_days(movies, build.silver, run_ts)}
+    else:
+        added = {"dim_movies": upsert_movies(movies.select(*MOVIE_TABLE_COLUMNS), dim_movies_rows(build.silver), run_ts)}
     for name in GOLD_TABLES[1:]:
         rows, old = getattr(build, name), current.get(name)
         if old is not None and name.startswith("dim_"):
@@ -189,6 +216,18 @@ def gold_load(wh: Warehouse, silver_day: DataFrame, prior: PriorTables, run_ts:
     return wh.gold.read("dim_movies")
 
 
+def load_days(wh: Warehouse, silver: DataFrame, steps: dict[str, dt.date], prior: PriorTables, run_ts: Column) -> None:
+    """Load the files in ``steps`` as ``gold_load`` would one by one, with the same keys, and publish all of them at once.
+
+    ``silver`` holds their days as ``refresh_days`` left them.  A row takes
+    part from the first of its day's loads that isn't before its own file.
+    """
+    step = F.array_min(F.filter("steps", lambda s: s >= F.col("batch_id")))
+    rows = silver.join(day_steps(wh, steps), "ingest_date").withColumn("step", step).drop("steps")
+    current = {name: wh.gold.read(name) for name in GOLD_TABLES}
+    wh.gold.publish(gold_additions(rows, current, prior, run_ts), sorted(steps), check_additions(current))
+
+
 # ---- run log and worker runs ------------------------------------------------
 class RunLog:
     """Log of layer attempts: (run_id, batch_id, layer, started_at, finished_at, outcome, message).
@@ -285,19 +324,17 @@ def replay(
 ) -> DataFrame:
     """Silver and gold steps for ``batches`` in batch order over stored raw files.
 
-    Each step refreshes its file's day up to that file and loads it; a step
-    already committed is skipped, so a stopped replay can be rerun.
+    The result is that of refreshing each file's day up to that file and
+    loading it, file after file, but each layer handles all files at once.
+    Files already committed are skipped, so a stopped replay can be rerun.
     """
-    runlog = RunLog(wh.spark, wh.run_log)
-    days = dict(file_days(files))
-    for batch in sorted(batches):
-        if wh.gold.tag(batch):
-            continue
+    done, days = wh.gold.tags(), dict(file_days(files))
+    steps = {batch: days[batch] for batch in sorted(batches) if batch not in done}
+    if steps:
+        runlog = RunLog(wh.spark, wh.run_log)
         run_id = runlog.next_run_id()
-        silver = run_layer(
-            runlog, run_id, [batch], "silver", lambda b=batch: silver_refresh(wh, days[b], b, with_profile)
-        )
-        run_layer(runlog, run_id, [batch], "gold", lambda s=silver, b=batch: gold_load(wh, s, prior, run_ts, tag=b))
+        silver = run_layer(runlog, run_id, list(steps), "silver", lambda: refresh_days(wh, steps, with_profile))
+        run_layer(runlog, run_id, list(steps), "gold", lambda: load_days(wh, silver, steps, prior, run_ts))
     movies = wh.gold.read("dim_movies")
     return movies if movies is not None else prior.movies.select(*MOVIE_TABLE_COLUMNS)
 

@@ -2,7 +2,7 @@
 
 A load writes one folder ``<root>/versions/v=<n>/<table>`` per table.  After
 they are written and checked, a commit record appended to ``<root>/_commits``
-makes them visible.  Tables that only grow hold in each version the rows that
+makes them visible.  Loads published together share the last one's folder.  Tables that only grow hold in each version the rows that
 its load added, and Spark reads all versions' folders as one table.  Tables
 whose rows change are written whole, and the newest version is the table.  A
 load that fails part way is never visible, and its version number and folders
@@ -13,7 +13,7 @@ worker that runs the loads.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,31 +57,45 @@ class GoldStore:
 
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
         """A table as of the given (default: current) version, or None when nothing is committed."""
-        v = self.current_version() if version is None else version
-        if v is None:
+        c = self.commits()
+        if c is None:
+            return None
+        written = c.groupBy("committed_at").agg(F.max("version").alias("version")).orderBy("version").collect()
+        folders = [r["version"] for r in written if version is None or r["version"] <= version]
+        if not folders:
             return None
-        first = v if self.rebuilt or name in WHOLE_TABLES else 0
-        return self.spark.read.parquet(*[self.table_path(i, name) for i in range(first, v + 1)])
+        if self.rebuilt or name in WHOLE_TABLES:
+            folders = folders[-1:]
+        return self.spark.read.parquet(*[self.table_path(v, name) for v in folders])
 
     def tag(self, key: str) -> bool:
         """True when a version was committed under ``key`` (a step or batch id)."""
         c = self.commits()
         return c is not None and c.where(F.col("tag") == key).limit(1).count() > 0
 
-    def publish(self, rows: dict[str, DataFrame], tag: str = "", check: Callable[[dict[str, DataFrame]], None] | None = None) -> int:
+    def tags(self) -> set[str]:
+        """Keys of all committed loads."""
+        c = self.commits()
+        return set() if c is None else {r["tag"] for r in c.select("tag").collect()}
+
+    def publish(self, rows: dict[str, DataFrame], tag: str | Sequence[str] = "", check: Callable[[dict[str, DataFrame]], None] | None = None) -> int:
         """Write what a load adds to each table, or the whole table, check it, then commit; returns the version.
 
         Every load into one root names the same tables.  ``check`` receives the
-        written rows and raises to keep them unpublished.
+        written rows and raises to keep them unpublished.  Rows of several loads
+        come with all their tags: each gets a version, all at the same instant.
         """
         current = self.current_version()
-        version = 0 if current is None else current + 1
+        tags = [tag] if isinstance(tag, str) else tag
+        first = 0 if current is None else current + 1
+        version = first + len(tags) - 1
         for name, df in rows.items():
             df.write.mode("overwrite").parquet(self.table_path(version, name))
         if check is not None:
             check({name: self.spark.read.parquet(self.table_path(version, name)) for name in rows})
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
-            [(version, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(first + i, t, now) for i, t in enumerate(tags)],
             "version int, tag string, committed_at timestamp_ntz",
         )
         record.coalesce(1).write.mode("append").parquet(self.commits_path)

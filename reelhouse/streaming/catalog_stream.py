@@ -21,28 +21,20 @@ replayed epoch finds its tag and does nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.clean import dedup_keep_first, derive_profit, fill_defaults
-from reelhouse.plans.gold import MOVIE_SOURCE_COLUMNS
+from reelhouse.operators.clean import dedup_keep_first
+from reelhouse.plans.gold import movie_day_rows, movies_from_state
 from reelhouse.plans.pipeline import GOLD_TABLES, PriorTables, Warehouse, check_additions, gold_additions
 from reelhouse.plans.silver import clean_and_type, ensure_catalog_columns, with_ingest_date
-from reelhouse.schema import CATALOG_COLUMNS, MOVIE_ATTRIBUTES, MOVIE_COLUMNS, MOVIE_TABLE_COLUMNS, ROW_KEY
+from reelhouse.schema import CATALOG_COLUMNS, MOVIE_TABLE_COLUMNS, ROW_KEY
 from reelhouse.session import materialize
 
 STATE = "movie_days"
 FIRST_ROWS = "first_rows"
 
 
-def movie_day_rows(silver: DataFrame) -> DataFrame:
-    """First row of each (movie, capture day) with the loader's defaults, and its position."""
-    keyed = silver.select(*MOVIE_SOURCE_COLUMNS).where(F.col("id").isNotNull())
-    firsts = dedup_keep_first(keyed, ["ingest_date", "id"], ROW_KEY)
-    staged = derive_profit(firsts).withColumnRenamed("id", "movie_id")
-    return fill_defaults(staged.select("ingest_date", *ROW_KEY, *MOVIE_COLUMNS))
-
-
 def drop_displaced(firsts: DataFrame, seen: DataFrame) -> DataFrame:
     """``firsts`` without rows that come after an already seen row of their day and raw id."""
     best = seen.groupBy(F.col("ingest_date").alias("_day"), F.col("id").alias("_id")).agg(F.min(F.struct(*ROW_KEY)).alias("_seen"))
@@ -57,32 +49,6 @@ def merge_state(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return dedup_keep_first(both, ["movie_id", "ingest_date"], ROW_KEY)
 
 
-def movies_from_state(state: DataFrame, prior: DataFrame, run_ts: Column) -> DataFrame:
-    """Movie rows of every movie in ``state``, from its day sequence and prior row.
-
-    A movie's days are a bounded sequence (one row per capture day), so the
-    window per movie is small even for the most frequent movie.
-    """
-    w = Window.partitionBy("movie_id").orderBy("ingest_date")
-    attrs = F.struct(*[F.col(c) for c in MOVIE_ATTRIBUTES])
-    seq = state.select("movie_id", "ingest_date", attrs.alias("_a"))
-    seq = seq.withColumn("_prev", F.lag("_a").over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    p = prior.select("movie_id", F.struct(*[F.col(c) for c in MOVIE_ATTRIBUTES]).alias("_p"), "updated_at")
-    j = seq.join(p, "movie_id", "left")
-    before = F.when(F.col("_first"), F.col("_p")).otherwise(F.col("_prev"))
-    step_changed = (F.col("_first") & F.col("_p").isNull()) | ~before.eqNullSafe(F.col("_a"))
-    per_movie = j.groupBy("movie_id").agg(
-        F.max_by("_a", "ingest_date").alias("_cur"),
-        F.bool_or(step_changed).alias("_changed"),
-        F.first("updated_at", ignorenulls=True).alias("_prior_ts"),
-    )
-    return per_movie.select(
-        "movie_id",
-        *[F.col(f"_cur.{c}").alias(c) for c in MOVIE_ATTRIBUTES],
-        F.when(F.col("_changed"), run_ts.cast("timestamp")).otherwise(F.col("_prior_ts")).alias("updated_at"),
-    )
-
-
 def run_catalog_stream(
     spark: SparkSession,
     landing: str,

@@ -1,11 +1,12 @@
 import math
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.operators import audit
+from reelhouse.operators import audit, profile
 from reelhouse.plans import pipeline
 from reelhouse.plans.gold import default_run_ts
 from reelhouse.plans.pipeline import PriorTables, Warehouse
@@ -13,6 +14,7 @@ from reelhouse.plans.raw import raw_ingest
 from reelhouse.plans.silver import silver_rows
 from reelhouse.schema import MOVIE_ATTRIBUTES
 from reelhouse.session import scratch_path
+from reelhouse.sources.silver_store import read_silver
 from reelhouse.sources.tables import FeedTables
 
 
@@ -114,6 +116,28 @@ def test_replay_skips_finished_steps(spark, small):
     assert log.where("layer = 'gold' AND outcome = 'succeeded'").count() == len(batches)
 
 
+def test_files_replayed_together_load_like_one_by_one(spark, small):
+    t = FeedTables(spark, small)
+    prior = PriorTables(movies=t.warehouse_movies, languages=t.warehouse_languages, genres=t.warehouse_genres)
+    ts = default_run_ts(t.snapshot_files)
+    days = pipeline.file_days(t.snapshot_files)
+    single, together = (Warehouse(spark, scratch_path(spark, f"test-{name}")) for name in ("single", "together"))
+    for wh in (single, together):
+        raw_ingest(t.catalog_rows, t.snapshot_files, wh.raw, wh.quality)
+    for batch, day in days:
+        pipeline.gold_load(single, pipeline.silver_refresh(single, day, batch, with_profile=False), prior, ts, tag=batch)
+    pipeline.replay(together, t.snapshot_files, [b for b, _ in days], prior, ts)
+    assert together.gold.tags() == single.gold.tags() == {b for b, _ in days}
+    assert len(list(Path(together.root, "gold", "versions").iterdir())) == 1 < len(days)
+    for name in pipeline.GOLD_TABLES:
+        assert sorted(together.gold.read(name).collect(), key=str) == sorted(single.gold.read(name).collect(), key=str), name
+    for day in {d for _, d in days}:
+        silver = read_silver(spark, together.silver).where(F.col("ingest_date") == F.lit(day))
+        want = profile.null_profile(silver, ["title", "status"]).select("column_name", "null_count").collect()
+        got = spark.read.parquet(f"{together.profile}/profile_nulls/ingest_date={day}").where("column_name in ('title', 'status')")
+        assert sorted(got.select("column_name", "null_count").collect()) == sorted(want)
+
+
 def test_raw_ingest_rerun_replaces_batches(spark, small):
     from reelhouse.sources.raw_store import read_raw
 
