@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -175,9 +175,29 @@ def by_snapshot(rows: DataFrame, batches: Sequence[str]) -> DataFrame:
     return placed.repartitionById(max(1, len(batches)), F.col("_task")).sortWithinPartitions("snapshot", "line_no").drop("_task")
 
 
+def write_files(rows: DataFrame, headers: Mapping[str, Sequence[str]], root: str) -> None:
+    """Write each batch as one CSV file with its own header, below ``root/snapshot=<batch_id>``.
+
+    The headers have equally many columns, in any order.  All files are
+    written in one pass over the rows, and a batch without rows gets a file too.
+    """
+    names = sorted(set().union(*headers.values()))
+    files = rows.sparkSession.createDataFrame(
+        [(batch, [*header], [names.index(c) for c in header]) for batch, header in headers.items()],
+        "batch_id string, fields array<string>, places array<int>",
+    )
+    # The join, with one short row for each file, puts the values of a row in the order of its file.
+    values = rows.select("batch_id", "line_no", F.array(*names).alias("values")).join(F.broadcast(files), "batch_id")
+    body = values.select("batch_id", "line_no", F.transform("places", lambda i: F.get("values", i)).alias("fields"))
+    heads = files.select("batch_id", F.lit(None).cast("long").alias("line_no"), "fields")  # NULL sorts before the first line
+    lines = by_snapshot(heads.unionByName(body), list(headers))
+    columns = [F.get("fields", F.lit(i)).alias(f"_{i}") for i in range(len(next(iter(headers.values()))))]
+    lines.select(*columns, "snapshot").write.options(**WRITE_OPTIONS | {"header": "false"}).partitionBy("snapshot").csv(root)
+
+
 def write_snapshots(rows: DataFrame, batches: Sequence[str], header: Sequence[str], root: str) -> None:
     """Write each batch as one headered CSV file in ``header`` order, below ``root/snapshot=<batch_id>``."""
-    by_snapshot(rows, batches).select(*header, "snapshot").write.options(**WRITE_OPTIONS).partitionBy("snapshot").csv(root)
+    write_files(rows, dict.fromkeys(batches, header), root)
 
 
 _DAY_IN_PATH = re.compile(r"/(\d{4})/(\d{2})/(\d{2})/")

@@ -72,3 +72,16 @@ def test_snapshots_with_one_header_are_written_together(spark, tmp_path):
     write_snapshots(rows.repartition(3), ["b", "a"], ["id"], str(tmp_path / "out"))
     found = {p.parent.name: p.read_text().split() for p in (tmp_path / "out").glob("*/*.csv")}
     assert found == {"snapshot=a": ["id", "1", "2"], "snapshot=b": ["id", "3", "4"]}
+
+
+def test_snapshots_with_different_headers_are_written_in_one_pass(spark, tmp_path):
+    from reelhouse.sources.csv_files import write_files
+
+    # Made-up rows; "c" has none.
+    rows = spark.createDataFrame([("b", 2, "4", None), ("a", 1, "1", "x,y"), ("b", 1, "3", ""), ("a", 2, None, " z")], "batch_id string, line_no long, id string, title string")
+    write_files(rows.repartition(3), {"a": ["id", "title"], "b": ["title", "id"], "c": ["title", "id"]}, str(tmp_path / "out"))
+    found = {p.parent.name[-1]: p for p in (tmp_path / "out").glob("snapshot=*/*.csv")}
+    assert {name: p.read_text().splitlines()[0] for name, p in found.items()} == {"a": "id,title", "b": "title,id", "c": "title,id"}
+    files = [SnapshotFile(str(p.rename(p.with_name(f"dataset_{name}.csv"))), name, ("id", "title") if name == "a" else ("title", "id")) for name, p in found.items()]
+    got = scan_snapshots(spark, files).orderBy("batch_id", "line_no").select("batch_id", "line_no", "id", "title").collect()
+    assert [tuple(r) for r in got] == [("a", 1, "1", "x,y"), ("a", 2, None, " z"), ("b", 1, "3", ""), ("b", 2, "4", None)]
